@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from eventide.functions.records import json_bytes, long_key_bytes
 from eventide.operators import changelog as C
 from eventide.operators import topics
-from eventide.session import read_table
+from eventide.session import new_work_dir, read_table
+from eventide.sources.tables import KeyedTable
 
 TABLE = "change_rows"
 
@@ -63,3 +64,25 @@ def commit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keyed_table_size_per_commit(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.table_size_per_commit(load_changes(spark, base_dir))
+
+
+def load_changelog(table: KeyedTable, changes: DataFrame, batch_id: int) -> DataFrame:
+    """Load changes into a keyed table as one batch and return the table's rows.
+
+    Copies of a change count once; loading the same changes again (under any batch
+    id) leaves the rows unchanged, since the last change per key still decides.
+    """
+    table.create()
+    d = C.distinct_changes(changes).select("id", "json", "op", "change_seq")
+    table.write_changes(d, batch_id)
+    return table.current()
+
+
+def changelog_keyed_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Create a keyed table (id BIGINT primary key, json STRING) under the checkpoint
+    root and load the whole changelog into it."""
+    work = new_work_dir(spark, "keyed-table")
+    name = "keyed_" + work.rsplit("/", 1)[-1].replace("-", "_")
+    table = KeyedTable(spark, name, ["id"], "id BIGINT, json STRING", order="change_seq",
+                       location=f"{work}/table")
+    return load_changelog(table, load_changes(spark, base_dir), 0)

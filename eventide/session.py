@@ -7,6 +7,7 @@ file system or object store every executor can reach, never a local disk.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,13 +41,20 @@ def build_session(app_name: str = "eventide", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; the cluster (or a test) must set it.
+    Read from ``spark.checkpoint.dir``, which a cluster must set to a folder every
+    executor can reach. Only a single-machine (``local``) session without the setting
+    gets a fresh local folder of its own.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
-    spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
