@@ -100,7 +100,10 @@ def live_window_stats(readings: DataFrame, width_ms: int = 1000, delay_ms: int =
     m = clean_measure()
     stats = (ev.groupBy(F.window(EVENT_TIME, f"{width_ms} milliseconds").alias("w"), "id")
              .agg(F.count(F.lit(1)).alias("readings"), F.min(m).alias("min_measure"),
-                  F.max(m).alias("max_measure"), F.avg(m).alias("avg_measure")))
-    return stats.where(F.col("id").isNotNull()).select(
+                  F.max(m).alias("max_measure"), F.avg(m).alias("avg_measure"),
+                  F.max(F.col("id").isNotNull()).alias("_reading")))
+    # Heartbeats (null id) are dropped after aggregating, so the filter cannot be
+    # pushed below the watermark.
+    return stats.where(F.col("_reading")).select(
         "id", F.col("w.start").alias("window_start"), "readings", "min_measure", "max_measure",
         "avg_measure")

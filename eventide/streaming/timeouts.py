@@ -14,8 +14,10 @@ Three detectors, for three needs:
   with a watermark raised after every reading, carried across micro-batches in a
   small per-sensor state table; the result does not depend on batching.
 
-A row whose ``id`` is null is an end-of-input heartbeat: it advances event time (a
-far-future timestamp closes every session) and is never emitted.
+A row whose ``id`` is null is a heartbeat: it advances event time and is never
+emitted. To end a bounded input, send a heartbeat with a far-future timestamp and
+then one more micro-batch (a second heartbeat): the watermark the first one raises
+is applied in the next batch, which closes every remaining session or deadline.
 """
 
 from __future__ import annotations
@@ -54,16 +56,21 @@ def live_inactivity_timeout(readings: DataFrame, timeout_ms: int = TIMEOUT_MS,
                             marker_measure: float = MARKER_MEASURE) -> DataFrame:
     """Streaming readings plus gap-rule markers, each emitted once its deadline is
     behind the watermark. Readings too late for the watermark still pass through;
-    only their markers may differ from the batch gap rule."""
-    ev = with_event_time(readings, delay_ms)
-    sessions = (ev.where(F.col("timestamp").isNotNull())
-                .groupBy(F.session_window(EVENT_TIME, f"{timeout_ms} milliseconds").alias("s"), "id")
-                .agg(F.max(F.struct("timestamp", "seq")).alias("last")))
-    markers = sessions.where(F.col("id").isNotNull()).select(
+    only their markers may differ from the batch gap rule.
+
+    The pass-through branch carries no watermark of its own, and heartbeats are
+    dropped only after aggregating (by an aggregated flag), so no filter on ``id`` can
+    be pushed below the watermark and hide a heartbeat from it.
+    """
+    ev = with_event_time(readings.where(F.col("timestamp").isNotNull()), delay_ms)
+    sessions = (ev.groupBy(F.session_window(EVENT_TIME, f"{timeout_ms} milliseconds").alias("s"), "id")
+                .agg(F.max(F.struct("timestamp", "seq")).alias("last"),
+                     F.max(F.col("id").isNotNull()).alias("_reading")))
+    markers = sessions.where(F.col("_reading")).select(
         F.col("last.seq").alias("seq"), "id",
         (F.col("last.timestamp") + F.lit(timeout_ms)).alias("timestamp"),
         F.lit(marker_measure).cast("double").alias("measure"), F.lit(True).alias("is_timeout"))
-    return _passthrough(ev).unionByName(markers)
+    return _passthrough(readings).unionByName(markers)
 
 
 class DeadlineProcessor(StatefulProcessor):
@@ -79,6 +86,11 @@ class DeadlineProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         latest = None
+        if key[0] is None:
+            # Heartbeats only move the watermark.
+            for _ in rows:
+                pass
+            return iter([])
         for pdf in rows:
             pdf = pdf[pdf["timestamp"].notna()]
             if pdf.empty:
@@ -109,12 +121,11 @@ def periodic_watermark_timeouts(readings: DataFrame, timeout_ms: int = TIMEOUT_M
                                 delay_ms: int = 100) -> DataFrame:
     """Streaming readings plus the markers of a per-sensor deadline timer under a
     watermark ``delay_ms`` behind the largest event time, advanced once per micro-batch."""
-    ev = with_event_time(readings, delay_ms)
-    keyed = ev.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
-    markers = (keyed.select(*READING_COLUMNS, EVENT_TIME).groupBy("id")
+    ev = with_event_time(readings.where(F.col("timestamp").isNotNull()), delay_ms)
+    markers = (ev.select(*READING_COLUMNS).groupBy("id")
                .transformWithStateInPandas(DeadlineProcessor(timeout_ms), OUTPUT_SCHEMA,
                                            "Append", "EventTime"))
-    return _passthrough(ev).unionByName(markers)
+    return _passthrough(readings).unionByName(markers)
 
 
 def replay_timeout_batch(batch: DataFrame, state: DataFrame | None, delay_ms: int,
