@@ -39,34 +39,51 @@ def _bucket_count(df: DataFrame, n: int, rows_per_bucket: int | None) -> int:
     return int(min(max(wanted, 1), MAX_BUCKETS, max(n, 1)))
 
 
-def add_order_buckets(df: DataFrame, order_col: str, bucket_col: str = BUCKET,
-                      rows_per_bucket: int | None = None) -> DataFrame:
-    """Add ``bucket_col``: contiguous ranges of ``order_col`` holding similar row counts.
+def order_splits(df: DataFrame, order_col: str, rows_per_bucket: int | None = None) -> list[float]:
+    """Cut points that split ``order_col`` into contiguous ranges of similar row counts.
 
-    The bucket never decreases as ``order_col`` grows, so scanning buckets in order
-    and rows in order inside each bucket follows ``order_col``. Two small jobs pick the
-    cut points: a row count and an approximate-quantile pass over the one column.
+    Two small jobs over the one column: a row count, then approximate quantiles of a
+    bounded random sample (about 200 rows per bucket), which is enough to balance
+    buckets without ranking every row.
     """
-    n = df.select(order_col).where(F.col(order_col).isNotNull()).count()
+    values = df.select(F.col(order_col).cast("double").alias("x")).where(F.col("x").isNotNull())
+    n = values.count()
     k = _bucket_count(df, n, rows_per_bucket)
     if k <= 1:
-        return df.withColumn(bucket_col, F.lit(0))
+        return []
+    target = max(20_000, 200 * k)
+    if n > target:
+        values = values.sample(fraction=min(1.0, 1.5 * target / n), seed=17)
     probs = [i / k for i in range(1, k)]
-    accuracy = max(10_000, 20 * k)
-    cuts = (df.where(F.col(order_col).isNotNull())
-            .agg(F.percentile_approx(F.col(order_col).cast("double"), probs, accuracy))
-            .first()[0]) or []
-    splits = sorted({float(c) for c in cuts if c is not None and not math.isnan(c)})
+    cuts = values.agg(F.percentile_approx("x", probs, max(1_000, 20 * k))).first()[0] or []
+    return sorted({float(c) for c in cuts if c is not None and not math.isnan(c)})
+
+
+def with_order_bucket(df: DataFrame, order_col: str, splits: list[float],
+                      bucket_col: str = BUCKET) -> DataFrame:
+    """Add ``bucket_col``, the index of the range of ``splits`` holding ``order_col``."""
     if not splits:
         return df.withColumn(bucket_col, F.lit(0))
-    splits = [-math.inf, *splits, math.inf]
     tmp = f"{bucket_col}_x"
-    bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=bucket_col,
-                            handleInvalid="keep")
+    bucketizer = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol=tmp,
+                            outputCol=bucket_col, handleInvalid="keep")
     out = bucketizer.transform(df.withColumn(tmp, F.col(order_col).cast("double")))
     return out.withColumn(bucket_col, F.col(bucket_col).cast("int")).drop(tmp)
 
 
+def add_order_buckets(df: DataFrame, order_col: str, bucket_col: str = BUCKET,
+                      rows_per_bucket: int | None = None) -> DataFrame:
+    """Add ``bucket_col``: contiguous ranges of ``order_col`` holding similar row counts.
+
+    The bucket never decreases as ``order_col`` grows, so scanning buckets in order
+    and rows in order inside each bucket follows ``order_col``. Add it once and pass
+    ``bucket_col`` to every scan over the same order, so the cut points are computed
+    once.
+    """
+    return with_order_bucket(df, order_col, order_splits(df, order_col, rows_per_bucket),
+                             bucket_col)
+
+
 def _ensure_bucket(df: DataFrame, order_cols: Sequence[str], bucket_col: str | None,
                    rows_per_bucket: int | None) -> tuple[DataFrame, str, bool]:
     if bucket_col is not None:
@@ -105,21 +122,22 @@ def neighbour_in_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[st
     prefix = prefix if prefix is not None else f"{direction}_"
     df, bucket, added = _ensure_bucket(df, order_cols, bucket_col, rows_per_bucket)
     w = _seg_window(keys, bucket, order_cols)
-    shift = F.lead if direction == "next" else F.lag
+    shift, opposite = (F.lead, F.lag) if direction == "next" else (F.lag, F.lead)
     packed = F.struct(*[F.col(c).alias(c) for c in cols], F.lit(True).alias("_present"))
-    inner = df.withColumn("_nb_in", shift(packed).over(w))
-
-    # First (for "next") or last (for "prev") row of every segment, then the
-    # neighbouring segment's one along the key's buckets.
-    edge = F.struct(*[F.col(c) for c in order_cols], packed.alias("v"))
-    agg = F.min(edge) if direction == "next" else F.max(edge)
-    seg = df.groupBy(*keys, bucket).agg(agg.alias("_edge"))
-    seg = seg.select(*keys, bucket, shift(F.col("_edge.v")).over(_bucket_window(keys, bucket))
+    # One window pass gives the in-segment neighbour and marks each segment's edge row:
+    # its first row (for "next") or last row (for "prev").
+    inner = (df.withColumn("_nb_in", shift(packed).over(w))
+             .withColumn("_edge", opposite(F.lit(1)).over(w).isNull()))
+
+    # Edge rows, one per segment, pass their values to the neighbouring segment of
+    # the same key. At most one row per (key, bucket).
+    seg = inner.where(F.col("_edge")).select(*keys, bucket, packed.alias("_v"))
+    seg = seg.select(*keys, bucket, shift(F.col("_v")).over(_bucket_window(keys, bucket))
                      .alias("_nb_seg"))
     out = _join_back(inner, seg, keys, bucket)
     nb = F.coalesce(F.col("_nb_in"), F.col("_nb_seg"))
     out = out.withColumn("_nb", nb)
-    out = out.select(*[c for c in inner.columns if c != "_nb_in"],
+    out = out.select(*[c for c in inner.columns if c not in ("_nb_in", "_edge")],
                      *[F.col(f"_nb.{c}").alias(f"{prefix}{c}") for c in cols],
                      F.coalesce(F.col("_nb._present"), F.lit(False)).alias(f"{prefix}exists"))
     return out.drop(bucket) if added else out

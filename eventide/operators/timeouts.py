@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import neighbour_in_key
+from eventide.operators.ordered import add_order_buckets, neighbour_in_key
 from eventide.operators.watermarks import with_arrival_watermark
 
 TIMEOUT_MS = 100
@@ -84,12 +84,15 @@ def with_replay_flags(readings: DataFrame, delay: int, timeout: int = TIMEOUT_MS
     ``W(r)`` is null); the last reading of each id is always marked (the end of
     input fires every remaining deadline).
     """
-    wm = with_arrival_watermark(timed(readings), delay=delay, out_col="wm")
-    nxt = neighbour_in_key(wm, ["id"], ["seq"], ["wm"], "next", prefix="next_")
+    # One set of seq buckets serves both the global watermark and the per-key scan.
+    t = add_order_buckets(timed(readings), "seq", "_seq_b")
+    wm = with_arrival_watermark(t, delay=delay, out_col="wm", bucket_col="_seq_b")
+    nxt = neighbour_in_key(wm, ["id"], ["seq"], ["wm"], "next", prefix="next_", bucket_col="_seq_b")
     deadline = F.col("timestamp") + F.lit(timeout)
     fires = ((F.col("next_wm") >= deadline)
              & (F.col("wm").isNull() | (F.col("next_wm") > F.col("wm"))))
-    return nxt.withColumn("replay_marked", ~F.col("next_exists") | F.coalesce(fires, F.lit(False)))
+    return (nxt.withColumn("replay_marked", ~F.col("next_exists") | F.coalesce(fires, F.lit(False)))
+            .drop("_seq_b"))
 
 
 def replay_timeout(readings: DataFrame, delay: int, timeout: int = TIMEOUT_MS,
@@ -124,14 +127,16 @@ def activity_sessions(readings: DataFrame, gap: int = TIMEOUT_MS) -> DataFrame:
     """
     from eventide.operators.ordered import prefix_max_in_key
 
-    prev = neighbour_in_key(timed(readings), ["id"], ["timestamp", "seq"], ["timestamp"],
-                            "prev", prefix="prev_")
+    # Both scans follow (timestamp, seq); they share one set of timestamp buckets.
+    t = add_order_buckets(timed(readings), "timestamp", "_ts_b")
+    prev = neighbour_in_key(t, ["id"], ["timestamp", "seq"], ["timestamp"],
+                            "prev", prefix="prev_", bucket_col="_ts_b")
     starts = prev.withColumn(
         "_start", F.when(F.col("prev_timestamp").isNull()
                          | ((F.col("timestamp") - F.col("prev_timestamp")) > gap),
                          F.col("timestamp")))
     tagged = prefix_max_in_key(starts, ["id"], ["timestamp", "seq"], "_start",
-                               "session_start", inclusive=True)
+                               "session_start", inclusive=True, bucket_col="_ts_b")
     m = _clean_measure()
     return (tagged.groupBy("id", "session_start")
             .agg(F.max("timestamp").alias("session_end"),

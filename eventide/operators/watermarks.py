@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import prefix_max_in_key, prefix_sum
+from eventide.operators.ordered import add_order_buckets, prefix_max_in_key, prefix_sum
 
 # Lateness buckets: name (the lower bound in ms) and the inclusive upper bound.
 LATENESS_BUCKETS = [("on_time", 0), ("1", 100), ("101", 1000), ("1001", 10000),
@@ -21,16 +21,21 @@ LATENESS_BUCKETS = [("on_time", 0), ("1", 100), ("101", 1000), ("1001", 10000),
 
 
 def with_max_before(readings: DataFrame, out_col: str = "max_before", ts: str = "timestamp",
-                    seq: str = "seq") -> DataFrame:
-    """Add the largest non-null event time among readings with smaller ``seq``."""
-    return prefix_max_in_key(readings, [], [seq], ts, out_col)
+                    seq: str = "seq", bucket_col: str | None = None) -> DataFrame:
+    """Add the largest non-null event time among readings with smaller ``seq``.
+
+    ``bucket_col`` may name a ``seq`` bucket already added by
+    :func:`eventide.operators.ordered.add_order_buckets`, to reuse its cut points.
+    """
+    return prefix_max_in_key(readings, [], [seq], ts, out_col, bucket_col=bucket_col)
 
 
 def with_arrival_watermark(readings: DataFrame, delay: int, out_col: str = "watermark",
-                           ts: str = "timestamp", seq: str = "seq") -> DataFrame:
+                           ts: str = "timestamp", seq: str = "seq",
+                           bucket_col: str | None = None) -> DataFrame:
     """Add the watermark each reading met on arrival: the largest event time of
     earlier readings minus ``delay + 1``; null for the first reading."""
-    out = with_max_before(readings, "_max_before", ts, seq)
+    out = with_max_before(readings, "_max_before", ts, seq, bucket_col)
     return out.withColumn(out_col, F.col("_max_before") - F.lit(delay + 1)).drop("_max_before")
 
 
@@ -112,9 +117,9 @@ def delay_sweep(readings: DataFrame, delays=(0, 100, 1000, 10000, 60000, 600000)
     from eventide.operators.timeouts import with_gap_flags
 
     gap = with_gap_flags(readings, timeout).select("seq", "gap_marked")
-    timed = readings.where(F.col("timestamp").isNotNull())
-    mb = with_max_before(timed, "mb")
-    nxt = neighbour_in_key(mb, ["id"], ["seq"], ["mb"], "next", prefix="next_")
+    timed = add_order_buckets(readings.where(F.col("timestamp").isNotNull()), "seq", "_seq_b")
+    mb = with_max_before(timed, "mb", bucket_col="_seq_b")
+    nxt = neighbour_in_key(mb, ["id"], ["seq"], ["mb"], "next", prefix="next_", bucket_col="_seq_b")
     nxt = nxt.join(gap, "seq")
     aggs = []
     for d in delays:
