@@ -13,10 +13,10 @@ aggregated, so a hot key is cheap -- and needs no storage engine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import neighbour_in_key
+from eventide.operators.ordered import neighbour_in_key, prefix_sum
 
 HOLDING_OPS = ("+I", "+U")
 RETRACT_OPS = ("-U", "-D")
@@ -41,21 +41,33 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("copies")))
 
 
-def keyed_table(changes: DataFrame) -> DataFrame:
+def keyed_table(changes: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """The keyed table after applying all changes: one row (id, json) per key that
-    holds a row. Reapplying the same changes leaves it unchanged."""
+    holds a row. Reapplying the same changes leaves it unchanged. ``prior`` (id, json)
+    is the table the changes apply to (empty if not given)."""
+    if prior is not None:
+        changes = changes.select("change_seq", "op", "id", "json").unionByName(prior.select(
+            F.lit(BEFORE_ALL).alias("change_seq"), F.lit("+I").alias("op"), "id", "json"))
     last = (changes.groupBy("id")
             .agg(F.max_by(F.struct("op", "json"), "change_seq").alias("last")))
     return last.where(holds("last.op")).select("id", F.col("last.json").alias("json"))
 
 
-def _state_per_commit(changes: DataFrame) -> DataFrame:
+# Commit id standing for "before the first change considered" when a prior table is given.
+BEFORE_ALL = -(2 ** 63)
+
+
+def _state_per_commit(changes: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """Per key and commit touching it: whether the key holds a row after the commit
-    and its json then, with the state after the key's previous commit."""
+    and its json then, with the state after the key's previous commit. ``prior``
+    (id, json) is the table before the first of these commits."""
     per_commit = (distinct_changes(changes).groupBy("id", "commit_id")
                   .agg(F.max_by(F.struct("op", "json"), "change_seq").alias("last")))
     per_commit = per_commit.select("id", "commit_id", holds("last.op").alias("held"),
                                    F.col("last.json").alias("json"))
+    if prior is not None:
+        per_commit = per_commit.unionByName(prior.select(
+            "id", F.lit(BEFORE_ALL).alias("commit_id"), F.lit(True).alias("held"), "json"))
     return neighbour_in_key(per_commit, ["id"], ["commit_id"], ["held", "json"], "prev",
                             prefix="before_")
 
@@ -64,15 +76,18 @@ def _change(op: str, json_col: str) -> Column:
     return F.struct(F.lit(op).alias("op"), F.col(json_col).alias("json"))
 
 
-def table_diff_per_commit(changes: DataFrame) -> DataFrame:
+def table_diff_per_commit(changes: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """Each commit's net effect on the keyed table as kind-tagged rows.
 
     Comparing the table after a commit with the table before it: a newly held key
     gives ``+I``; a changed json gives ``-U`` (old) and ``+U`` (new); a key no longer
     held gives ``-D`` with the old json. Keys whose row is the same before and after
-    give nothing, even if they changed inside the commit.
+    give nothing, even if they changed inside the commit. ``prior`` (id, json) is the
+    table before these changes (empty if not given).
     """
-    s = _state_per_commit(changes)
+    s = _state_per_commit(changes, prior)
+    if prior is not None:
+        s = s.where(F.col("commit_id") != F.lit(BEFORE_ALL))
     before = F.coalesce(F.col("before_held"), F.lit(False))
     after = F.col("held")
     same = F.col("json").eqNullSafe(F.col("before_json"))
@@ -96,9 +111,9 @@ def table_size_per_commit(changes: DataFrame) -> DataFrame:
     per_commit = s.groupBy("commit_id").agg(F.sum(delta).alias("delta"))
     commits = changes.select("commit_id").distinct()
     full = commits.join(per_commit, "commit_id", "left").fillna(0, ["delta"])
-    # One row per commit: a single ordered pass over the commit list.
-    w = Window.orderBy("commit_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return full.select("commit_id", F.sum("delta").over(w).cast("long").alias("rows_held"))
+    # Running sum over the commits, bucketed so a long history is not one task.
+    held = prefix_sum(full, ["commit_id"], "delta", "rows_held")
+    return held.select("commit_id", F.col("rows_held").cast("long").alias("rows_held"))
 
 
 def changelog_to_multiset(changes: DataFrame) -> DataFrame:

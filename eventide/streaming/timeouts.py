@@ -128,6 +128,18 @@ def periodic_watermark_timeouts(readings: DataFrame, timeout_ms: int = TIMEOUT_M
     return _passthrough(readings).unionByName(markers)
 
 
+def watermark_trace_batch(batch: DataFrame, state: DataFrame | None) -> DataFrame:
+    """Readings of one micro-batch that raise a zero-delay watermark: event time
+    above every earlier one, this batch's and all earlier batches'."""
+    timed = batch.where(F.col("timestamp").isNotNull() & F.col("id").isNotNull())
+    before = with_max_before(timed, "_mb")
+    if state is not None:
+        carry = state.where(F.col("id").isNull()).agg(F.max("timestamp")).scalar()
+        before = before.withColumn("_mb", F.greatest(F.col("_mb"), carry))
+    raised = F.col("_mb").isNull() | (F.col("timestamp") > F.col("_mb"))
+    return before.where(raised).select("seq", "timestamp", (F.col("timestamp") - 1).alias("watermark"))
+
+
 def replay_timeout_batch(batch: DataFrame, state: DataFrame | None, delay_ms: int,
                          timeout_ms: int = TIMEOUT_MS) -> tuple[DataFrame, DataFrame]:
     """One micro-batch of the replay rule.
@@ -172,7 +184,7 @@ def final_markers(state: DataFrame, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
 
 def replay_timeout_stream(readings: DataFrame, work_dir: str, delay_ms: int,
                           timeout_ms: int = TIMEOUT_MS, available_now: bool = True,
-                          trigger_interval: str = "1 second"):
+                          trigger_interval: str = "1 second", trace: bool = False):
     """Start the replay-rule detector; output goes to ``work_dir/out``.
 
     Each micro-batch reads the state its predecessor wrote (``work_dir/state``, one
@@ -180,6 +192,8 @@ def replay_timeout_stream(readings: DataFrame, work_dir: str, delay_ms: int,
     partition and its new state to its own state partition. A retried batch rewrites
     exactly those partitions, so nothing is written twice. Call
     :func:`finish_replay_stream` after the input ends to fire the remaining deadlines.
+    With ``trace`` every reading that raises the zero-delay watermark is also written
+    to ``work_dir/trace``.
     """
     spark = readings.sparkSession
     state_path, out_path = f"{work_dir}/state", f"{work_dir}/out"
@@ -188,6 +202,8 @@ def replay_timeout_stream(readings: DataFrame, work_dir: str, delay_ms: int,
         state = _state_before(spark, state_path, batch_id)
         out, new_state = replay_timeout_batch(batch, state, delay_ms, timeout_ms)
         _write_partition(out, out_path, batch_id)
+        if trace:
+            _write_partition(watermark_trace_batch(batch, state), f"{work_dir}/trace", batch_id)
         _write_partition(new_state, state_path, batch_id)
 
     writer = (readings.writeStream.foreachBatch(process)

@@ -14,7 +14,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.ordered import running_count_in_key
@@ -52,9 +52,9 @@ def ordered_lines(lines: DataFrame) -> DataFrame:
     line number. Adds ``line_key``, increasing in that order."""
     numbered = with_line_numbers(lines)
     files = numbered.select("file_time", "file_path").distinct()
-    # One row per file of the batch.
-    rank = F.row_number().over(Window.orderBy("file_time", "file_path"))
-    files = files.withColumn("_file_rank", rank.cast("long"))
+    # One row per file of the batch, ranked with the bucketed running count.
+    files = running_count_in_key(files.withColumn("_t", F.unix_micros("file_time")), [],
+                                 ["_t", "file_path"], "_file_rank").drop("_t")
     out = numbered.join(files, ["file_time", "file_path"])
     return out.withColumn("line_key", F.shiftleft(F.col("_file_rank"), LINE_BITS)
                           + F.col("line_no")).drop("_file_rank")
