@@ -7,10 +7,11 @@ hot sensor costs no more than a cold one) or an ordered scan from
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import MS_PER_MINUTE, floor_ms, window_start_ts
+from eventide.functions.values import usable_measure
 from eventide.operators.ordered import neighbour_in_key, prefix_max_in_key
 from eventide.operators.timeouts import TIMEOUT_MS, timed, with_gap_flags
 
@@ -19,12 +20,6 @@ READING_COLUMNS = ["seq", "id", "timestamp", "measure"]
 TREND_ORIGIN_MS = 1772438400000
 
 
-def clean_measure(measure: str = "measure") -> Column:
-    """The measure, or null when it is null or NaN."""
-    c = F.col(measure)
-    return F.when(~F.isnan(c), c)
-
-
 def first_arrivals(readings: DataFrame) -> DataFrame:
     """Per group of identical readings (same id, timestamp and measure; null equals
     null, NaN equals NaN) the smallest ``seq``.
@@ -97,7 +92,7 @@ def hot_keys(readings: DataFrame, n: int = 10, key: str = "id") -> DataFrame:
 
 def window_stats(readings: DataFrame, width_ms: int = 1000) -> DataFrame:
     """Per sensor and tumbling event-time window: reading count and measure range."""
-    m = clean_measure()
+    m = usable_measure()
     return (timed(readings)
             .groupBy("id", window_start_ts("timestamp", width_ms).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("readings"), F.min(m).alias("min_measure"),
@@ -139,7 +134,7 @@ def active_sensors_approx(readings: DataFrame, lg_config_k: int = 14) -> DataFra
 def measure_quantiles(readings: DataFrame, probs=(0.5, 0.9, 0.99),
                       accuracy: int = 10_000) -> DataFrame:
     """Per sensor: number of usable measures and approximate quantiles of them."""
-    m = clean_measure()
+    m = usable_measure()
     pct = F.percentile_approx(m, list(probs), accuracy)
     names = [f"p{int(round(p * 100))}" for p in probs]
     out = (readings.groupBy("id")

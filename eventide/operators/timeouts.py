@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.values import usable_measure
 from eventide.operators.ordered import add_order_buckets, neighbour_in_key
 from eventide.operators.watermarks import with_arrival_watermark
 
@@ -113,11 +114,6 @@ def silences(readings: DataFrame, timeout: int = TIMEOUT_MS) -> DataFrame:
         (F.col("timestamp") + F.lit(timeout)).alias("marker_ts"))
 
 
-def _clean_measure(measure: str = "measure") -> Column:
-    c = F.col(measure)
-    return F.when(~F.isnan(c), c)
-
-
 def activity_sessions(readings: DataFrame, gap: int = TIMEOUT_MS) -> DataFrame:
     """Bursts per sensor: readings at most ``gap`` ms apart share a session.
 
@@ -137,7 +133,7 @@ def activity_sessions(readings: DataFrame, gap: int = TIMEOUT_MS) -> DataFrame:
                          F.col("timestamp")))
     tagged = prefix_max_in_key(starts, ["id"], ["timestamp", "seq"], "_start",
                                "session_start", inclusive=True, bucket_col="_ts_b")
-    m = _clean_measure()
+    m = usable_measure()
     return (tagged.groupBy("id", "session_start")
             .agg(F.max("timestamp").alias("session_end"),
                  F.count(F.lit(1)).alias("readings"),

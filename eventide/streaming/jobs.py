@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.freshness import with_time_diff
-from eventide.operators.readings import clean_measure
+from eventide.functions.values import usable_measure
 from eventide.operators.topics import raw_records
 from eventide.sources.logs import with_line_numbers
 from eventide.sources.tables import KeyedTable
@@ -97,7 +97,7 @@ def live_window_stats(readings: DataFrame, width_ms: int = 1000, delay_ms: int =
     """Tumbling event-time windows per sensor under a watermark; each window is
     emitted once, when the watermark passes its end (append mode)."""
     ev = with_event_time(readings.where(F.col("timestamp").isNotNull()), delay_ms)
-    m = clean_measure()
+    m = usable_measure()
     stats = (ev.groupBy(F.window(EVENT_TIME, f"{width_ms} milliseconds").alias("w"), "id")
              .agg(F.count(F.lit(1)).alias("readings"), F.min(m).alias("min_measure"),
                   F.max(m).alias("max_measure"), F.avg(m).alias("avg_measure"),
@@ -107,3 +107,25 @@ def live_window_stats(readings: DataFrame, width_ms: int = 1000, delay_ms: int =
     return stats.where(F.col("_reading")).select(
         "id", F.col("w.start").alias("window_start"), "readings", "min_measure", "max_measure",
         "avg_measure")
+
+
+def live_last_reading(readings: DataFrame, timeout_ms: int = 100) -> DataFrame:
+    """Each sensor's last-arrived timed reading and the deadline it set, kept in the
+    state store; use update output mode to receive each changed sensor's row."""
+    last = (readings.where(F.col("timestamp").isNotNull() & F.col("id").isNotNull())
+            .groupBy("id").agg(F.max_by(F.struct("seq", "timestamp", "measure"), "seq").alias("r")))
+    return last.select("id", "r.seq", "r.timestamp", "r.measure",
+                       (F.col("r.timestamp") + F.lit(timeout_ms)).alias("deadline"))
+
+
+def live_tumbling_word_count(lines: DataFrame, width: str = "5 seconds",
+                             time_col: str | None = None, delay: str = "0 seconds") -> DataFrame:
+    """Word counts per tumbling window of ``time_col``, or of the processing time the
+    lines are read when it is None; each window is emitted once it closes."""
+    from eventide.operators.words import tokens
+
+    t = lines.withColumn("_t", F.col(time_col) if time_col else F.current_timestamp())
+    t = tokens(t.withWatermark("_t", delay), ("_t",))
+    counts = t.groupBy(F.window("_t", width).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         "word", "count")

@@ -10,6 +10,7 @@ from eventide.session import new_work_dir
 from eventide.sources.logs import read_log_directory, scan_log_directory
 from eventide.sources.tables import KeyedTable
 from eventide.streaming import jobs, loads, timeouts, words
+from pyspark.sql import functions as F
 from tests.test_timeouts import F1, SCHEMA, marker_set
 
 # Far-future event time of the end-of-input heartbeat row.
@@ -140,3 +141,65 @@ def test_window_stats_stream_emits_closed_windows_once(spark):
     got = sorted((r.id, r.window_start.timestamp(), r.readings, r.min_measure, r.max_measure)
                  for r in spark.read.parquet(f"{wd}/out").collect())
     assert got == [("a", 10.0, 2, 1.0, 3.0), ("a", 11.0, 1, 2.0, 2.0), ("b", 11.0, 1, None, None)]
+
+
+def test_follow_table_reads_snapshot_then_new_commits(spark):
+    from eventide.sources import tables as Tb
+
+    wd = new_work_dir(spark, "follow-test")
+    name = "append_" + os.path.basename(wd).replace("-", "_")
+    Tb.create_append_table(spark, name, "commit_id BIGINT, random_text STRING", f"{wd}/t")
+    spark.createDataFrame([(0, "a"), (0, "a"), (1, "b")], "commit_id long, random_text string") \
+        .write.insertInto(name)
+    pos = Tb.saved_start_position(spark, f"{wd}/pos", lambda: 1)
+    assert Tb.saved_start_position(spark, f"{wd}/pos", lambda: 99) == pos == 1
+
+    def follow(start=None, out="out"):
+        rows = Tb.follow_table(spark, name, start_after=start)
+        run(jobs.start_follow(rows, f"{wd}/{out}", f"{wd}/cp-{out}"))
+    follow()
+    follow(("commit_id", pos), "latest")
+    spark.createDataFrame([(2, "c")], "commit_id long, random_text string").write.insertInto(name)
+    follow()
+    follow(("commit_id", pos), "latest")
+    everything = sorted(map(tuple, spark.read.parquet(f"{wd}/out").collect()))
+    assert everything == [("+I", 0, "a"), ("+I", 0, "a"), ("+I", 1, "b"), ("+I", 2, "c")]
+    latest = sorted(map(tuple, spark.read.parquet(f"{wd}/latest").collect()))
+    assert latest == [("+I", 2, "c")]
+
+
+def test_live_last_reading_in_update_mode(spark):
+    wd = new_work_dir(spark, "last-test")
+    stage(spark, f"{wd}/in", [[(0, "a", 50, 1.0), (1, "b", 10, 2.0)], [(2, "a", 40, None)]])
+    src = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{wd}/in")
+    from eventide.streaming.sinks import batch_partition_writer
+
+    q = (jobs.live_last_reading(src).writeStream.outputMode("update")
+         .foreachBatch(batch_partition_writer(f"{wd}/out"))
+         .option("checkpointLocation", f"{wd}/cp").trigger(availableNow=True).start())
+    run(q)
+    out = spark.read.parquet(f"{wd}/out")
+    latest = out.groupBy("id").agg(F.max_by(F.struct("seq", "timestamp", "deadline"), "batch_id").alias("r"))
+    got = sorted((r.id, r.r.seq, r.r.timestamp, r.r.deadline) for r in latest.collect())
+    assert got == [("a", 2, 40, 140), ("b", 1, 10, 110)]
+
+
+def test_synthetic_stream_matches_bulk_rows(spark):
+    from pyspark.sql import types as Ty
+
+    from eventide.sources.synthetic import synthetic_rows, synthetic_stream
+
+    schema = Ty.StructType([Ty.StructField("random_text", Ty.StringType()),
+                            Ty.StructField("event_time", Ty.TimestampType())])
+    q = (synthetic_stream(spark, schema, rows_per_second=50, seed=3, max_rows=20).writeStream
+         .format("memory").queryName("rate_rows").trigger(processingTime="1 second").start())
+    try:
+        import time
+        deadline = time.time() + 60
+        while spark.table("rate_rows").count() < 20 and time.time() < deadline:
+            time.sleep(1)
+    finally:
+        q.stop()
+    streamed = sorted(map(tuple, spark.table("rate_rows").collect()))
+    assert len(streamed) == 20
+    assert streamed == sorted(map(tuple, synthetic_rows(spark, schema, 20, seed=3).collect()))
