@@ -51,7 +51,11 @@ def upsert_topic_compacted(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def changelog_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.changelog_anomalies(load_changes(spark, base_dir))
+    """Write the changelog's anomalies to a quarantine table under the checkpoint
+    root and return them."""
+    work = new_work_dir(spark, "changelog-anomalies")
+    C.changelog_anomalies(load_changes(spark, base_dir)).write.parquet(f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/quarantine")
 
 
 def key_change_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from eventide.operators import readings as R
 from eventide.operators import timeouts as T
 from eventide.operators import topics
 from eventide.operators import watermarks as W
-from eventide.session import read_table
+from eventide.session import new_work_dir, read_table
 
 TABLE = "sensor_readings"
 
@@ -66,7 +66,14 @@ def sensor_window_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reading_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.validate_readings(load_readings(spark, base_dir))
+    """Write clean readings and quarantined ones (with their issues) to two tables
+    under the checkpoint root; return one row per quarantined reading and issue."""
+    work = new_work_dir(spark, "reading-validation")
+    clean, quarantine = R.split_clean_and_quarantine(load_readings(spark, base_dir))
+    clean.write.parquet(f"{work}/clean")
+    quarantine.write.parquet(f"{work}/quarantine")
+    stored = spark.read.parquet(f"{work}/quarantine")
+    return stored.select("seq", "id", F.explode("issues").alias("issue"))
 
 
 def readings_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor,
                                                       StatefulProcessorHandle, TimerValues)
 
-from eventide.operators.ordered import neighbour_in_key
+from eventide.operators.ordered import add_order_buckets, neighbour_in_key
 from eventide.operators.timeouts import MARKER_MEASURE, READING_COLUMNS, TIMEOUT_MS
 from eventide.operators.watermarks import with_max_before
 
@@ -140,41 +140,65 @@ def watermark_trace_batch(batch: DataFrame, state: DataFrame | None) -> DataFram
     return before.where(raised).select("seq", "timestamp", (F.col("timestamp") - 1).alias("watermark"))
 
 
-def replay_timeout_batch(batch: DataFrame, state: DataFrame | None, delay_ms: int,
-                         timeout_ms: int = TIMEOUT_MS) -> tuple[DataFrame, DataFrame]:
-    """One micro-batch of the replay rule.
+def replay_scan(batch: DataFrame, state: DataFrame | None, delay_ms: int,
+                timeout_ms: int = TIMEOUT_MS) -> DataFrame:
+    """Decide the deadlines one micro-batch settles under the replay rule.
 
     ``state`` holds, per sensor, the last timed reading so far with the watermark it
     met (``seq, id, timestamp, wm``), plus one row with a null id carrying the largest
-    event time so far in ``timestamp``. Returns (readings and decided markers of this
-    batch, the new state).
+    event time so far in ``timestamp``. Returns the pending and new timed readings
+    with ``wm``, ``next_exists`` and ``fires`` (its deadline fired before the next
+    reading of its sensor arrived).
     """
     spark = batch.sparkSession
     if state is None:
         state = spark.createDataFrame([], "seq long, id string, timestamp long, wm long")
     # Largest event time of all earlier batches, as a scalar subquery.
     carry = state.where(F.col("id").isNull()).agg(F.max("timestamp")).scalar()
-    pending = state.where(F.col("id").isNotNull())
+    pending = state.where(F.col("id").isNotNull()).select(
+        "seq", "id", "timestamp", "wm", F.lit(False).alias("_fresh"))
     timed = batch.where(F.col("timestamp").isNotNull() & F.col("id").isNotNull())
-    mb = with_max_before(timed, "_mb")
-    wm = (F.greatest(F.col("_mb"), carry) - F.lit(delay_ms + 1)).alias("wm")
-    fresh = mb.select("seq", "id", "timestamp", wm)
-    cand = pending.select("seq", "id", "timestamp", "wm").unionByName(fresh)
-    nxt = neighbour_in_key(cand, ["id"], ["seq"], ["wm"], "next", prefix="next_")
+    fresh = timed.select("seq", "id", "timestamp", F.lit(None).cast("long").alias("wm"),
+                         F.lit(True).alias("_fresh"))
+    # Pending readings come from earlier batches, so their event times never exceed the
+    # carry; one set of seq buckets serves both the running maximum and the per-key scan.
+    cand = add_order_buckets(pending.unionByName(fresh), "seq", "_seq_b")
+    cand = with_max_before(cand, "_mb", bucket_col="_seq_b")
+    new_wm = F.greatest(F.col("_mb"), carry) - F.lit(delay_ms + 1)
+    cand = cand.withColumn("wm", F.when(F.col("_fresh"), new_wm).otherwise(F.col("wm")))
+    nxt = neighbour_in_key(cand, ["id"], ["seq"], ["wm"], "next", prefix="next_",
+                           bucket_col="_seq_b")
     fires = ((F.col("next_wm") >= F.col("timestamp") + F.lit(timeout_ms))
              & (F.col("wm").isNull() | (F.col("next_wm") > F.col("wm"))))
-    decided = nxt.where(F.col("next_exists") & F.coalesce(fires, F.lit(False)))
+    return nxt.select("seq", "id", "timestamp", "wm", "next_exists",
+                      F.coalesce(fires, F.lit(False)).alias("fires"))
+
+
+def replay_outputs(batch: DataFrame, scan: DataFrame, state: DataFrame | None,
+                   timeout_ms: int = TIMEOUT_MS) -> tuple[DataFrame, DataFrame]:
+    """(readings and decided markers of the batch, the new state) from its scan."""
+    carry = None
+    if state is not None:
+        carry = state.where(F.col("id").isNull()).agg(F.max("timestamp")).scalar()
+    decided = scan.where(F.col("next_exists") & F.col("fires"))
     markers = decided.select("seq", "id", (F.col("timestamp") + F.lit(timeout_ms)).alias("timestamp"),
                              F.lit(MARKER_MEASURE).alias("measure"), F.lit(True).alias("is_timeout"))
     out = _passthrough(batch).unionByName(markers)
-    new_carry = (timed.agg(F.max("timestamp").alias("b"))
-                 .select(F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("id"),
-                         F.greatest(F.col("b"), carry).alias("timestamp"),
-                         F.lit(None).cast("long").alias("wm")))
-    new_pending = nxt.where(~F.col("next_exists")).select("seq", "id", "timestamp", "wm")
+    top = batch.where(F.col("id").isNotNull()).agg(F.max("timestamp").alias("b"))
+    top = top.select(F.greatest(F.col("b"), carry).alias("timestamp")) if carry is not None else \
+        top.select(F.col("b").alias("timestamp"))
+    new_carry = top.select(F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("id"),
+                           "timestamp", F.lit(None).cast("long").alias("wm"))
+    new_pending = scan.where(~F.col("next_exists")).select("seq", "id", "timestamp", "wm")
     return out, new_pending.unionByName(new_carry)
 
 
+def replay_timeout_batch(batch: DataFrame, state: DataFrame | None, delay_ms: int,
+                         timeout_ms: int = TIMEOUT_MS) -> tuple[DataFrame, DataFrame]:
+    """One micro-batch of the replay rule: (readings and decided markers, new state)."""
+    return replay_outputs(batch, replay_scan(batch, state, delay_ms, timeout_ms), state, timeout_ms)
+
+
 def final_markers(state: DataFrame, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
     """At end of input every remaining deadline fires: one marker per pending reading."""
     return state.where(F.col("id").isNotNull()).select(
@@ -197,10 +221,14 @@ def replay_timeout_stream(readings: DataFrame, work_dir: str, delay_ms: int,
     """
     spark = readings.sparkSession
     state_path, out_path = f"{work_dir}/state", f"{work_dir}/out"
+    scan_path = f"{work_dir}/scan"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         state = _state_before(spark, state_path, batch_id)
-        out, new_state = replay_timeout_batch(batch, state, delay_ms, timeout_ms)
+        # The scan is written once; output and new state are read from it.
+        _write_partition(replay_scan(batch, state, delay_ms, timeout_ms), scan_path, batch_id)
+        scan = spark.read.parquet(scan_path).where(F.col("batch_id") == batch_id).drop("batch_id")
+        out, new_state = replay_outputs(batch, scan, state, timeout_ms)
         _write_partition(out, out_path, batch_id)
         if trace:
             _write_partition(watermark_trace_batch(batch, state), f"{work_dir}/trace", batch_id)
