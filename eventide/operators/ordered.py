@@ -30,16 +30,23 @@ DEFAULT_ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 100_000
 
 
-def _bucket_count(df: DataFrame, n: int, rows_per_bucket: int | None) -> int:
-    spark = df.sparkSession
+def _bucket_count(df: DataFrame, n: int, rows_per_bucket: int | None, min_buckets: int) -> int:
+    """Buckets of about ``rows_per_bucket`` rows, and at least ``min_buckets``."""
     if rows_per_bucket is None:
-        rows_per_bucket = int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
-    parallelism = spark.sparkContext.defaultParallelism
-    wanted = max(math.ceil(n / max(rows_per_bucket, 1)), parallelism)
+        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF,
+                                                       str(DEFAULT_ROWS_PER_BUCKET)))
+    wanted = max(math.ceil(n / max(rows_per_bucket, 1)), min_buckets)
     return int(min(max(wanted, 1), MAX_BUCKETS, max(n, 1)))
 
 
-def order_splits(df: DataFrame, order_col: str, rows_per_bucket: int | None = None) -> list[float]:
+def parallel_buckets(df: DataFrame) -> int:
+    """Bucket floor for scans without a key: one bucket per core, so even a small
+    table is scanned in parallel."""
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
+def order_splits(df: DataFrame, order_col: str, rows_per_bucket: int | None = None,
+                 min_buckets: int = 1) -> list[float]:
     """Cut points that split ``order_col`` into contiguous ranges of similar row counts.
 
     Two small jobs over the one column: a row count, then approximate quantiles of a
@@ -48,7 +55,7 @@ def order_splits(df: DataFrame, order_col: str, rows_per_bucket: int | None = No
     """
     values = df.select(F.col(order_col).cast("double").alias("x")).where(F.col("x").isNotNull())
     n = values.count()
-    k = _bucket_count(df, n, rows_per_bucket)
+    k = _bucket_count(df, n, rows_per_bucket, min_buckets)
     if k <= 1:
         return []
     target = max(20_000, 200 * k)
@@ -72,23 +79,24 @@ def with_order_bucket(df: DataFrame, order_col: str, splits: list[float],
 
 
 def add_order_buckets(df: DataFrame, order_col: str, bucket_col: str = BUCKET,
-                      rows_per_bucket: int | None = None) -> DataFrame:
+                      rows_per_bucket: int | None = None, min_buckets: int = 1) -> DataFrame:
     """Add ``bucket_col``: contiguous ranges of ``order_col`` holding similar row counts.
 
     The bucket never decreases as ``order_col`` grows, so scanning buckets in order
     and rows in order inside each bucket follows ``order_col``. Add it once and pass
     ``bucket_col`` to every scan over the same order, so the cut points are computed
-    once.
+    once. Scans without a key should ask for ``min_buckets = parallel_buckets(df)``.
     """
-    return with_order_bucket(df, order_col, order_splits(df, order_col, rows_per_bucket),
-                             bucket_col)
+    return with_order_bucket(df, order_col,
+                             order_splits(df, order_col, rows_per_bucket, min_buckets), bucket_col)
 
 
 def _ensure_bucket(df: DataFrame, order_cols: Sequence[str], bucket_col: str | None,
-                   rows_per_bucket: int | None) -> tuple[DataFrame, str, bool]:
+                   rows_per_bucket: int | None, keys: Sequence[str] = ()) -> tuple[DataFrame, str, bool]:
     if bucket_col is not None:
         return df, bucket_col, False
-    return add_order_buckets(df, order_cols[0], BUCKET, rows_per_bucket), BUCKET, True
+    floor = 1 if keys else parallel_buckets(df)
+    return add_order_buckets(df, order_cols[0], BUCKET, rows_per_bucket, floor), BUCKET, True
 
 
 def _seg_window(keys: Sequence[str], bucket: str, order_cols: Sequence[str]):
@@ -120,7 +128,7 @@ def neighbour_in_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[st
     if direction not in ("next", "prev"):
         raise ValueError("direction must be 'next' or 'prev'")
     prefix = prefix if prefix is not None else f"{direction}_"
-    df, bucket, added = _ensure_bucket(df, order_cols, bucket_col, rows_per_bucket)
+    df, bucket, added = _ensure_bucket(df, order_cols, bucket_col, rows_per_bucket, keys)
     w = _seg_window(keys, bucket, order_cols)
     shift, opposite = (F.lead, F.lag) if direction == "next" else (F.lag, F.lead)
     packed = F.struct(*[F.col(c).alias(c) for c in cols], F.lit(True).alias("_present"))
@@ -151,7 +159,7 @@ def prefix_max_in_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[s
     ``inclusive``). Nulls are ignored; null when no such row has a value. ``keys`` may
     be empty for a running maximum over the whole table.
     """
-    df, bucket, added = _ensure_bucket(df, order_cols, bucket_col, rows_per_bucket)
+    df, bucket, added = _ensure_bucket(df, order_cols, bucket_col, rows_per_bucket, keys)
     v = F.col(value) if isinstance(value, str) else value
     df = df.withColumn("_pm_v", v)
     end = Window.currentRow if inclusive else -1
@@ -170,7 +178,7 @@ def running_count_in_key(df: DataFrame, keys: Sequence[str], order_cols: Sequenc
                          out_col: str, bucket_col: str | None = None,
                          rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``out_col``: the 1-based position of each row within its key (``row_number``)."""
-    df, bucket, added = _ensure_bucket(df, order_cols, bucket_col, rows_per_bucket)
+    df, bucket, added = _ensure_bucket(df, order_cols, bucket_col, rows_per_bucket, keys)
     inner = df.withColumn("_rc_in", F.row_number().over(_seg_window(keys, bucket, order_cols)))
     seg = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_rc_seg"))
     seg = seg.select(*keys, bucket, F.sum("_rc_seg").over(
@@ -189,7 +197,7 @@ def prefix_sum(df: DataFrame, order_cols: Sequence[str], value: str, out_col: st
     key = order_cols[0]
     flipped = df.withColumn("_ps_o", -F.col(key) if descending else F.col(key))
     order = ["_ps_o", *[c for c in order_cols[1:]]]
-    b = add_order_buckets(flipped, "_ps_o", BUCKET, rows_per_bucket)
+    b = add_order_buckets(flipped, "_ps_o", BUCKET, rows_per_bucket, parallel_buckets(df))
     end = Window.currentRow if inclusive else -1
     w = Window.partitionBy(BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     inner = b.withColumn("_ps_in", F.sum(value).over(w))

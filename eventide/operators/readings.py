@@ -40,8 +40,8 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
                         F.col("f.m").alias("measure"))
 
 
-def validate_readings(readings: DataFrame) -> DataFrame:
-    """One row (seq, id, issue) per reading and issue found; clean readings give none.
+def with_issues(readings: DataFrame) -> DataFrame:
+    """Every reading with ``issues``, the (possibly empty) list of problems found.
 
     Issues: null_timestamp, zero_timestamp, null_measure, nan_measure, marker_value
     (a real ``-1.0`` that looks like a marker) and redelivered (an earlier reading
@@ -53,8 +53,7 @@ def validate_readings(readings: DataFrame) -> DataFrame:
     # Null-safe equi-join on the reading's identity; a skewed group is split by AQE.
     cond = (F.col("id").eqNullSafe(F.col("f_id")) & F.col("timestamp").eqNullSafe(F.col("f_ts"))
             & F.col("measure").eqNullSafe(F.col("f_m")))
-    joined = readings.join(firsts, cond, "left").select(
-        "seq", "id", "timestamp", "measure", "first_seq")
+    joined = readings.join(firsts, cond, "left")
     m = F.col("measure")
     checks = [
         ("null_timestamp", F.col("timestamp").isNull()),
@@ -66,17 +65,19 @@ def validate_readings(readings: DataFrame) -> DataFrame:
     ]
     issues = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(name))
                                        for name, c in checks]))
-    return (joined.select("seq", "id", F.explode(issues).alias("issue")))
+    return joined.select(*readings.columns, issues.alias("issues"))
+
+
+def validate_readings(readings: DataFrame) -> DataFrame:
+    """One row (seq, id, issue) per reading and issue found; clean readings give none."""
+    return with_issues(readings).select("seq", "id", F.explode("issues").alias("issue"))
 
 
 def split_clean_and_quarantine(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean readings, quarantined readings with an ``issues`` array)."""
-    issues = validate_readings(readings).groupBy("seq").agg(
-        F.sort_array(F.collect_set("issue")).alias("issues"))
-    tagged = readings.join(issues, "seq", "left")
-    clean = tagged.where(F.col("issues").isNull()).select(*readings.columns)
-    quarantine = tagged.where(F.col("issues").isNotNull())
-    return clean, quarantine
+    """(clean readings, quarantined readings with their ``issues``)."""
+    tagged = with_issues(readings)
+    clean = tagged.where(F.size("issues") == 0).drop("issues")
+    return clean, tagged.where(F.size("issues") > 0)
 
 
 def hot_keys(readings: DataFrame, n: int = 10, key: str = "id") -> DataFrame:

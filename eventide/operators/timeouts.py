@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.values import usable_measure
-from eventide.operators.ordered import add_order_buckets, neighbour_in_key
+from eventide.operators.ordered import add_order_buckets, neighbour_in_key, parallel_buckets
 from eventide.operators.watermarks import with_arrival_watermark
 
 TIMEOUT_MS = 100
@@ -86,7 +86,7 @@ def with_replay_flags(readings: DataFrame, delay: int, timeout: int = TIMEOUT_MS
     input fires every remaining deadline).
     """
     # One set of seq buckets serves both the global watermark and the per-key scan.
-    t = add_order_buckets(timed(readings), "seq", "_seq_b")
+    t = add_order_buckets(timed(readings), "seq", "_seq_b", min_buckets=parallel_buckets(readings))
     wm = with_arrival_watermark(t, delay=delay, out_col="wm", bucket_col="_seq_b")
     nxt = neighbour_in_key(wm, ["id"], ["seq"], ["wm"], "next", prefix="next_", bucket_col="_seq_b")
     deadline = F.col("timestamp") + F.lit(timeout)

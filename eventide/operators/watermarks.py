@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import add_order_buckets, prefix_max_in_key, prefix_sum
+from eventide.operators.ordered import (add_order_buckets, parallel_buckets, prefix_max_in_key,
+                                        prefix_sum)
 
 # Lateness buckets: name (the lower bound in ms) and the inclusive upper bound.
 LATENESS_BUCKETS = [("on_time", 0), ("1", 100), ("101", 1000), ("1001", 10000),
@@ -117,7 +118,8 @@ def delay_sweep(readings: DataFrame, delays=(0, 100, 1000, 10000, 60000, 600000)
     from eventide.operators.timeouts import with_gap_flags
 
     gap = with_gap_flags(readings, timeout).select("seq", "gap_marked")
-    timed = add_order_buckets(readings.where(F.col("timestamp").isNotNull()), "seq", "_seq_b")
+    timed = add_order_buckets(readings.where(F.col("timestamp").isNotNull()), "seq", "_seq_b",
+                              min_buckets=parallel_buckets(readings))
     mb = with_max_before(timed, "mb", bucket_col="_seq_b")
     nxt = neighbour_in_key(mb, ["id"], ["seq"], ["mb"], "next", prefix="next_", bucket_col="_seq_b")
     nxt = nxt.join(gap, "seq")

@@ -6,6 +6,7 @@ order and ``timestamp`` the event time in epoch milliseconds.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,14 +67,19 @@ def sensor_window_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reading_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write clean readings and quarantined ones (with their issues) to two tables
-    under the checkpoint root; return one row per quarantined reading and issue."""
+    """Check every reading once and write them to one table partitioned by
+    ``quarantined``: the clean table (false) and the quarantine with issues (true).
+    Return one row per quarantined reading and issue."""
     work = new_work_dir(spark, "reading-validation")
-    clean, quarantine = R.split_clean_and_quarantine(load_readings(spark, base_dir))
-    clean.write.parquet(f"{work}/clean")
-    quarantine.write.parquet(f"{work}/quarantine")
-    stored = spark.read.parquet(f"{work}/quarantine")
-    return stored.select("seq", "id", F.explode("issues").alias("issue"))
+    tagged = R.with_issues(load_readings(spark, base_dir))
+    (tagged.withColumn("quarantined", F.size("issues") > 0)
+     .write.partitionBy("quarantined").parquet(f"{work}/readings"))
+    try:
+        quarantine = spark.read.parquet(f"{work}/readings/quarantined=true")
+    except AnalysisException:
+        # No reading had an issue, so the partition was never written.
+        return spark.createDataFrame([], "seq bigint, id string, issue string")
+    return quarantine.select("seq", "id", F.explode("issues").alias("issue"))
 
 
 def readings_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor,
                                                       StatefulProcessorHandle, TimerValues)
 
-from eventide.operators.ordered import add_order_buckets, neighbour_in_key
+from eventide.operators.ordered import add_order_buckets, neighbour_in_key, parallel_buckets
 from eventide.operators.timeouts import MARKER_MEASURE, READING_COLUMNS, TIMEOUT_MS
 from eventide.operators.watermarks import with_max_before
 
@@ -162,7 +162,8 @@ def replay_scan(batch: DataFrame, state: DataFrame | None, delay_ms: int,
                          F.lit(True).alias("_fresh"))
     # Pending readings come from earlier batches, so their event times never exceed the
     # carry; one set of seq buckets serves both the running maximum and the per-key scan.
-    cand = add_order_buckets(pending.unionByName(fresh), "seq", "_seq_b")
+    cand = add_order_buckets(pending.unionByName(fresh), "seq", "_seq_b",
+                             min_buckets=parallel_buckets(batch))
     cand = with_max_before(cand, "_mb", bucket_col="_seq_b")
     new_wm = F.greatest(F.col("_mb"), carry) - F.lit(delay_ms + 1)
     cand = cand.withColumn("wm", F.when(F.col("_fresh"), new_wm).otherwise(F.col("wm")))
