@@ -203,3 +203,18 @@ def test_synthetic_stream_matches_bulk_rows(spark):
     streamed = sorted(map(tuple, spark.table("rate_rows").collect()))
     assert len(streamed) == 20
     assert streamed == sorted(map(tuple, synthetic_rows(spark, schema, 20, seed=3).collect()))
+
+
+def test_live_tumbling_word_count_by_file_time(spark):
+    wd = new_work_dir(spark, "tumbling-test")
+    rows = [("/d/logs_1.json", "2026-03-02 08:00:01", "a b"), ("/d/logs_1.json", "2026-03-02 08:00:03", "a"),
+            ("/d/logs_2.json", "2026-03-02 08:00:07", "b"), ("/d/logs_3.json", "2026-03-02 08:00:30", "z")]
+    spark.createDataFrame(rows, "file_path string, file_time string, record string") \
+        .selectExpr("file_path", "cast(file_time as timestamp) as file_time", "record") \
+        .coalesce(1).write.parquet(f"{wd}/in")
+    src = spark.readStream.schema("file_path string, file_time timestamp, record string").parquet(f"{wd}/in")
+    q = loads.start_load(jobs.live_tumbling_word_count(src, time_col="file_time"), f"{wd}/out", f"{wd}/cp")
+    run(q)
+    got = sorted((r.window_start.second, r.word, r["count"]) for r in spark.read.parquet(f"{wd}/out").collect())
+    # The last window stays open: nothing later has passed its end.
+    assert got == [(0, "a", 2), (0, "b", 1), (5, "b", 1)]
