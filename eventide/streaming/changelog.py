@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.records import json_bytes, long_key_bytes
 from eventide.operators.changelog import keyed_table, table_diff_per_commit
-from eventide.streaming.sinks import batch_partition_writer
+from eventide.streaming.sinks import batch_partition_writer, topic_sink
 
 
 def follow_batch(changes: DataFrame, prior: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -33,11 +33,13 @@ def constant_key_records(diff: DataFrame, key: int = 1) -> DataFrame:
 
 
 def start_follow_keyed_table(changes: DataFrame, work_dir: str, records_key: int | None = None,
-                             available_now: bool = True, interval: str = "1 second"):
+                             available_now: bool = True, interval: str = "1 second",
+                             topic: str = "test_p1", kafka_options: dict | None = None):
     """Follow a stream of keyed-table change rows; net changes go to ``work_dir/out``.
 
     With ``records_key`` the output is instead upsert-topic records with that constant
-    key (``work_dir/out`` then acts as the topic's record log).
+    key (``work_dir/out`` then acts as the topic's record log); with ``kafka_options``
+    they are also published to ``topic``, each batch reduced to its last record per key.
     """
     spark = changes.sparkSession
     state_path, out_path = f"{work_dir}/table", f"{work_dir}/out"
@@ -47,6 +49,8 @@ def start_follow_keyed_table(changes: DataFrame, work_dir: str, records_key: int
         diff, table = follow_batch(batch, prior)
         out = diff if records_key is None else constant_key_records(diff, records_key)
         batch_partition_writer(out_path)(out, batch_id)
+        if records_key is not None and kafka_options:
+            topic_sink(topic, kafka_options=kafka_options, order="commit_id")(out, batch_id)
         batch_partition_writer(state_path)(table, batch_id)
 
     writer = changes.writeStream.foreachBatch(process).option("checkpointLocation",

@@ -48,17 +48,29 @@ def batch_partition_writer(path: str, fmt: str = "parquet") -> BatchSink:
     return run
 
 
+def last_record_per_key(records: DataFrame, order: str) -> DataFrame:
+    """Keep each key's last record of a batch (keyless records all stay). Kafka writes
+    from many tasks in no fixed order, so only one record per key keeps a compacted
+    topic's final value right."""
+    keyed = records.where(F.col("key").isNotNull())
+    last = keyed.groupBy("key").agg(F.max_by(F.col("value"), F.col(order)).alias("value"))
+    return last.unionByName(records.where(F.col("key").isNull()).select("key", "value"))
+
+
 def topic_sink(topic: str, path: str | None = None,
-               kafka_options: Mapping[str, str] | None = None) -> BatchSink:
+               kafka_options: Mapping[str, str] | None = None,
+               order: str | None = None) -> BatchSink:
     """Publish (key, value) records to a topic.
 
     With ``kafka_options`` (``kafka.bootstrap.servers`` and so on) the records go to
-    Kafka; otherwise they are stored as a Parquet record log at ``path``, one
+    Kafka, reduced to each key's last record of the batch by ``order`` when given;
+    otherwise every record is stored in a Parquet record log at ``path``, one
     partition per batch.
     """
     if kafka_options:
         def to_kafka(batch: DataFrame, batch_id: int) -> None:
-            (batch.select("key", "value").write.format("kafka").options(**kafka_options)
+            records = last_record_per_key(batch, order) if order else batch.select("key", "value")
+            (records.write.format("kafka").options(**kafka_options)
              .option("topic", topic).save())
         return to_kafka
     if path is None:

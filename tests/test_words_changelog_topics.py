@@ -105,3 +105,12 @@ def test_increment(spark):
     big = spark.createDataFrame([(1, 2 ** 63 - 1)], "seq long, value long")
     with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW|overflow"):
         increment(big).collect()
+
+
+def test_last_record_per_key(spark):
+    from eventide.streaming.sinks import last_record_per_key
+
+    recs = spark.createDataFrame([(b"k", b"1", 1), (b"k", None, 3), (b"k", b"2", 2), (None, b"x", 9)],
+                                 "key binary, value binary, o long")
+    got = sorted(((r.key, r.value) for r in last_record_per_key(recs, "o").collect()), key=repr)
+    assert got == [(None, bytearray(b"x")), (bytearray(b"k"), None)]
