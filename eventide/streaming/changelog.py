@@ -9,13 +9,12 @@ state partition, so a retried batch recomputes the same output from the same sta
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.records import json_bytes, long_key_bytes
 from eventide.operators.changelog import keyed_table, table_diff_per_commit
-from eventide.streaming.sinks import batch_partition_writer, topic_sink
+from eventide.streaming.sinks import batch_partition_writer, read_batch_before, topic_sink
 
 
 def follow_batch(changes: DataFrame, prior: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -45,7 +44,7 @@ def start_follow_keyed_table(changes: DataFrame, work_dir: str, records_key: int
     state_path, out_path = f"{work_dir}/table", f"{work_dir}/out"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prior = _table_before(spark, state_path, batch_id)
+        prior = read_batch_before(spark, state_path, batch_id)
         diff, table = follow_batch(batch, prior)
         out = diff if records_key is None else constant_key_records(diff, records_key)
         batch_partition_writer(out_path)(out, batch_id)
@@ -57,14 +56,3 @@ def start_follow_keyed_table(changes: DataFrame, work_dir: str, records_key: int
                                                               f"{work_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
-
-
-def _table_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    last = stored.select("batch_id").where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return stored.where(F.col("batch_id") == last).select("id", "json")

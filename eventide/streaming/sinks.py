@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,3 +82,28 @@ def topic_sink(topic: str, path: str | None = None,
 def read_batches(spark, path: str, fmt: str = "parquet") -> DataFrame:
     """Everything a :func:`batch_partition_writer` stored, with its ``batch_id``."""
     return spark.read.format(fmt).load(path)
+
+
+def read_batch_before(spark, path: str, batch_id: int | None) -> DataFrame | None:
+    """What a :func:`batch_partition_writer` stored for the latest batch before
+    ``batch_id`` (any batch if None), without its ``batch_id``; None if nothing.
+
+    The previous batch's partition is read directly, so the cost does not grow with
+    the number of stored batches; only when it is missing are the partitions listed.
+    """
+    if batch_id is not None and batch_id > 0:
+        try:
+            return spark.read.parquet(f"{path}/batch_id={batch_id - 1}")
+        except AnalysisException:
+            pass
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    ids = stored.select("batch_id")
+    if batch_id is not None:
+        ids = ids.where(F.col("batch_id") < batch_id)
+    last = ids.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    return stored.where(F.col("batch_id") == last).drop("batch_id")

@@ -25,7 +25,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor,
@@ -34,6 +33,7 @@ from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, Stateful
 from eventide.operators.ordered import add_order_buckets, neighbour_in_key, parallel_buckets
 from eventide.operators.timeouts import MARKER_MEASURE, READING_COLUMNS, TIMEOUT_MS
 from eventide.operators.watermarks import with_max_before
+from eventide.streaming.sinks import batch_partition_writer, read_batch_before
 
 READING_SCHEMA = "seq long, id string, timestamp long, measure double"
 OUTPUT_SCHEMA = f"{READING_SCHEMA}, is_timeout boolean"
@@ -225,10 +225,10 @@ def replay_timeout_stream(readings: DataFrame, work_dir: str, delay_ms: int,
     scan_path = f"{work_dir}/scan"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        state = _state_before(spark, state_path, batch_id)
+        state = read_batch_before(spark, state_path, batch_id)
         # The scan is written once; output and new state are read from it.
         _write_partition(replay_scan(batch, state, delay_ms, timeout_ms), scan_path, batch_id)
-        scan = spark.read.parquet(scan_path).where(F.col("batch_id") == batch_id).drop("batch_id")
+        scan = spark.read.parquet(f"{scan_path}/batch_id={batch_id}")
         out, new_state = replay_outputs(batch, scan, state, timeout_ms)
         _write_partition(out, out_path, batch_id)
         if trace:
@@ -246,27 +246,11 @@ def finish_replay_stream(spark: SparkSession, work_dir: str,
                          timeout_ms: int = TIMEOUT_MS) -> DataFrame:
     """Fire the deadlines left at end of input and return all output rows."""
     state_path, out_path = f"{work_dir}/state", f"{work_dir}/out"
-    state = _state_before(spark, state_path, None)
+    state = read_batch_before(spark, state_path, None)
     if state is not None:
         _write_partition(final_markers(state, timeout_ms), out_path, -1)
     return spark.read.parquet(out_path).drop("batch_id")
 
 
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-
-
-def _state_before(spark: SparkSession, path: str, batch_id: int | None) -> DataFrame | None:
-    """The state written by the latest batch before ``batch_id`` (any, if None)."""
-    try:
-        all_state = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    ids = all_state.select("batch_id").distinct()
-    if batch_id is not None:
-        ids = ids.where(F.col("batch_id") < batch_id)
-    last = ids.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return all_state.where(F.col("batch_id") == last).drop("batch_id")
+    batch_partition_writer(path)(df, batch_id)

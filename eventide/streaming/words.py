@@ -13,14 +13,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.ordered import running_count_in_key
 from eventide.operators.words import tokens
 from eventide.sources.logs import with_line_numbers
-from eventide.streaming.sinks import batch_partition_writer
+from eventide.streaming.sinks import batch_partition_writer, read_batch_before
 
 LINE_BITS = 32
 
@@ -88,7 +87,7 @@ def start_running_word_count(lines: DataFrame, work_dir: str, available_now: boo
     state_path, out_path = f"{work_dir}/totals", f"{work_dir}/out"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prior = _totals_before(spark, state_path, batch_id)
+        prior = read_batch_before(spark, state_path, batch_id)
         rows, totals = running_word_count_batch(batch, prior)
         batch_partition_writer(out_path)(rows, batch_id)
         batch_partition_writer(state_path)(totals, batch_id)
@@ -97,14 +96,3 @@ def start_running_word_count(lines: DataFrame, work_dir: str, available_now: boo
                                                             f"{work_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=poll)
     return writer.start()
-
-
-def _totals_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    last = stored.select("batch_id").where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return stored.where(F.col("batch_id") == last).select("word", "count")
