@@ -3,8 +3,9 @@
 The follower reads the keyed table's change rows as they are committed. Each
 micro-batch compares the table after each of its commits with the table before,
 starting from the table the previous batch left behind, and emits the net changes
-(``+I``, ``-U``/``+U``, ``-D``). The table after the batch is stored as that batch's
-state partition, so a retried batch recomputes the same output from the same state.
+(``+I``, ``-U``/``+U``, ``-D``). Only the keys a batch touches are read from and
+written back to the incrementally stored table (:mod:`eventide.streaming.state`), so
+a retried batch recomputes the same output from the same state.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions.records import json_bytes, long_key_bytes
 from eventide.operators.changelog import keyed_table, table_diff_per_commit
-from eventide.streaming.sinks import batch_partition_writer, read_batch_before, topic_sink
+from eventide.streaming.sinks import batch_partition_writer, topic_sink
+from eventide.streaming.state import KeyedBatchState
 
 
 def follow_batch(changes: DataFrame, prior: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -41,16 +43,18 @@ def start_follow_keyed_table(changes: DataFrame, work_dir: str, records_key: int
     they are also published to ``topic``, each batch reduced to its last record per key.
     """
     spark = changes.sparkSession
-    state_path, out_path = f"{work_dir}/table", f"{work_dir}/out"
+    state = KeyedBatchState(spark, f"{work_dir}/table", ["id"])
+    out_path = f"{work_dir}/out"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prior = read_batch_before(spark, state_path, batch_id)
+        touched = batch.select("id").distinct()
+        prior = state.read(batch_id, keys=touched)
         diff, table = follow_batch(batch, prior)
         out = diff if records_key is None else constant_key_records(diff, records_key)
         batch_partition_writer(out_path)(out, batch_id)
+        state.write(batch_id, table, deleted=touched.join(table, "id", "left_anti"))
         if records_key is not None and kafka_options:
             topic_sink(topic, kafka_options=kafka_options, order="commit_id")(out, batch_id)
-        batch_partition_writer(state_path)(table, batch_id)
 
     writer = changes.writeStream.foreachBatch(process).option("checkpointLocation",
                                                               f"{work_dir}/checkpoint")

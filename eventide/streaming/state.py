@@ -1,0 +1,102 @@
+"""Per-key state for ``foreachBatch`` jobs, stored incrementally.
+
+A micro-batch usually touches a small share of the keys. Each batch therefore writes
+only the keys it changed (a delta partition, with tombstones for keys it removed),
+and every ``compact_every`` batches one full snapshot is written. Reading the state of
+the keys a batch touches reads the last snapshot and the later deltas, filtered to
+those keys with a semi-join, and keeps each key's latest entry. A retried batch
+rewrites only its own partitions, so retries change nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DELETED = "_deleted"
+
+
+class KeyedBatchState:
+    """State keyed by ``key`` columns under ``path`` (``snapshot/`` and ``delta/``)."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str],
+                 compact_every: int = 50):
+        self.spark, self.path, self.key = spark, path.rstrip("/"), list(key)
+        self.compact_every = max(int(compact_every), 1)
+
+    def _read(self, sub: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.path}/{sub}")
+        except AnalysisException:
+            return None
+
+    def _snapshot_before(self, batch_id: int | None) -> tuple[int, DataFrame | None]:
+        snaps = self._read("snapshot")
+        if snaps is None:
+            return -1, None
+        ids = snaps.select("batch_id")
+        if batch_id is not None:
+            ids = ids.where(F.col("batch_id") < batch_id)
+        last = ids.agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return -1, None
+        return last, snaps.where(F.col("batch_id") == last)
+
+    def _entries(self, batch_id: int | None, keys: DataFrame | None,
+                 snapshot_before: int | None = None) -> DataFrame | None:
+        """Latest entry per key (tombstones included) as of just before ``batch_id``,
+        starting from the last snapshot before ``snapshot_before`` (default
+        ``batch_id``)."""
+        snap_id, snap = self._snapshot_before(batch_id if snapshot_before is None else snapshot_before)
+        deltas = self._read("delta")
+        parts = []
+        if snap is not None:
+            parts.append(snap.withColumn(DELETED, F.lit(False)))
+        if deltas is not None:
+            d = deltas.where(F.col("batch_id") > snap_id)
+            if batch_id is not None:
+                d = d.where(F.col("batch_id") < batch_id)
+            parts.append(d)
+        if not parts:
+            return None
+        entries = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        if keys is not None:
+            entries = entries.join(keys.select(*self.key).distinct(), self.key, "left_semi")
+        values = [c for c in entries.columns if c not in (*self.key, "batch_id")]
+        latest = entries.groupBy(*self.key).agg(
+            F.max_by(F.struct(*values), "batch_id").alias("_e"))
+        return latest.select(*self.key, *[F.col(f"_e.{v}").alias(v) for v in values])
+
+    def read(self, batch_id: int | None, keys: DataFrame | None = None,
+             snapshot_before: int | None = None) -> DataFrame | None:
+        """The live state before ``batch_id`` (all batches if None), for ``keys`` only
+        when given; None when nothing was ever stored."""
+        entries = self._entries(batch_id, keys, snapshot_before)
+        if entries is None:
+            return None
+        return entries.where(~F.col(DELETED)).drop(DELETED)
+
+    def write(self, batch_id: int, changed: DataFrame, deleted: DataFrame | None = None) -> None:
+        """Store this batch's changed keys and deleted keys; compact on schedule."""
+        delta = changed.withColumn(DELETED, F.lit(False))
+        if deleted is not None:
+            gone = deleted.select(*self.key).distinct()
+            for c in changed.columns:
+                if c not in self.key:
+                    gone = gone.withColumn(c, F.lit(None).cast(changed.schema[c].dataType))
+            delta = delta.unionByName(gone.withColumn(DELETED, F.lit(True)))
+        _write(delta, f"{self.path}/delta", batch_id)
+        if batch_id % self.compact_every == 0:
+            # Built from the snapshot before this batch, so a retry never starts from
+            # its own earlier snapshot.
+            full = self.read(batch_id + 1, snapshot_before=batch_id)
+            if full is not None:
+                _write(full, f"{self.path}/snapshot", batch_id)
+
+
+def _write(df: DataFrame, path: str, batch_id: int) -> None:
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))

@@ -6,9 +6,10 @@
   update (:func:`latest_totals`).
 * :func:`start_running_word_count` emits, for every token, the count of its word so
   far. Each micro-batch numbers its lines, computes a running count per word over
-  (word, line-range) segments, adds the totals of earlier batches and writes the new
-  totals; both outputs live in per-batch partitions, so a retried batch rewrites
-  rather than repeats.
+  (word, line-range) segments, adds the earlier totals of just the words it holds
+  and stores their new totals incrementally (:mod:`eventide.streaming.state`); both
+  outputs live in per-batch partitions, so a retried batch rewrites rather than
+  repeats.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from eventide.operators.ordered import running_count_in_key
 from eventide.operators.words import tokens
 from eventide.sources.logs import with_line_numbers
-from eventide.streaming.sinks import batch_partition_writer, read_batch_before
+from eventide.streaming.sinks import batch_partition_writer
+from eventide.streaming.state import KeyedBatchState
 
 LINE_BITS = 32
 
@@ -59,22 +61,24 @@ def ordered_lines(lines: DataFrame) -> DataFrame:
                           + F.col("line_no")).drop("_file_rank")
 
 
-def running_word_count_batch(lines: DataFrame, prior: DataFrame | None
-                             ) -> tuple[DataFrame, DataFrame]:
-    """(token rows with the running count of their word, new per-word totals)."""
+def running_word_count_batch(lines: DataFrame, state: KeyedBatchState | None,
+                             batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """(token rows with the running count of their word, new totals of the words in
+    this batch), reading earlier totals of only those words from ``state``."""
     t = tokens(ordered_lines(lines), ("file_path", "file_time", "line_no", "line_key"),
                with_pos=True)
     rc = running_count_in_key(t, ["word"], ["line_key", "pos"], "_in_batch")
     batch_totals = t.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
+    prior = None if state is None else state.read(batch_id, keys=batch_totals)
     if prior is None:
         rows = rc.withColumn("count", F.col("_in_batch"))
         totals = batch_totals.select("word", F.col("_n").alias("count"))
     else:
-        rows = (rc.join(prior.withColumnRenamed("count", "_prior"), "word", "left")
+        prior = prior.withColumnRenamed("count", "_prior")
+        rows = (rc.join(prior, "word", "left")
                 .withColumn("count", F.coalesce("_prior", F.lit(0)) + F.col("_in_batch")))
-        totals = (prior.join(batch_totals, "word", "full")
-                  .select("word", (F.coalesce("count", F.lit(0)) + F.coalesce("_n", F.lit(0)))
-                          .alias("count")))
+        totals = (batch_totals.join(prior, "word", "left")
+                  .select("word", (F.coalesce("_prior", F.lit(0)) + F.col("_n")).alias("count")))
     rows = rows.select("file_path", "file_time", "line_no", F.col("pos").cast("int").alias("pos"),
                        "word", F.col("count").cast("long").alias("count"))
     return rows, totals.select("word", F.col("count").cast("long").alias("count"))
@@ -84,13 +88,13 @@ def start_running_word_count(lines: DataFrame, work_dir: str, available_now: boo
                              poll: str = "5 seconds"):
     """Run the per-occurrence running word count; rows go to ``work_dir/out``."""
     spark = lines.sparkSession
-    state_path, out_path = f"{work_dir}/totals", f"{work_dir}/out"
+    state = KeyedBatchState(spark, f"{work_dir}/totals", ["word"])
+    out_path = f"{work_dir}/out"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prior = read_batch_before(spark, state_path, batch_id)
-        rows, totals = running_word_count_batch(batch, prior)
+        rows, totals = running_word_count_batch(batch, state, batch_id)
         batch_partition_writer(out_path)(rows, batch_id)
-        batch_partition_writer(state_path)(totals, batch_id)
+        state.write(batch_id, totals)
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation",
                                                             f"{work_dir}/checkpoint")
