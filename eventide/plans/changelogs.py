@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.records import json_bytes, long_key_bytes
 from eventide.operators import changelog as C
 from eventide.operators import topics
 from eventide.session import new_work_dir, read_table
@@ -29,11 +28,9 @@ def keyed_table_follow(spark: SparkSession, base_dir: str) -> DataFrame:
 def keyed_table_upsert_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """The keyed table's per-commit changes projected to the constant key 1, as
     upsert-topic records: the topic then holds only the latest row."""
-    diff = C.table_diff_per_commit(load_changes(spark, base_dir))
-    projected = diff.select("commit_id", "op", F.lit(1).cast("long").alias("id"), "json")
-    value = F.when(F.col("op") == "-D", F.lit(None).cast("binary")).otherwise(json_bytes("id", "json"))
-    return (projected.where(F.col("op") != "-U")
-            .select("commit_id", long_key_bytes("id").alias("key"), value.alias("value")))
+    from eventide.streaming.changelog import constant_key_records
+
+    return constant_key_records(C.table_diff_per_commit(load_changes(spark, base_dir)), 1)
 
 
 def changelog_to_multiset(spark: SparkSession, base_dir: str) -> DataFrame:
