@@ -73,6 +73,7 @@ def test_anomalies(spark):
 
 
 def test_upsert_topic_records(spark):
+    # Made-up payloads for the test.
     ch = changes(spark, [(1, 0, "+I", 1, "Alice"), (2, 0, "-U", 1, "Alice"), (3, 0, "+U", 1, None),
                          (4, 0, "-D", 1, "Alice"), (5, 0, "+I", -2, "x")])
     recs = {r.change_seq: (bytes(r.key), r.value) for r in topics.changelog_topic_records(ch).collect()}
@@ -85,6 +86,7 @@ def test_upsert_topic_records(spark):
 
 
 def test_raw_records(spark):
+    # Made-up payloads for the test.
     df = spark.createDataFrame([(1, "Alice"), (2, ""), (3, None)], "seq long, json string")
     recs = {r.seq: (r.key, r.value) for r in topics.raw_records(df, "json", "t", ("seq",)).collect()}
     assert recs == {1: (None, bytearray(b"Alice")), 2: (None, bytearray(b"")), 3: (None, None)}
