@@ -108,10 +108,23 @@ def _bucket_window(keys: Sequence[str], bucket: str):
 
 
 def _join_back(df: DataFrame, summary: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
-    # Without keys the summary holds one row per bucket (at most MAX_BUCKETS): broadcast.
+    """Left-join the per-segment summary onto the rows.
+
+    Null-safe equality keeps Spark from inferring not-null filters on the summary
+    side, so both sides stay on the same shuffle (it is reused) and null keys join
+    like any other key. Without keys the summary holds one row per bucket (at most
+    ``MAX_BUCKETS``) and is broadcast.
+    """
+    names = [*keys, bucket]
+    values = [c for c in summary.columns if c not in names]
+    side = summary.select(*[F.col(c).alias(f"_sj_{c}") for c in names], *values)
     if not keys:
-        summary = F.broadcast(summary)
-    return df.join(summary, on=[*keys, bucket], how="left")
+        side = F.broadcast(side)
+    cond = None
+    for c in names:
+        eq = F.col(c).eqNullSafe(F.col(f"_sj_{c}"))
+        cond = eq if cond is None else cond & eq
+    return df.join(side, cond, "left").drop(*[f"_sj_{c}" for c in names])
 
 
 def neighbour_in_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
