@@ -31,13 +31,14 @@ BROADCAST_ROWS = 500_000  # of 8 to 16 bytes
 
 def _masked(line: Column) -> Column:
     """The line's tokens, one space apart, with tokens that hold a digit made variable."""
-    plain = F.trim(F.translate(line, "\t\r", "  "))
+    blank = F.lit(" ")
+    plain = F.trim(F.replace(F.replace(line, F.lit("\t"), blank), F.lit("\r"), blank))
     return F.when(plain.rlike(r"\d"), F.regexp_replace(plain, r"(?<! )(?=[^ ]*\d)[^ ]+", FIELD)).otherwise(plain)
 
 
 def _leaf(masked: Column) -> Column:
     """The leaf a masked line falls into: number of tokens and leading tokens."""
-    blanks = F.length(masked) - F.length(F.translate(masked, " ", ""))
+    blanks = F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" "), F.lit("")))
     return F.xxhash64(blanks, F.substring_index(masked, " ", DEPTH))
 
 
@@ -54,7 +55,7 @@ def recurring_lines(docs: DataFrame, min_docs: int, min_tokens: int, common: flo
     belong to the template. ``fixed``: share of a template's tokens that must be fixed.
     """
     lines = F.array_distinct(F.filter(F.transform(F.split(F.col(text), "\n"), _masked),
-                                      lambda m: F.length(m) >= 2 * min_tokens - 1))
+                                      lambda m: F.octet_length(m) >= 2 * min_tokens - 1))
     found = docs.select(F.explode(lines).alias("masked")).withColumn("leaf", _leaf(F.col("masked")))
     busy = found.groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf").checkpoint()
     merged = (found.join(_small(busy), "leaf").groupBy("leaf", "masked")
