@@ -21,7 +21,7 @@ All work is DataFrame expressions; per-key ordering uses the bucketed scans of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.values import usable_measure
@@ -76,7 +76,8 @@ def inactivity_timeout(readings: DataFrame, timeout: int = TIMEOUT_MS,
     return with_markers(readings, markers_from(flagged, "gap_marked", timeout, marker_measure))
 
 
-def with_replay_flags(readings: DataFrame, delay: int, timeout: int = TIMEOUT_MS) -> DataFrame:
+def with_replay_flags(readings: DataFrame, delay: int, timeout: int = TIMEOUT_MS,
+                      advance_every: int | None = None) -> DataFrame:
     """Timed readings with ``replay_marked`` under the replay rule.
 
     ``W(r)`` is the largest timestamp among readings with smaller ``seq``, minus
@@ -84,10 +85,16 @@ def with_replay_flags(readings: DataFrame, delay: int, timeout: int = TIMEOUT_MS
     ``n`` is marked if ``W(n) >= r.timestamp + timeout`` and ``W(n) > W(r)`` (or
     ``W(r)`` is null); the last reading of each id is always marked (the end of
     input fires every remaining deadline).
+
+    With ``advance_every`` the watermark is raised periodically, as by a clock: only at
+    the end of each stretch of that many ``seq`` values, not after every reading.
     """
     # One set of seq buckets serves both the global watermark and the per-key scan.
     t = add_order_buckets(timed(readings), "seq", "_seq_b", min_buckets=parallel_buckets(readings))
     wm = with_arrival_watermark(t, delay=delay, out_col="wm", bucket_col="_seq_b")
+    if advance_every:
+        stretch = Window.partitionBy(F.floor(F.col("seq") / advance_every)).orderBy("seq")
+        wm = wm.withColumn("wm", F.first("wm").over(stretch))
     nxt = neighbour_in_key(wm, ["id"], ["seq"], ["wm"], "next", prefix="next_", bucket_col="_seq_b")
     deadline = F.col("timestamp") + F.lit(timeout)
     fires = ((F.col("next_wm") >= deadline)
@@ -97,10 +104,12 @@ def with_replay_flags(readings: DataFrame, delay: int, timeout: int = TIMEOUT_MS
 
 
 def replay_timeout(readings: DataFrame, delay: int, timeout: int = TIMEOUT_MS,
-                   marker_measure: float = MARKER_MEASURE) -> DataFrame:
+                   marker_measure: float = MARKER_MEASURE,
+                   advance_every: int | None = None) -> DataFrame:
     """Every reading plus the markers a live per-sensor deadline detector emits when
-    the watermark trails the largest event time by ``delay`` ms."""
-    flagged = with_replay_flags(readings, delay, timeout)
+    the watermark trails the largest event time by ``delay`` ms, raised after every
+    reading or once per ``advance_every`` arrival positions."""
+    flagged = with_replay_flags(readings, delay, timeout, advance_every)
     return with_markers(readings, markers_from(flagged, "replay_marked", timeout, marker_measure))
 
 

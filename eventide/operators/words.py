@@ -65,8 +65,10 @@ def top_words(lines: DataFrame, n: int = 100) -> DataFrame:
 def distinct_words_approx(lines: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Exact token count and an HLL estimate of distinct words (about 0.4% error)."""
     t = tokens(matching_lines(lines))
+    # Sketches skip empty strings, but the empty token is a word.
+    word = F.concat(F.lit("x"), "word")
     return t.agg(F.count(F.lit(1)).alias("tokens"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k))
+                 F.hll_sketch_estimate(F.hll_sketch_agg(word, lg_config_k))
                  .cast("double").alias("approx_words"))
 
 

@@ -38,6 +38,15 @@ def sensor_timeout_per_event(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.replay_timeout(load_readings(spark, base_dir), delay=0)
 
 
+# Arrival positions between two watermarks: the readings of about 100 ms at 1,000 a second.
+PERIODIC_ADVANCE = 100
+
+
+def sensor_timeout_periodic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The deadline detector under a watermark 100 ms behind that is raised periodically."""
+    return T.replay_timeout(load_readings(spark, base_dir), 100, advance_every=PERIODIC_ADVANCE)
+
+
 def sensor_silences(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.silences(load_readings(spark, base_dir))
 

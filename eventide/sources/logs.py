@@ -2,8 +2,8 @@
 
 Files are read as text, one row per ``\\n``-terminated line (a trailing ``\\r`` stays
 in the record), with the file's path and modification time from the ``_metadata``
-column. Only files whose whole path matches the pattern are kept; a file-name glob
-prunes most others before they are opened.
+column. Only files whose whole path matches the pattern are kept. Spark itself skips
+files and folders whose names start with ``_`` or ``.``.
 
 Line numbers are recovered without sorting a file in one task: every file split is
 read in order by one task, so a row's position inside its split is its offset from
@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from eventide.functions.text import LOG_PATH_PATTERN, path_matches, strip_uri_scheme
 
 POLL_INTERVAL = "5 seconds"
-# File-name glob that every path matching the default pattern satisfies.
-DEFAULT_NAME_GLOB = "logs_*"
 
 
 def file_path_of_metadata() -> F.Column:
@@ -42,16 +40,16 @@ def _reader(spark: SparkSession, streaming: bool, name_glob: str | None,
 
 
 def scan_log_directory(spark: SparkSession, directory: str, pattern: str = LOG_PATH_PATTERN,
-                       streaming: bool = False, name_glob: str | None = DEFAULT_NAME_GLOB,
+                       streaming: bool = False, name_glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw lines of the matching files under ``directory``.
 
     Columns: ``record``, ``file_path``, ``file_time`` (modification time, the moment
     the file appeared) and two position columns that :func:`with_line_numbers` turns
     into line numbers. With ``streaming`` each file is read once, as it appears.
+    ``name_glob`` skips files by name before they are opened; use it only if no wanted
+    path fails it.
     """
-    if pattern != LOG_PATH_PATTERN:
-        name_glob = None
     df = _reader(spark, streaming, name_glob, max_files_per_trigger).load(directory)
     df = df.select(F.col("value").alias("record"), file_path_of_metadata().alias("file_path"),
                    F.col("_metadata.file_modification_time").alias("file_time"),

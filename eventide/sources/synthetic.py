@@ -7,6 +7,8 @@ rows however many tasks produce them, and rows are generated in parallel from
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +33,9 @@ def _text(seed: int, name: str, row: Column, length: int) -> Column:
     return F.substring(F.concat(*chunks), 1, length)
 
 
+INTEGER_BYTES = {T.LongType: 8, T.IntegerType: 4, T.ShortType: 2, T.ByteType: 1}
+
+
 def value_for(field: T.StructField, seed: int, row: Column, text_length: int,
               time_range_ms: tuple[int, int]) -> Column:
     """A seeded value of the field's type for row number ``row``."""
@@ -42,7 +47,10 @@ def value_for(field: T.StructField, seed: int, row: Column, text_length: int,
         ms = F.lit(lo) + F.pmod(_hash(seed, name, row), F.lit(hi - lo))
         out = F.timestamp_millis(ms)
     elif isinstance(dt, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        out = _hash(seed, name, row)
+        out = F.shiftright(_hash(seed, name, row), 64 - 8 * INTEGER_BYTES[type(dt)])
+    elif isinstance(dt, T.DecimalType):
+        digits = F.pmod(_hash(seed, name, row), F.lit(10 ** min(dt.precision, 18)))
+        out = digits.cast("decimal(19,0)") / F.lit(Decimal(10) ** min(dt.scale, 18))
     elif isinstance(dt, (T.DoubleType, T.FloatType)):
         out = _unit(seed, name, row)
     elif isinstance(dt, T.BooleanType):

@@ -25,25 +25,25 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def start_topic_job(generated: DataFrame, topic: str, topic_path: str, checkpoint: str,
+def start_topic_job(generated: DataFrame, topic: str, topic_path: str, print_path: str, checkpoint: str,
                     view: str = "generated", available_now: bool = False,
-                    commit_interval: str = "10 seconds", print_rows: int = 20,
+                    commit_interval: str = "10 seconds",
                     kafka_options: dict | None = None) -> StreamingQuery:
     """Name the stream as a view, select its ``json`` column in SQL, and send the same
     rows to a print sink and to a keyless topic as raw UTF-8 messages."""
     generated.createOrReplaceTempView(view)
     selected = generated.sparkSession.sql(f"SELECT seq, json FROM {view}")
     records = raw_records(selected, "json", topic, keep=("seq",))
-    sink = fan_out({"print": print_sink(print_rows),
+    sink = fan_out({"print": print_sink(print_path),
                     "topic": topic_sink(topic, topic_path, kafka_options)})
     writer = records.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, commit_interval).start()
 
 
 def start_keyed_upsert(generated: DataFrame, table: KeyedTable, key: str, order: str,
-                       rejects_path: str, checkpoint: str, available_now: bool = False,
-                       commit_interval: str = "10 seconds",
-                       print_rows: int = 20) -> StreamingQuery:
+                       rejects_path: str, print_path: str, checkpoint: str,
+                       available_now: bool = False,
+                       commit_interval: str = "10 seconds") -> StreamingQuery:
     """Upsert a stream into a keyed table (last row per key wins) while printing it.
 
     Rows with a null key cannot be keyed and go to ``rejects_path`` instead.
@@ -57,7 +57,7 @@ def start_keyed_upsert(generated: DataFrame, table: KeyedTable, key: str, order:
     def reject(batch: DataFrame, batch_id: int) -> None:
         batch_partition_writer(rejects_path)(batch.where(F.col(key).isNull()), batch_id)
 
-    sink = fan_out({"print": print_sink(print_rows), "table": upsert, "rejects": reject})
+    sink = fan_out({"print": print_sink(print_path), "table": upsert, "rejects": reject})
     writer = generated.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, commit_interval).start()
 

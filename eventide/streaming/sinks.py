@@ -32,11 +32,20 @@ def fan_out(sinks: Mapping[str, BatchSink]) -> BatchSink:
     return run
 
 
-def print_sink(num_rows: int = 20, truncate: bool = True) -> BatchSink:
-    """Print the first rows of each batch, as the console sink does."""
+def print_sink(path: str, preview_rows: int = 0) -> BatchSink:
+    """Print every row of each batch as a line of JSON text under ``path``.
+
+    Tasks write their lines in parallel, so nothing passes through the driver.
+    ``preview_rows`` also shows that many rows on the console.
+    """
+    write = batch_partition_writer(path, "text")
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        print(f"-- batch {batch_id}")
-        batch.show(num_rows, truncate=truncate)
+        row = F.to_json(F.struct(*batch.columns), {"ignoreNullFields": "false"})
+        write(batch.select(row.alias("value")), batch_id)
+        if preview_rows:
+            print(f"-- batch {batch_id}")
+            batch.show(preview_rows)
     return run
 
 

@@ -1,15 +1,11 @@
 """Live silence detectors over a stream of sensor readings.
 
-Three detectors, for three needs:
+Two detectors, for two needs:
 
 * :func:`live_inactivity_timeout` -- the gap rule, live. Readings pass through a
   stateless branch; markers come from ``session_window(event_time, timeout)``, whose
   sessions close when the watermark passes ``last reading + timeout``. Its markers do
   not depend on how the input is cut into micro-batches.
-* :func:`periodic_watermark_timeouts` -- the deployed per-sensor deadline detector:
-  every reading resets its sensor's event-time timer to ``timestamp + timeout`` (last
-  arrival wins) and the timer fires once the micro-batch watermark passes it. Like
-  any periodic watermark its output depends on batching.
 * :func:`replay_timeout_batch` with :func:`replay_timeout_stream` -- the replay rule
   with a watermark raised after every reading, carried across micro-batches in a
   per-sensor state table; the result does not depend on batching.
@@ -22,13 +18,8 @@ is applied in the next batch, which closes every remaining session or deadline.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor,
-                                                      StatefulProcessorHandle, TimerValues)
 
 from eventide.operators.ordered import add_order_buckets, neighbour_in_key, parallel_buckets
 from eventide.operators.timeouts import MARKER_MEASURE, READING_COLUMNS, TIMEOUT_MS
@@ -74,61 +65,6 @@ def live_inactivity_timeout(readings: DataFrame, timeout_ms: int = TIMEOUT_MS,
     return _passthrough(readings).unionByName(markers)
 
 
-class DeadlineProcessor(StatefulProcessor):
-    """Per sensor: one event-time deadline, reset by each arriving reading."""
-
-    def __init__(self, timeout_ms: int = TIMEOUT_MS, marker_measure: float = MARKER_MEASURE):
-        self.timeout_ms = timeout_ms
-        self.marker_measure = marker_measure
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.last = handle.getValueState("last", "seq long, timestamp long, deadline long")
-
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        latest = None
-        if key[0] is None:
-            # Heartbeats only move the watermark.
-            for _ in rows:
-                pass
-            return iter([])
-        for pdf in rows:
-            pdf = pdf[pdf["timestamp"].notna()]
-            if pdf.empty:
-                continue
-            row = pdf.loc[pdf["seq"].idxmax()]
-            if latest is None or row["seq"] > latest["seq"]:
-                latest = row
-        if latest is not None:
-            if self.last.exists():
-                self.handle.deleteTimer(int(self.last.get()[2]))
-            deadline = int(latest["timestamp"]) + self.timeout_ms
-            self.handle.registerTimer(deadline)
-            self.last.update((int(latest["seq"]), int(latest["timestamp"]), deadline))
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        seq, _, deadline = self.last.get()
-        self.last.clear()
-        yield pd.DataFrame({"seq": [seq], "id": [key[0]], "timestamp": [deadline],
-                            "measure": [self.marker_measure], "is_timeout": [True]})
-
-    def close(self) -> None:
-        pass
-
-
-def periodic_watermark_timeouts(readings: DataFrame, timeout_ms: int = TIMEOUT_MS,
-                                delay_ms: int = 100) -> DataFrame:
-    """Streaming readings plus the markers of a per-sensor deadline timer under a
-    watermark ``delay_ms`` behind the largest event time, advanced once per micro-batch."""
-    ev = with_event_time(readings.where(F.col("timestamp").isNotNull()), delay_ms)
-    markers = (ev.select(*READING_COLUMNS).groupBy("id")
-               .transformWithStateInPandas(DeadlineProcessor(timeout_ms), OUTPUT_SCHEMA,
-                                           "Append", "EventTime"))
-    return _passthrough(readings).unionByName(markers)
-
-
 def _carry_value(carry: DataFrame | None):
     """The largest event time of earlier batches as a scalar subquery, or None."""
     return None if carry is None else carry.agg(F.max("timestamp")).scalar()

@@ -132,3 +132,31 @@ def test_sessions_and_uptime(spark):
     up = {r.id: (r.active_ms, r.uptime) for r in T.uptime(readings(spark, rows)).collect()}
     assert up["a"] == (350, 350 / 500)
     assert up["b"] == (100, 1.0)
+
+
+def simulate_periodic(rows, delay, every, timeout=100):
+    """Like ``simulate``, but the watermark is raised only between stretches of arrival."""
+    timers, out, wm, top, stretch = {}, [], None, None, None
+    for seq, key, ts, _ in sorted(rows):
+        if ts is None:
+            continue
+        if stretch is not None and seq // every != stretch and (wm is None or top - delay - 1 > wm):
+            wm = top - delay - 1
+            for k in [k for k, d in timers.items() if d <= wm]:
+                out.append((k, timers.pop(k)))
+        stretch = seq // every
+        timers[key] = ts + timeout
+        top = ts if top is None else max(top, ts)
+    return sorted(out + list(timers.items()))
+
+
+def test_periodic_watermark_equals_event_model(spark):
+    import random
+
+    for seed in range(4):
+        rng = random.Random(seed)
+        rows = [(i * 2, f"s{rng.randrange(6)}", rng.choice([None, *[i * 9 + rng.randint(-400, 40)] * 30]), 0.0)
+                for i in range(500)]
+        for every in (1, 7, 60):
+            out = T.replay_timeout(readings(spark, rows), 100, advance_every=every)
+            assert marker_set(out) == simulate_periodic(rows, 100, every)
