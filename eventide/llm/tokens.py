@@ -12,6 +12,8 @@ Null text has no tokens but its end id. An empty table gives an empty dataset.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
@@ -29,40 +31,74 @@ from eventide.session import new_work_dir
 SEGMENT_IDS = coder.BLOCK_IDS * coder.LANES
 TOKENIZER_FILE = "word_bpe_49k.json"
 KEPT_WORDS = 400_000
+# Lower-case Latin letters, then any ASCII punctuation but the apostrophe, which can start a suffix.
+PLAIN_WORD = re.compile(r"([a-z\xdf-\xf6\xf8-\xff]+)([!-&(-/:-@\[-`{-~]*)")
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 SEGMENT = ("first_id long, part int, doc_ids array<long>, n_tokens array<int>, n long, block_ids int, symbols binary, "
            "slots binary, checksums array<long>, blocks array<binary>")
 
 
 class WordEncoder:
-    """Encodes texts word by word, for a tokenizer that lower-cases and drops white space.
+    """Encodes texts word by word, for a lower-casing byte-level tokenizer that drops white space
+    and keeps runs of letters and of punctuation apart.
 
     Such a tokenizer gives the same ids for a text as for its words one after the other.
-    Frequent words are therefore looked up instead of being encoded again.
+    Words are therefore looked up instead of being encoded again. Lower-case words of Latin
+    letters need no normalising, so they go straight to the tokenizer's model.
     """
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(spec)
+        self.model = self.tokenizer.model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {c: as_bytes(chr(c))[0][0] for c in range(0xDF, 0x100)}
         self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {"": b""}
+
+    def _plain(self, word: str) -> bytes:
+        return _packed([t.id for t in self.model.tokenize(word.translate(self.letters))])
+
+    def _learn(self, words: Iterable[str]) -> None:
+        known, older, marks, rest = self.known, self.older, self.marks, []
+        for word in words:
+            ids = older.get(word)
+            if ids is None:
+                found = PLAIN_WORD.fullmatch(word)
+                if not found:
+                    rest.append(word)
+                    continue
+                letters, tail = found.groups()
+                ids = known.get(letters) or older.get(letters) or self._plain(letters)
+                if tail:
+                    known[letters] = ids
+                    if tail not in marks:
+                        marks[tail] = _packed(self.tokenizer.encode(tail, add_special_tokens=False).ids)
+                    ids += marks[tail]
+            known[word] = ids
+        for word, got in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            known[word] = _packed(got.ids)
 
     def encode(self, texts: Sequence[bytes], end: int) -> list[bytes]:
         """Each text's ids and the end id, as little-endian 32-bit integers."""
         # Special tokens are written in one case, so texts that may hold one stay as they are.
         words = [(t if b"<|" in t else t.translate(LOWER)).replace(b"\n", b" ").decode().split(" ")
                  for t in texts]
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known = {"": b""}
-            new = list(set(chain.from_iterable(words)).difference(self.known))
-        for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(got.ids, "<u4").tobytes()
-        last, find = np.array([end], "<u4").tobytes(), self.known.__getitem__
+        if len(self.known) > KEPT_WORDS:  # what is still in use moves on from the older words
+            self.known, self.older, self.marks = {"": b""}, self.known, {"": b""}
+        self._learn(set(chain.from_iterable(words)).difference(self.known))
+        last, find = _packed([end]), self.known.__getitem__
         return [b"".join(map(find, w)) + last for w in words]
 
 
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @lru_cache(2)
 def _encoder(spec: str) -> WordEncoder:
     return WordEncoder(spec)
