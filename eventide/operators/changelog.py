@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import neighbour_in_key, prefix_sum
+from eventide.operators.ordered import neighbour_in_key, prefix_max_in_key, prefix_sum
 
 HOLDING_OPS = ("+I", "+U")
 RETRACT_OPS = ("-U", "-D")
@@ -106,7 +106,10 @@ def table_size_per_commit(changes: DataFrame) -> DataFrame:
     stops; the running sum over the per-commit totals (one row per commit) gives the
     size.
     """
-    s = _state_per_commit(changes)
+    # Copies of a change don't move the last one, so they need no removing here.
+    last = (changes.groupBy("id", "commit_id")
+            .agg(holds(F.max_by("op", "change_seq")).alias("held")))
+    s = neighbour_in_key(last, ["id"], ["commit_id"], ["held"], "prev", prefix="before_")
     delta = (F.col("held").cast("int") - F.coalesce(F.col("before_held"), F.lit(False)).cast("int"))
     per_commit = s.groupBy("commit_id").agg(F.sum(delta).alias("delta"))
     commits = changes.select("commit_id").distinct()
@@ -177,3 +180,61 @@ def commit_summary(changes: DataFrame) -> DataFrame:
     return agg.select("commit_id", "committed_at", F.col("rows").cast("long").alias("rows"),
                       "changes", (F.col("rows") - F.col("changes")).cast("long").alias("repeats"),
                       "keys", "inserts", "before_images", "updates", "deletes")
+
+
+def repaired_changelog(changes: DataFrame) -> DataFrame:
+    """An equivalent changelog that any consumer can apply as it stands.
+
+    Repeated changes count once and before-images are made anew: an id's first row is
+    ``+I``, each ``-U`` and ``-D`` repeats the json held until then, and changes without
+    effect give nothing. Rows carry the ``change_seq`` of the change behind them.
+    """
+    d = distinct_changes(changes.where(F.col("op") != "-U").select("change_seq", "op", "id", "json"))
+    s = neighbour_in_key(d, ["id"], ["change_seq"], ["op", "json"], "prev", prefix="before_")
+    held, sets = F.coalesce(holds("before_op"), F.lit(False)), holds("op")
+    rows = (F.when(sets & ~held, F.array(_change("+I", "json")))
+            .when(sets & ~F.col("json").eqNullSafe(F.col("before_json")),
+                  F.array(_change("-U", "before_json"), _change("+U", "json")))
+            .when(~sets & held, F.array(_change("-D", "before_json"))))
+    return s.select("change_seq", "id", F.explode(rows).alias("c")).select("change_seq", "c.op", "id", "c.json")
+
+
+def deciding_changes(changes: DataFrame) -> DataFrame:
+    """The changes that decide what their id holds after some commit: the last of each id
+    and commit, unless an earlier commit holds a later change."""
+    values = [c for c in CHANGE_COLUMNS if c not in ("id", "commit_id")]
+    last = (changes.groupBy("id", "commit_id")
+            .agg(F.max_by(F.struct(*values), "change_seq").alias("c")).select("id", "commit_id", "c.*"))
+    last = prefix_max_in_key(last, ["id"], ["commit_id"], "change_seq", "_newest")
+    return last.where(F.col("_newest").isNull() | (F.col("change_seq") > F.col("_newest"))).drop("_newest")
+
+
+def keyed_table_history(changes: DataFrame) -> DataFrame:
+    """Which json each id held from which commit until which.
+
+    ``valid_to`` is the commit that changed or removed it, null if the id still holds it.
+    Changes undone within their commit leave no trace, and writing the same json again
+    starts no new row.
+    """
+    d = deciding_changes(changes).select("id", "commit_id", "json", holds("op").alias("held"))
+    d = neighbour_in_key(d, ["id"], ["commit_id"], ["held", "json"], "prev", prefix="before_")
+    before = F.coalesce(F.col("before_held"), F.lit(False))
+    turns = d.where((F.col("held") != before)
+                    | (F.col("held") & ~F.col("json").eqNullSafe(F.col("before_json"))))
+    turns = neighbour_in_key(turns.select("id", "commit_id", "json", "held"), ["id"], ["commit_id"],
+                             ["commit_id"], "next", prefix="next_")
+    return turns.where("held").select("id", "json", F.col("commit_id").alias("valid_from"),
+                                      F.col("next_commit_id").alias("valid_to"))
+
+
+def unexpired_changes(changes: DataFrame, first_readable: int) -> DataFrame:
+    """The changes that still matter if only commits from ``first_readable`` on are read.
+
+    They give the same table after each of those commits. An id that stays empty has none,
+    and dropping expired changes again changes nothing.
+    """
+    d = neighbour_in_key(deciding_changes(changes), ["id"], ["commit_id"], ["commit_id"], "next", prefix="next_")
+    needed = d.where(F.col("next_commit_id").isNull() | (F.col("next_commit_id") > first_readable))
+    # Without an earlier needed insert the id is empty anyway, so a removal says nothing.
+    needed = prefix_max_in_key(needed, ["id"], ["change_seq"], holds("op").cast("int"), "_set", inclusive=True)
+    return needed.where("_set = 1").select(CHANGE_COLUMNS)

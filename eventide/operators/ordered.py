@@ -6,8 +6,7 @@ table to one task. Both fail when a key holds a large share of the data.
 
 The scans here cut the order column into contiguous buckets by approximate
 quantiles. Each (key, bucket) segment is scanned with an ordinary window in its own
-task; a small per-segment summary carries values across segment borders and is joined
-back. The summary has at most ``keys x buckets`` rows, and one key contributes at most
+task; a small per-segment summary carries values across segment borders. The summary has at most ``keys x buckets`` rows, and one key contributes at most
 ``buckets`` rows, so a hot key costs many small tasks instead of one huge one. With
 no key the summary has one row per bucket and is broadcast; its size is bounded by
 ``max_buckets``.
@@ -142,24 +141,21 @@ def neighbour_in_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[st
         raise ValueError("direction must be 'next' or 'prev'")
     prefix = prefix if prefix is not None else f"{direction}_"
     df, bucket, added = _ensure_bucket(df, order_cols, bucket_col, rows_per_bucket, keys)
-    w = _seg_window(keys, bucket, order_cols)
     shift, opposite = (F.lead, F.lag) if direction == "next" else (F.lag, F.lead)
     packed = F.struct(*[F.col(c).alias(c) for c in cols], F.lit(True).alias("_present"))
-    # One window pass gives the in-segment neighbour and marks each segment's edge row:
-    # its first row (for "next") or last row (for "prev").
-    inner = (df.withColumn("_nb_in", shift(packed).over(w))
-             .withColumn("_edge", opposite(F.lit(1)).over(w).isNull()))
-
-    # Edge rows, one per segment, pass their values to the neighbouring segment of
-    # the same key. At most one row per (key, bucket).
-    seg = inner.where(F.col("_edge")).select(*keys, bucket, packed.alias("_v"))
-    seg = seg.select(*keys, bucket, shift(F.col("_v")).over(_bucket_window(keys, bucket))
-                     .alias("_nb_seg"))
-    out = _join_back(inner, seg, keys, bucket)
-    nb = F.coalesce(F.col("_nb_in"), F.col("_nb_seg"))
-    out = out.withColumn("_nb", nb)
-    out = out.select(*[c for c in inner.columns if c not in ("_nb_in", "_edge")],
-                     *[F.col(f"_nb.{c}").alias(f"{prefix}{c}") for c in cols],
+    w = _seg_window(keys, bucket, order_cols)
+    inner = df.withColumn("_nb", shift(packed).over(w))
+    # A segment's rows find their neighbours in place, but for the one at its far end. That
+    # row's neighbour is the near end of another segment of the key, so only the ends, at most
+    # two rows per segment, pass through a window over the whole key.
+    inner = inner.withColumn("_near_end", opposite(F.lit(1)).over(w).isNull())
+    settled = inner.where(F.col("_nb").isNotNull()).drop("_near_end")
+    ends = inner.where(F.col("_nb").isNull() | F.col("_near_end"))
+    across = Window.partitionBy(*keys).orderBy(bucket, *order_cols)
+    far = (ends.withColumn("_other", shift(packed).over(across)).where(F.col("_nb").isNull())
+           .withColumn("_nb", F.col("_other")).drop("_other", "_near_end"))
+    out = settled.unionByName(far)
+    out = out.select(*df.columns, *[F.col(f"_nb.{c}").alias(f"{prefix}{c}") for c in cols],
                      F.coalesce(F.col("_nb._present"), F.lit(False)).alias(f"{prefix}exists"))
     return out.drop(bucket) if added else out
 

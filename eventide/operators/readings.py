@@ -20,17 +20,6 @@ READING_COLUMNS = ["seq", "id", "timestamp", "measure"]
 TREND_ORIGIN_MS = 1772438400000
 
 
-def first_arrivals(readings: DataFrame) -> DataFrame:
-    """Per group of identical readings (same id, timestamp and measure; null equals
-    null, NaN equals NaN) the smallest ``seq``.
-
-    Grouping treats nulls and NaNs as equal keys and aggregates partially before the
-    shuffle, so a group holding many copies is cheap.
-    """
-    return (readings.groupBy("id", "timestamp", "measure")
-            .agg(F.min("seq").alias("first_seq")))
-
-
 def dedup_readings(readings: DataFrame) -> DataFrame:
     """Drop redelivered readings, keeping each reading's first arrival unchanged."""
     # min over the struct orders by seq first; the carried measure keeps its exact bits.
@@ -47,9 +36,11 @@ def with_issues(readings: DataFrame) -> DataFrame:
     (a real ``-1.0`` that looks like a marker) and redelivered (an earlier reading
     has the same id, timestamp and measure).
     """
-    firsts = first_arrivals(readings).select(
-        F.col("id").alias("f_id"), F.col("timestamp").alias("f_ts"),
-        F.col("measure").alias("f_m"), "first_seq")
+    # Only readings that came more than once, about one in a hundred, need their first arrival.
+    firsts = (readings.groupBy(F.col("id").alias("f_id"), F.col("timestamp").alias("f_ts"),
+                               F.col("measure").alias("f_m"))
+              .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("_n"))
+              .where("_n > 1").drop("_n"))
     # Null-safe equi-join on the reading's identity; a skewed group is split by AQE.
     cond = (F.col("id").eqNullSafe(F.col("f_id")) & F.col("timestamp").eqNullSafe(F.col("f_ts"))
             & F.col("measure").eqNullSafe(F.col("f_m")))
@@ -73,13 +64,6 @@ def validate_readings(readings: DataFrame) -> DataFrame:
     return with_issues(readings).select("seq", "id", F.explode("issues").alias("issue"))
 
 
-def split_clean_and_quarantine(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean readings, quarantined readings with their ``issues``)."""
-    tagged = with_issues(readings)
-    clean = tagged.where(F.size("issues") == 0).drop("issues")
-    return clean, tagged.where(F.size("issues") > 0)
-
-
 def hot_keys(readings: DataFrame, n: int = 10, key: str = "id") -> DataFrame:
     """The ``n`` keys with the most rows, their count and share of all rows."""
     counts = readings.groupBy(key).agg(F.count(F.lit(1)).alias("readings"))
@@ -100,6 +84,25 @@ def window_stats(readings: DataFrame, width_ms: int = 1000) -> DataFrame:
                  F.max(m).alias("max_measure"), F.avg(m).alias("avg_measure")))
 
 
+def late_window_repairs(live: DataFrame, complete: DataFrame) -> DataFrame:
+    """The complete figures of windows whose live result missed readings that came late.
+
+    Both are results of :func:`window_stats`. ``live_readings`` is the live count, 0 for a
+    window that has no live result. Windows equal in both give no row.
+    """
+    seen = live.select("id", "window_start", F.col("readings").alias("_live"))
+    missed = F.coalesce("_live", F.lit(0))
+    return (complete.join(seen, ["id", "window_start"], "left").where(F.col("readings") > missed)
+            .select("id", "window_start", missed.cast("long").alias("live_readings"), "readings",
+                    "min_measure", "max_measure", "avg_measure"))
+
+
+def with_repairs(live: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The live windows with the repaired ones in their place."""
+    kept = live.join(repairs, ["id", "window_start"], "left_anti")
+    return kept.unionByName(repairs.drop("live_readings"))
+
+
 def minute_summary(readings: DataFrame, timeout: int = TIMEOUT_MS) -> DataFrame:
     """Per UTC minute of event time: readings, distinct sensors and gap-rule markers
     whose marker time falls in the minute."""
@@ -107,7 +110,7 @@ def minute_summary(readings: DataFrame, timeout: int = TIMEOUT_MS) -> DataFrame:
     minute = floor_ms("timestamp", MS_PER_MINUTE)
     marker_minute = floor_ms(F.col("timestamp") + F.lit(timeout), MS_PER_MINUTE)
     # Distinct sensors per minute: dedupe (minute, id) first, then count.
-    per_sensor = (flagged.groupBy(minute.alias("m"), "id")
+    per_sensor = (timed(readings).groupBy(minute.alias("m"), "id")
                   .agg(F.count(F.lit(1)).alias("n")))
     reading_side = per_sensor.groupBy("m").agg(F.sum("n").alias("readings"),
                                                F.count(F.lit(1)).alias("sensors"))

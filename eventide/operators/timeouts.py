@@ -126,28 +126,37 @@ def silences(readings: DataFrame, timeout: int = TIMEOUT_MS) -> DataFrame:
 def activity_sessions(readings: DataFrame, gap: int = TIMEOUT_MS) -> DataFrame:
     """Bursts per sensor: readings at most ``gap`` ms apart share a session.
 
-    A session starts at a sensor's first reading and at every reading more than
-    ``gap`` after the previous one; each reading belongs to the latest start at or
-    before it (a running maximum within the sensor, bucketed for hot sensors).
+    Each time range of a sensor is cut into sessions and summed up on its own. Only a range's
+    first and last session can go on in another range, so only those are put together over
+    the whole sensor.
     """
-    from eventide.operators.ordered import prefix_max_in_key
-
-    # Both scans follow (timestamp, seq); they share one set of timestamp buckets.
     t = add_order_buckets(timed(readings), "timestamp", "_ts_b")
-    prev = neighbour_in_key(t, ["id"], ["timestamp", "seq"], ["timestamp"],
-                            "prev", prefix="prev_", bucket_col="_ts_b")
-    starts = prev.withColumn(
-        "_start", F.when(F.col("prev_timestamp").isNull()
-                         | ((F.col("timestamp") - F.col("prev_timestamp")) > gap),
-                         F.col("timestamp")))
-    tagged = prefix_max_in_key(starts, ["id"], ["timestamp", "seq"], "_start",
-                               "session_start", inclusive=True, bucket_col="_ts_b")
+    w = Window.partitionBy("id", "_ts_b").orderBy("timestamp", "seq")
+    start = F.when(_starts_session(F.lag("timestamp").over(w), F.col("timestamp"), gap), F.col("timestamp"))
     m = usable_measure()
-    return (tagged.groupBy("id", "session_start")
-            .agg(F.max("timestamp").alias("session_end"),
-                 F.count(F.lit(1)).alias("readings"),
-                 F.min(m).alias("min_measure"), F.max(m).alias("max_measure"),
-                 F.avg(m).alias("avg_measure")))
+    parts = (t.withColumn("_start", start)
+             .withColumn("session_start", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+             .groupBy("id", "_ts_b", "session_start")
+             .agg(F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("readings"),
+                  F.min(m).alias("min_measure"), F.max(m).alias("max_measure"),
+                  F.sum(m).alias("_sum"), F.count(m).alias("_measures")))
+    w = Window.partitionBy("id", "_ts_b").orderBy("session_start")
+    parts = parts.withColumn("_end_of_range", F.lag(F.lit(1)).over(w).isNull() | F.lead(F.lit(1)).over(w).isNull())
+    w = Window.partitionBy("id").orderBy("session_start")
+    start = F.when(_starts_session(F.lag("session_end").over(w), F.col("session_start"), gap), F.col("session_start"))
+    joined = (parts.where("_end_of_range").withColumn("_start", start)
+              .withColumn("session_start", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("id", "session_start")
+              .agg(F.max("session_end").alias("session_end"), F.sum("readings").alias("readings"),
+                   F.min("min_measure").alias("min_measure"), F.max("max_measure").alias("max_measure"),
+                   F.sum("_sum").alias("_sum"), F.sum("_measures").alias("_measures")))
+    both = parts.where("not _end_of_range").select(joined.columns).unionByName(joined)
+    return both.select("id", "session_start", "session_end", "readings", "min_measure", "max_measure",
+                       F.try_divide("_sum", "_measures").alias("avg_measure"))
+
+
+def _starts_session(before: Column, now: Column, gap: int) -> Column:
+    return before.isNull() | (now - before > gap)
 
 
 def silence_summary(readings: DataFrame, timeout: int = TIMEOUT_MS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventide.operators import changelog as C
 from eventide.operators import topics
 from eventide.session import new_work_dir, read_table
-from eventide.sources.tables import KeyedTable
+from eventide.sources.tables import KeyedTable, create_append_table, replace_rows
 
 TABLE = "change_rows"
 
@@ -86,3 +86,30 @@ def changelog_keyed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     table = KeyedTable(spark, name, ["id"], "id BIGINT, json STRING", order="change_seq",
                        location=f"{work}/table")
     return load_changelog(table, load_changes(spark, base_dir), 0)
+
+
+def repaired_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The changelog without repeats, missing before-images and stray deletes."""
+    return C.repaired_changelog(load_changes(spark, base_dir))
+
+
+def keyed_table_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the keyed table's history to a table under the checkpoint root and return it."""
+    path = new_work_dir(spark, "keyed-table-history")
+    C.keyed_table_history(load_changes(spark, base_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+FIRST_READABLE_COMMIT = 359
+
+
+def keyed_table_expire(spark: SparkSession, base_dir: str,
+                       first_readable: int = FIRST_READABLE_COMMIT) -> DataFrame:
+    """Store the changelog as a table, then drop the changes that no commit from
+    ``first_readable`` on needs. Returns the stored changes that remain."""
+    work = new_work_dir(spark, "keyed-table-expire")
+    name = "history_" + work.rsplit("/", 1)[-1].replace("-", "_")
+    create_append_table(spark, name, "change_seq BIGINT, commit_id BIGINT, committed_at TIMESTAMP, "
+                        "op STRING, id BIGINT, json STRING", f"{work}/all")
+    load_changes(spark, base_dir).select(C.CHANGE_COLUMNS).write.insertInto(name)
+    return replace_rows(name, C.unexpired_changes(spark.table(name), first_readable), f"{work}/kept")

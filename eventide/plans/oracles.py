@@ -12,9 +12,3 @@ from importlib import resources
 def oracle_sql(name: str) -> str:
     """The SQL text of ``sql/{name}.sql``."""
     return resources.files("eventide.plans").joinpath("sql", f"{name}.sql").read_text()
-
-
-def available() -> list[str]:
-    """Names of all reference SQL files."""
-    folder = resources.files("eventide.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

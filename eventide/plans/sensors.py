@@ -6,7 +6,6 @@ order and ``timestamp`` the event time in epoch milliseconds.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,21 +75,26 @@ def sensor_window_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reading_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Check every reading once and write them to one table partitioned by
-    ``quarantined``: the clean table (false) and the quarantine with issues (true).
-    Return one row per quarantined reading and issue."""
-    work = new_work_dir(spark, "reading-validation")
-    tagged = R.with_issues(load_readings(spark, base_dir))
-    (tagged.withColumn("quarantined", F.size("issues") > 0)
-     .write.partitionBy("quarantined").parquet(f"{work}/readings"))
-    try:
-        quarantine = spark.read.parquet(f"{work}/readings/quarantined=true")
-    except AnalysisException:
-        # No reading had an issue, so the partition was never written.
-        return spark.createDataFrame([], "seq bigint, id string, issue string")
+    """Write readings without issue to a clean table and the others, with their issues, to a
+    quarantine table. Return one row per quarantined reading and issue."""
+    clean, quarantine = validate_into_tables(load_readings(spark, base_dir),
+                                             new_work_dir(spark, "reading-validation"))
     return quarantine.select("seq", "id", F.explode("issues").alias("issue"))
 
 
+def validate_into_tables(readings: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Check readings once and store them as the tables ``path/clean`` and ``path/quarantine``;
+    returns both as stored."""
+    spark = readings.sparkSession
+    tagged = R.with_issues(readings).persist()
+    try:
+        tagged.where(F.size("issues") == 0).drop("issues").write.parquet(f"{path}/clean")
+        tagged.where(F.size("issues") > 0).write.parquet(f"{path}/quarantine")
+    finally:
+        tagged.unpersist()
+    return spark.read.parquet(f"{path}/clean"), spark.read.parquet(f"{path}/quarantine")
+
+
 def readings_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.dedup_readings(load_readings(spark, base_dir))
 

@@ -19,7 +19,6 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.changelog import HOLDING_OPS
 
@@ -43,19 +42,6 @@ def schema_like(spark: SparkSession, name: str):
     return spark.table(name).schema
 
 
-def append_stream(stream: DataFrame, name: str, checkpoint: str,
-                  trigger_interval: str | None = "5 seconds",
-                  available_now: bool = False) -> StreamingQuery:
-    """Append a stream to a table; each micro-batch is one commit, exactly once."""
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif trigger_interval:
-        writer = writer.trigger(processingTime=trigger_interval)
-    return writer.toTable(name)
-
-
 def follow_table(spark: SparkSession, name: str, max_files_per_trigger: int | None = None,
                  start_after: tuple[str, object] | None = None) -> DataFrame:
     """Stream a table's current rows and then each later commit, as insert-only
@@ -74,6 +60,19 @@ def follow_table(spark: SparkSession, name: str, max_files_per_trigger: int | No
     return rows.select(F.lit("+I").alias("op"), *rows.columns)
 
 
+def replace_rows(name: str, rows: DataFrame, location: str) -> DataFrame:
+    """Make ``rows`` the rows of an unpartitioned table, which they may be read from.
+
+    They are written to the new folder ``location`` first. The table then moves there in one
+    step, so a run that fails midway leaves it as it was.
+    """
+    spark = rows.sparkSession
+    rows.select(spark.table(name).columns).write.parquet(location)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def saved_start_position(spark: SparkSession, path: str, compute) -> object:
     """The start position stored at ``path``; on first launch ``compute()`` is called
     and its value saved, so restarts keep the first launch's position."""

@@ -88,11 +88,6 @@ def topic_sink(topic: str, path: str | None = None,
     return batch_partition_writer(path)
 
 
-def read_batches(spark, path: str, fmt: str = "parquet") -> DataFrame:
-    """Everything a :func:`batch_partition_writer` stored, with its ``batch_id``."""
-    return spark.read.format(fmt).load(path)
-
-
 def read_batch_before(spark, path: str, batch_id: int | None) -> DataFrame | None:
     """What a :func:`batch_partition_writer` stored for the latest batch before
     ``batch_id`` (any batch if None), without its ``batch_id``; None if nothing.

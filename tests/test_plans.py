@@ -42,3 +42,19 @@ def test_single_partition_exchanges_only_carry_summaries(spark, sf001):
     for m in found:
         below = text[m.end():m.end() + 400]
         assert "HashAggregate" in below or "ObjectHashAggregate" in below, below
+
+
+@pytest.mark.parametrize("job,most", [(sensors.inactivity_timeout, 3), (sensors.activity_sessions, 3)])
+def test_ordered_scans_shuffle_the_table_once(spark, sf001, job, most):
+    # Without broadcasts and with many ranges per key, as on large tables.
+    changed = {"eventide.scan.rowsPerBucket": "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        df = job(spark, sf001)
+        df.write.format("noop").mode("overwrite").save()
+        plan = plan_of(df)
+        assert len(re.findall(r"(?<!Reused)Exchange hashpartitioning", plan)) <= most, plan
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
