@@ -3,9 +3,10 @@
 The follower reads the keyed table's change rows as they are committed. Each
 micro-batch compares the table after each of its commits with the table before,
 starting from the table the previous batch left behind, and emits the net changes
-(``+I``, ``-U``/``+U``, ``-D``). Only the keys a batch touches are read from and
-written back to the incrementally stored table (:mod:`eventide.streaming.state`), so
-a retried batch recomputes the same output from the same state.
+(``+I``, ``-U``/``+U``, ``-D``). Each id's last change is stored incrementally
+(:mod:`eventide.streaming.state`), and only the ids a batch touches are read and written.
+A retried batch therefore recomputes the same output, and changes that were loaded into
+the table again are told by their ``change_seq`` and add nothing.
 """
 
 from __future__ import annotations
@@ -14,14 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.records import json_bytes, long_key_bytes
-from eventide.operators.changelog import keyed_table, table_diff_per_commit
+from eventide.operators.changelog import holds, table_diff_per_commit
 from eventide.streaming.sinks import batch_partition_writer, topic_sink
 from eventide.streaming.state import KeyedBatchState
 
 
-def follow_batch(changes: DataFrame, prior: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """(net changes per commit of this batch, the table after the batch)."""
-    return table_diff_per_commit(changes, prior), keyed_table(changes, prior)
+def follow_batch(changes: DataFrame, seen: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(net changes per commit of this batch, the last change of each id that it changed).
+
+    ``seen`` (id, change_seq, op, json) is the last change of each id before the batch.
+    """
+    prior = None
+    if seen is not None:
+        newest = seen.select("id", F.col("change_seq").alias("_seen"))
+        changes = (changes.join(newest, "id", "left")
+                   .where(F.col("_seen").isNull() | (F.col("change_seq") > F.col("_seen"))).drop("_seen"))
+        prior = seen.where(holds("op")).select("id", "json")
+    last = changes.groupBy("id").agg(F.max_by(F.struct("change_seq", "op", "json"), "change_seq").alias("c"))
+    return table_diff_per_commit(changes, prior), last.select("id", "c.*")
 
 
 def constant_key_records(diff: DataFrame, key: int = 1) -> DataFrame:
@@ -47,14 +58,16 @@ def start_follow_keyed_table(changes: DataFrame, work_dir: str, records_key: int
     out_path = f"{work_dir}/out"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("id").distinct()
-        prior = state.read(batch_id, keys=touched)
-        diff, table = follow_batch(batch, prior)
-        out = diff if records_key is None else constant_key_records(diff, records_key)
-        batch_partition_writer(out_path)(out, batch_id)
-        state.write(batch_id, table, deleted=touched.join(table, "id", "left_anti"))
-        if records_key is not None and kafka_options:
-            topic_sink(topic, kafka_options=kafka_options, order="commit_id")(out, batch_id)
+        batch = batch.persist()
+        try:
+            diff, last = follow_batch(batch, state.read(batch_id, keys=batch.select("id").distinct()))
+            out = diff if records_key is None else constant_key_records(diff, records_key)
+            batch_partition_writer(out_path)(out, batch_id)
+            state.write(batch_id, last)
+            if records_key is not None and kafka_options:
+                topic_sink(topic, kafka_options=kafka_options, order="commit_id")(out, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = changes.writeStream.foreachBatch(process).option("checkpointLocation",
                                                               f"{work_dir}/checkpoint")
