@@ -10,6 +10,7 @@ rewrites only its own partitions, so retries change nothing.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -37,10 +38,9 @@ class KeyedBatchState:
         snaps = self._read("snapshot")
         if snaps is None:
             return -1, None
-        ids = snaps.select("batch_id")
-        if batch_id is not None:
-            ids = ids.where(F.col("batch_id") < batch_id)
-        last = ids.agg(F.max("batch_id")).first()[0]
+        # The folder listing names the snapshots, so finding the last one runs no job.
+        ids = {int(found[1]) for file in snaps.inputFiles() if (found := re.search(r"/batch_id=(\d+)/", file))}
+        last = max((i for i in ids if batch_id is None or i < batch_id), default=None)
         if last is None:
             return -1, None
         return last, snaps.where(F.col("batch_id") == last)
