@@ -33,7 +33,7 @@ def _masked(line: Column) -> Column:
     """The line's tokens, one space apart, with tokens that hold a digit made variable."""
     blank = F.lit(" ")
     plain = F.trim(F.replace(F.replace(line, F.lit("\t"), blank), F.lit("\r"), blank))
-    return F.when(plain.rlike(r"\d"), F.regexp_replace(plain, r"(?<! )(?=[^ ]*\d)[^ ]+", FIELD)).otherwise(plain)
+    return F.when(plain.rlike(r"\d"), F.regexp_replace(plain, r"(?<![^ ])(?=[^ ]*\d)[^ ]+", FIELD)).otherwise(plain)
 
 
 def _leaf(masked: Column) -> Column:

@@ -23,5 +23,12 @@ def test_prose_and_repeats_within_a_document_stay(spark):
     assert {i: r.text for i, r in rows.items()} == before
 
 
+def test_any_token_with_a_digit_is_variable(spark):
+    # Made-up page footers; no number comes twice at its place.
+    values = [f"text {'abcdefghijkl'[i]}\nPage {i * 9 + 1} of {i * 13 + 7} in this archive" for i in range(12)]
+    rows = by_id(drop_recurring_lines(documents(spark, values)))
+    assert [rows[i * 3 + 7].text for i in range(12)] == [v.split("\n")[0] for v in values]
+
+
 def test_empty_table(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
