@@ -2,10 +2,12 @@
 
 Lines are parsed as in a fixed-depth template tree. The first level is the number of
 tokens and the next levels are the leading tokens; tokens with a digit are variable from
-the start. Within a leaf a token stays part of the template only if enough of the leaf's
-documents have it at that place, and every other place becomes a variable field. Lines
-that differ only in such fields thereby share a template. A template found in at least
-``min_docs`` documents is boilerplate, and its lines are dropped from all of them.
+the start. A line that at least ``min_docs`` documents have is boilerplate by itself. Other
+lines are generalised: their tokens that fewest documents of the leaf have at that place
+become variable fields, and lines that differ only in such fields share a template. A leaf
+holds any number of templates. One found in at least ``min_docs`` documents is boilerplate,
+and its lines are dropped from all of them. Common words that prose happens to share are no
+template: each of them stands in far more documents than all of them together.
 
 Most lines of a corpus sit in leaves that few documents share. Those are ruled out by one
 count over leaf hashes, with a map-side sum; tokens are compared only in the leaves that
@@ -19,7 +21,7 @@ result. Extra columns are kept except those that the result defines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.session import checkpoint_root
@@ -36,10 +38,15 @@ def _masked(line: Column) -> Column:
     return F.when(plain.rlike(r"\d"), F.regexp_replace(plain, r"(?<![^ ])(?=[^ ]*\d)[^ ]+", FIELD)).otherwise(plain)
 
 
+def _count(line: Column, part: str) -> Column:
+    """How often a line holds a string."""
+    rest = F.replace(line, F.lit(part), F.lit(""))
+    return ((F.octet_length(line) - F.octet_length(rest)) / len(part)).cast("int")
+
+
 def _leaf(masked: Column) -> Column:
     """The leaf a masked line falls into: number of tokens and leading tokens."""
-    blanks = F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" "), F.lit("")))
-    return F.xxhash64(blanks, F.substring_index(masked, " ", DEPTH))
+    return F.xxhash64(_count(masked, " "), F.substring_index(masked, " ", DEPTH))
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -49,36 +56,42 @@ def _small(df: DataFrame) -> DataFrame:
 
 def recurring_lines(docs: DataFrame, min_docs: int, min_tokens: int, common: float,
                     fixed: float, text: str) -> DataFrame:
-    """Hashes (``line``) of the masked lines whose template recurs.
+    """Hashes (``line``) of the masked lines that recur themselves or whose template does.
 
-    ``common``: share of a leaf's documents that must have a token at a place for it to
-    belong to the template. ``fixed``: share of a template's tokens that must be fixed.
+    ``fixed``: share of a template's tokens that must be fixed. ``common``: share that a
+    template must have of the documents with its rarest fixed token at that place.
     """
     lines = F.array_distinct(F.filter(F.transform(F.split(F.col(text), "\n"), _masked),
                                       lambda m: F.octet_length(m) >= 2 * min_tokens - 1))
     found = docs.select(F.explode(lines).alias("masked")).withColumn("leaf", _leaf(F.col("masked")))
     busy = found.groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf").checkpoint()
-    merged = (found.join(_small(busy), "leaf").groupBy("leaf", "masked")
-              .agg(F.count("*").alias("docs")).checkpoint())
-    tokens = merged.select("leaf", F.xxhash64("masked").alias("line"), "docs",
-                           F.posexplode(F.split("masked", " ")).alias("place", "token"))
-    leaves = merged.groupBy("leaf").agg(F.sum("docs").alias("leaf_docs"))
-    support = (tokens.groupBy("leaf", "place", "token").agg(F.sum("docs").alias("support"))
-               .join(leaves, "leaf")
-               .where((F.col("support") >= min_docs) & (F.col("token") != FIELD)
-                      & (F.col("support") >= common * F.col("leaf_docs"))))
-    # A line's template is its fixed places; a sum of their hashes stands for the set.
-    place = F.xxhash64("place", "token").cast("decimal(20,0)")
-    templates = (tokens.join(support.select("leaf", "place", "token", "support"),
-                             ["leaf", "place", "token"], "left")
-                 .groupBy("leaf", "line").agg(
-                     F.first("docs").alias("docs"), F.count("*").alias("tokens"),
-                     F.count("support").alias("fixed"),
-                     F.sum(F.when(F.col("support").isNotNull(), place)).alias("template"))
-                 .where((F.col("tokens") >= min_tokens) & (F.col("fixed") >= fixed * F.col("tokens"))))
-    recurring = (templates.groupBy("leaf", "template").agg(F.sum("docs").alias("docs"))
-                 .where(F.col("docs") >= min_docs).select("leaf", "template"))
-    return templates.join(recurring, ["leaf", "template"]).select("line").distinct()
+    merged = (found.join(_small(busy), "leaf").groupBy("leaf", "masked").agg(F.count("*").alias("docs"))
+              .withColumn("tokens", _count(F.col("masked"), " ") + 1)
+              .where(F.col("tokens") >= min_tokens).checkpoint())
+    own = merged.where((F.col("docs") >= min_docs) & (
+        F.col("tokens") - _count(F.col("masked"), FIELD) >= fixed * F.col("tokens")))
+
+    tokens = (merged.select("leaf", F.xxhash64("masked").alias("line"), "docs", "tokens",
+                            F.posexplode(F.split("masked", " ")).alias("place", "token"))
+              .where(F.col("token") != FIELD)
+              .select("line", "docs", "tokens", F.xxhash64("leaf", "place", "token").alias("part")))
+    support = (tokens.groupBy("part").agg(F.sum("docs").alias("support"))
+               .where(F.col("support") >= min_docs))
+    # A template's fixed tokens have its documents and more, its fields' values mostly fewer.
+    # So a line's template is found by leaving out its rarest tokens one by one. The hashes of
+    # the tokens that stay, combined, stand for the set.
+    by_support = Window.partitionBy("line").orderBy(F.desc("support"), "part")
+    templates = (tokens.join(support, "part")
+                 .withColumn("fixed", F.row_number().over(by_support))
+                 .withColumn("template", F.bit_xor("part").over(
+                     by_support.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+                 .where(F.col("fixed") >= fixed * F.col("tokens"))
+                 .select("line", "docs", "support", "template").checkpoint())
+    recurring = (templates.groupBy("template").agg(F.sum("docs").alias("docs"), F.min("support").alias("support"))
+                 .where((F.col("docs") >= min_docs) & (F.col("docs") >= common * F.col("support")))
+                 .select("template"))
+    return (templates.join(recurring, "template").select("line")
+            .unionByName(own.select(F.xxhash64("masked").alias("line"))).distinct())
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int = 4,

@@ -30,5 +30,16 @@ def test_any_token_with_a_digit_is_variable(spark):
     assert [rows[i * 3 + 7].text for i in range(12)] == [v.split("\n")[0] for v in values]
 
 
+def test_a_leaf_holds_many_templates(spark):
+    # Made-up notices: 15 repeated as they are and 15 with a name, all with the same beginning.
+    plain = [f"Posted by {c * 3} {c * 4} {c * 5} {c * 6}" for c in "abcdefghijklmno"]
+    named = "Posted by {0} {1}- {1}{1}- {1}{1}{1}-"
+    names = [a + b for a in "abcdefghijkl" for b in "abcdefghijklmno"]
+    values = [f"{n} one\n{plain[i % 15]}" for i, n in enumerate(names)]
+    values += [f"{n} two\n{named.format(n, 'pqrstuvwxyzabcd'[i % 15])}" for i, n in enumerate(names)]
+    rows = by_id(drop_recurring_lines(documents(spark, values)))
+    assert [rows[i * 3 + 7].text for i in range(len(values))] == [v.split("\n")[0] for v in values]
+
+
 def test_empty_table(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
