@@ -14,8 +14,13 @@ count over leaf hashes, with a map-side sum; tokens are compared only in the lea
 recur. Equal lines are merged before that, so a line that a third of all documents carry
 is one row with a count.
 
+A line of ``long_bytes`` or more doesn't recur by chance. It is dropped from all documents
+once two have it word for word, so whole copies of documents should be removed before.
+A short line (under ``min_tokens`` tokens) needs ``short_docs`` documents. In scripts that put
+no spaces between words, each letter is a token.
+
 Null text stays null with no lines. Repeats of a line inside one document count once.
-Short lines (under ``min_tokens`` tokens) are never dropped. An empty table gives an empty
+Blank lines are never dropped. An empty table gives an empty
 result. Extra columns are kept except those that the result defines.
 """
 
@@ -28,13 +33,24 @@ from eventide.session import checkpoint_root
 
 FIELD = "<*>"
 DEPTH = 2
+# Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Chinese, Japanese.
+UNSPACED = (r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F"
+            r"\x{20000}-\x{3FFFF}]")
 BROADCAST_ROWS = 500_000  # of 8 to 16 bytes
 
 
+def _plain(line: Column) -> Column:
+    """The line without blanks at its ends and with spaces as its only blanks."""
+    blank = F.lit(" ")
+    return F.trim(F.replace(F.replace(line, F.lit("\t"), blank), F.lit("\r"), blank))
+
+
 def _masked(line: Column) -> Column:
     """The line's tokens, one space apart, with tokens that hold a digit made variable."""
-    blank = F.lit(" ")
-    plain = F.trim(F.replace(F.replace(line, F.lit("\t"), blank), F.lit("\r"), blank))
+    plain = _plain(line)
+    unspaced = (F.octet_length(plain) > F.char_length(plain)) & plain.rlike(UNSPACED)
+    plain = F.when(unspaced, F.regexp_replace(
+        plain, f"(?<=[^ ])(?={UNSPACED})|(?<={UNSPACED})(?=[^ ])", " ")).otherwise(plain)
     return F.when(plain.rlike(r"\d"), F.regexp_replace(plain, r"(?<![^ ])(?=[^ ]*\d)[^ ]+", FIELD)).otherwise(plain)
 
 
@@ -54,25 +70,38 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def recurring_lines(docs: DataFrame, min_docs: int, min_tokens: int, common: float,
-                    fixed: float, text: str) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_docs: int, min_tokens: int, short_docs: int,
+                   long_bytes: int, text: str) -> DataFrame:
+    """Hashes (``line``) of the lines that recur word for word in enough documents."""
+    def counted(plain: Column) -> Column:
+        least = (F.when(F.octet_length(plain) >= long_bytes, 2)
+                 .when(_count(plain, " ") + 1 >= min_tokens, min_docs).otherwise(short_docs))
+        return F.struct(F.xxhash64(plain).alias("line"), least.alias("least"))
+
+    lines = F.filter(F.transform(F.split(F.col(text), "\n"), _plain), lambda p: p != "")
+    return (docs.select(F.inline(F.array_distinct(F.transform(lines, counted))))
+            .groupBy("line", "least").count().where(F.col("count") >= F.col("least")).select("line"))
+
+
+def recurring_lines(docs: DataFrame, min_docs: int, min_tokens: int, short_docs: int,
+                    common: float, fixed: float, text: str) -> DataFrame:
     """Hashes (``line``) of the masked lines that recur themselves or whose template does.
 
     ``fixed``: share of a template's tokens that must be fixed. ``common``: share that a
     template must have of the documents with its rarest fixed token at that place.
     """
-    lines = F.array_distinct(F.filter(F.transform(F.split(F.col(text), "\n"), _masked),
-                                      lambda m: F.octet_length(m) >= 2 * min_tokens - 1))
+    lines = F.array_distinct(F.filter(F.transform(F.split(F.col(text), "\n"), _masked), lambda m: m != ""))
     found = docs.select(F.explode(lines).alias("masked")).withColumn("leaf", _leaf(F.col("masked")))
     busy = found.groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf").checkpoint()
     merged = (found.join(_small(busy), "leaf").groupBy("leaf", "masked").agg(F.count("*").alias("docs"))
-              .withColumn("tokens", _count(F.col("masked"), " ") + 1)
-              .where(F.col("tokens") >= min_tokens).checkpoint())
-    own = merged.where((F.col("docs") >= min_docs) & (
+              .withColumn("tokens", _count(F.col("masked"), " ") + 1).checkpoint())
+    least = F.when(F.col("tokens") >= min_tokens, min_docs).otherwise(short_docs)
+    own = merged.where((F.col("docs") >= least) & (
         F.col("tokens") - _count(F.col("masked"), FIELD) >= fixed * F.col("tokens")))
 
-    tokens = (merged.select("leaf", F.xxhash64("masked").alias("line"), "docs", "tokens",
-                            F.posexplode(F.split("masked", " ")).alias("place", "token"))
+    tokens = (merged.where(F.col("tokens") >= min_tokens)
+              .select("leaf", F.xxhash64("masked").alias("line"), "docs", "tokens",
+                      F.posexplode(F.split("masked", " ")).alias("place", "token"))
               .where(F.col("token") != FIELD)
               .select("line", "docs", "tokens", F.xxhash64("leaf", "place", "token").alias("part")))
     support = (tokens.groupBy("part").agg(F.sum("docs").alias("support"))
@@ -96,17 +125,20 @@ def recurring_lines(docs: DataFrame, min_docs: int, min_tokens: int, common: flo
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int = 4,
                          common: float = 0.1, fixed: float = 0.6, text: str = "text",
-                         id_col: str = "doc_id") -> DataFrame:
+                         id_col: str = "doc_id", short_docs: int = 50, long_bytes: int = 200) -> DataFrame:
     """Documents without their boilerplate lines, with n_lines and n_dropped."""
     checkpoint_root(docs.sparkSession)
     docs = docs.select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped", "_drop")])
-    drop = recurring_lines(docs, min_docs, min_tokens, common, fixed, text).checkpoint()
+    drop = (recurring_lines(docs, min_docs, min_tokens, short_docs, common, fixed, text)
+            .unionByName(repeated_lines(docs, min_docs, min_tokens, short_docs, long_bytes, text))
+            .distinct().checkpoint())
     split = F.split(F.col(text), "\n")
-    hits = (docs.select(id_col, F.explode(F.array_distinct(F.transform(
-                split, lambda x: F.xxhash64(_masked(x))))).alias("line"))
+    hits = (docs.select(id_col, F.explode(F.array_distinct(F.flatten(F.transform(
+                split, lambda x: F.array(F.xxhash64(_plain(x)), F.xxhash64(_masked(x))))))).alias("line"))
             .join(_small(drop), "line").groupBy(id_col).agg(F.collect_set("line").alias("_drop")))
     hits = hits.withColumnRenamed(id_col, "_id")
-    kept = F.filter(split, lambda x: ~F.array_contains(F.col("_drop"), F.xxhash64(_masked(x))))
+    kept = F.filter(split, lambda x: ~(F.array_contains(F.col("_drop"), F.xxhash64(_plain(x)))
+                                       | F.array_contains(F.col("_drop"), F.xxhash64(_masked(x)))))
     cut = F.col("_drop").isNotNull()
     return (docs.join(hits, docs[id_col] == hits["_id"], "left")
             .withColumn("n_lines", F.coalesce(F.size(split), F.lit(0)))

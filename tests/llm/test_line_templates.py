@@ -41,5 +41,18 @@ def test_a_leaf_holds_many_templates(spark):
     assert [rows[i * 3 + 7].text for i in range(len(values))] == [v.split("\n")[0] for v in values]
 
 
+def test_lines_recur_by_length(spark):
+    # Made-up lines: (line, number of documents that have it, whether it is dropped).
+    long = " ".join("abcdefghijklmnopqrstuvwxyz"[i % 23:][:3] * 2 for i in range(40))
+    cases = [(long, 2, True), (long + " once", 1, False), ("a line of some words", 9, False),
+             ("Some rights kept.", 60, True), ("Some rights", 20, False), ("", 60, False),
+             ("本站内容仅供个人学习使用", 12, True), ("本站内容", 9, False), ("長い" * 40, 2, True)]
+    values = [[f"第{i}页共{i + 7}页"] * (i < 12) + [c for c, n, _ in cases if i < n] for i in range(60)]
+    rows = by_id(drop_recurring_lines(documents(spark, ["\n".join(v) for v in values])))
+    stay = {c for c, _, dropped in cases if not dropped}
+    for i, v in enumerate(values):
+        assert rows[i * 3 + 7].text == "\n".join(x for x in v if x in stay)
+
+
 def test_empty_table(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
