@@ -10,7 +10,8 @@ A suffix is compared on as many words as a window has, which is all that the sea
 Suffixes whose first words begin no window can't match and are left out before sorting.
 
 The benchmark is sent to the tasks in blocks of at most ``BLOCK_BYTES`` of text, with one
-pass over the corpus for each. Null or empty texts have no words and are never
+pass over the corpus for each. What the passes find is joined by a key of each row's own, so
+ids may be null or repeated. Null or empty texts have no words and are never
 contaminated. Empty tables on either side work. Extra columns can be kept by name.
 """
 
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.texts import RangeHash, Texts, byte_codes, spans, text_chunks, with_arrays
+from eventide.session import ROW_KEY, with_row_keys
 
 WINDOW = 13
 BLOCK_BYTES = 1 << 20
@@ -152,7 +154,7 @@ def covered(passages: Column) -> Column:
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, share: int = 20,
                       keep: Sequence[str] | None = None, text: str = "text",
-                      id_col: str = "doc_id", item_id: str = "item_id") -> DataFrame:
+                      item_id: str = "item_id") -> DataFrame:
     """Add n_words, n_hit, items, longest and contaminated to the columns ``keep``.
 
     A word is hit if it lies inside an occurrence of a window. A document is contaminated
@@ -164,12 +166,15 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, share: int = 20,
     size = benchmark.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES) or 1
     block = F.pmod(F.xxhash64(item_id), F.lit(blocks))
-    found = find_passages(docs, benchmark.where(block == 0) if blocks > 1 else benchmark,
-                          keep, text, item_id)
+    if blocks == 1:
+        found = find_passages(docs, benchmark, keep, text, item_id)
+    else:
+        docs = with_row_keys(docs.select(*dict.fromkeys([*keep, text])))
+        found = find_passages(docs, benchmark.where(block == 0), [*keep, ROW_KEY], text, item_id)
     for k in range(1, blocks):
-        more = find_passages(docs, benchmark.where(block == k), [id_col], text, item_id).select(
-            F.col(id_col).alias("_id"), F.col("passages").alias("_more")).where(F.size("_more") > 0)
-        found = (found.join(more, found[id_col] == more["_id"], "left")
+        more = find_passages(docs.select(ROW_KEY, text), benchmark.where(block == k), [ROW_KEY], text, item_id)
+        more = more.select(F.col(ROW_KEY).alias("_id"), F.col("passages").alias("_more")).where(F.size("_more") > 0)
+        found = (found.join(more, found[ROW_KEY] == more["_id"], "left")
                  .withColumn("passages", F.concat("passages", F.coalesce("_more", F.array())))
                  .drop("_id", "_more"))
     return (found.withColumn("n_hit", covered(F.col("passages")))
@@ -177,4 +182,4 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, share: int = 20,
             .withColumn("longest", F.coalesce(F.array_max(F.transform(
                 "passages", lambda p: p["end"] - p["start"])), F.lit(0)))
             .withColumn("contaminated", (F.col("n_hit") > 0)
-                        & (share * F.col("n_hit") >= F.col("n_words"))).drop("passages"))
+                        & (share * F.col("n_hit") >= F.col("n_words"))).drop("passages", ROW_KEY))

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.graph import components
 from eventide.llm.texts import text_chunks, with_arrays
-from eventide.session import checkpoint_root
+from eventide.session import ROW_KEY, checkpoint_root, with_row_keys
 
 BITS = 64
 FANOUT = 8
@@ -173,13 +173,13 @@ def fingerprint_links(codes: DataFrame, most: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, most: int = 4, text: str = "text",
-                    id_col: str = "doc_id") -> DataFrame:
-    """(id, simhash, component_id) per document.
+                    id_col: str = "doc_id", keep: Sequence[str] = ()) -> DataFrame:
+    """(id, simhash, component_id) per document, and its columns ``keep``.
 
     ``component_id`` is the smallest id that can be reached over links, itself included.
     """
     checkpoint_root(docs.sparkSession)
-    prints = with_fingerprints(docs.select(id_col, text), [id_col], shingle, text).checkpoint()
+    prints = with_fingerprints(docs.select(id_col, *keep, text), [id_col, *keep], shingle, text).checkpoint()
     codes = prints.groupBy("simhash").agg(F.min(id_col).alias("id")).checkpoint()
     groups = components(fingerprint_links(codes, most))
     codes = codes.join(groups, codes["id"] == groups["node"], "left").select(
@@ -189,7 +189,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most: int = 4, text: str
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, most: int = 4, text: str = "text",
                      id_col: str = "doc_id") -> DataFrame:
-    """The document with the smallest id of each group, with its columns as they were."""
-    groups = near_duplicates(docs, shingle, most, text, id_col)
-    drop = groups.where(F.col("component_id") != F.col(id_col)).select(id_col)
-    return docs.join(drop, id_col, "left_anti")
+    """The document with the smallest id of each group, with its columns as they were.
+
+    Ids may be null, which counts as largest, or repeated; one row of a group stays.
+    """
+    rows = with_row_keys(docs)
+    groups = near_duplicates(rows, shingle, most, text, ROW_KEY, [id_col])
+    order = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), ROW_KEY)
+    first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select(f"first.{ROW_KEY}")
+    return rows.join(first, ROW_KEY, "left_semi").drop(ROW_KEY)

@@ -10,9 +10,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+ROW_KEY = "_row"
 
 # Settings every job in this library assumes: UTC session time, adaptive execution
 # with skew-join splitting, Arrow for the few pandas-backed steps, and live sessions merged
@@ -65,6 +67,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/eventide/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """Add a key of its own to each row, for joins where ids may be null or repeated.
+
+    The rows are written once to the shared folder, so that a retried task reads the same keys.
+    """
+    path = new_work_dir(df.sparkSession, "keyed-rows")
+    df.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of a Parquet table ``name`` stored in ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"

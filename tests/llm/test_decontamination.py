@@ -52,6 +52,18 @@ def test_longest_passage_spans_windows(spark):
     assert sorted((r.longest, r.n_hit) for r in rows) == [(0, 0), (40, 40)]
 
 
+def test_null_and_repeated_ids_with_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 60)
+    items = [(i, " ".join(f"{c}{j}" for j in range(13))) for i, c in enumerate("abcdefgh")]
+    rows = [(None, t) for _, t in items] + [(1, t) for _, t in items] * 2 + [(1, "clean"), (None, "clean")]
+    found = mark_contaminated(spark.createDataFrame(rows, "doc_id long, text string"),
+                              spark.createDataFrame(items, "item_id long, text string"))
+    assert found.columns == ["doc_id", "text", "n_words", "n_hit", "items", "longest", "contaminated"]
+    names = {t: [str(i)] for i, t in items}
+    assert sorted((str(r.doc_id), r.text, r["items"], r.contaminated) for r in found.collect()) == sorted(
+        (str(i), t, names.get(t, []), t in names) for i, t in rows)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id string, text string")
     assert mark_contaminated(documents(spark, []), none).collect() == []

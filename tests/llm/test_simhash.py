@@ -45,6 +45,14 @@ def test_equals_brute_force(spark, monkeypatch, group_rows):
     assert {r.doc_id for r in kept.collect()} == {r.component_id for r in rows.values()}
 
 
+def test_null_and_repeated_ids_keep_one_of_each(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(5, a), (5, a), (None, b), (None, b), (3, c), (7, c), (7, d), (None, d)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(5, a), (None, b), (3, c), (7, d)}
+    assert kept.count() == 4
+
+
 @pytest.mark.parametrize("n, centres, flips", [(1, 1, 0), (9, 1, 3), (700, 700, 0), (900, 5, 5), (1500, 60, 9)])
 def test_index_finds_every_group(n, centres, flips):
     rng = random.Random(n)
