@@ -15,8 +15,14 @@ from eventide.session import new_work_dir, read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents in a language; texts without any letters go."""
-    found = languages.identify(docs, languages.learn_profiles(docs))
+    """Documents in a language; texts without any letters go.
+
+    Without any labelled text there are no languages to tell apart, and all texts with letters stay.
+    """
+    profiles = languages.learn_profiles(docs)
+    if not profiles:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    found = languages.identify(docs, profiles)
     return found.where(found["lang_pred"] != languages.UNKNOWN).select(docs.columns)
 
 

@@ -1,6 +1,7 @@
 import random
 import unicodedata
 
+from corpus_pipeline import known_language
 from eventide.llm.languages import identify, learn_profiles
 from tests.llm.samples import ODD, by_id, documents
 
@@ -38,3 +39,10 @@ def test_nothing_learnt_and_empty_table(spark):
     assert learn_profiles(documents(spark, ["a", "b"])) == {}
     assert {(r.lang_pred, r.score) for r in identify(documents(spark, ["a", None]), {}).collect()} == {("und", 0.0)}
     assert identify(documents(spark, []), {}).collect() == []
+
+
+def test_unlabelled_texts_stay_in_the_pipeline(spark):
+    docs = documents(spark, ["some words", "日本語", "é", None, "", "12 -- !"])
+    kept = known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.text for r in kept.collect()} == {"some words", "日本語", "é"}
