@@ -1,7 +1,7 @@
 """Derivatives of archived web pages: linked metadata and plain-text records.
 
 Each WARC response record with an HTTP message gives a ``metadata`` record (the source's
-status, HTTP headers, digests and the page's title) and, if its body is text, a
+status, all its HTTP and WARC headers and the page's title) and, if its body is text, a
 ``conversion`` record with the readable text. Both name the response in WARC-Refers-To and
 keep its target URI and date; the metadata record also names the conversion. Record ids are
 derived from the response's id, so a repeated run writes the same records.
@@ -32,6 +32,7 @@ LINE_END = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|f
                       r"|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
 TAG = re.compile(r"<[a-zA-Z/!?](?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>|<[a-zA-Z/!?][^>]*>")
 SPACES, LINES = re.compile(r"[^\S\n]+"), re.compile(r" ?\n[ \n]*")
+CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
 
 
@@ -53,6 +54,37 @@ def parse_headers(block: bytes) -> tuple[str, dict[str, str], bytes]:
     return first, headers, rest
 
 
+def header_lines(block: bytes) -> list[tuple[str, str]]:
+    """All headers in their order, repeats included, with names in lower case."""
+    lines = block.partition(b"\r\n\r\n")[0].decode("utf-8", "replace").split("\r\n")[1:]
+    return [(name.strip().lower(), value.strip()) for name, colon, value in (x.partition(":") for x in lines) if colon]
+
+
+def unchunked(body: bytes) -> bytes:
+    """A body without chunked transfer coding; from where it isn't coded, it stays as it is."""
+    parts, at = [], 0
+    while size := CHUNK.match(body, at):
+        n = int(size[1], 16)
+        if not n:
+            return b"".join(parts)
+        parts.append(body[size.end():size.end() + n])
+        at = size.end() + n + 2
+    return b"".join(parts) + body[at:]
+
+
+def unpacked(body: bytes) -> bytes:
+    """All members of a compressed body; one that isn't compressed stays as it is."""
+    parts, rest = [], body
+    while rest:
+        member = zlib.decompressobj(47)
+        try:
+            parts.append(member.decompress(rest))
+        except zlib.error:  # servers name encodings that they don't use, or pad the end
+            break
+        rest = member.unused_data
+    return b"".join(parts) if parts else body
+
+
 def _digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -81,15 +113,14 @@ def derive(record: bytes | None) -> list[dict]:
     if not version.startswith("WARC/") or source.get("warc-type") != "response" or not source.get("warc-record-id"):
         return []
     length = source.get("content-length", "")
-    status, http, body = parse_headers(block[:int(length)] if length.isdecimal() else block)
+    message = block[:int(length)] if length.isdecimal() else block
+    status, http, body = parse_headers(message)
+    if "chunked" in http.get("transfer-encoding", "").lower():
+        body = unchunked(body)
     if http.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-        try:
-            body = zlib.decompressobj(47).decompress(body)
-        except zlib.error:
-            pass  # servers name encodings that they don't use
+        body = unpacked(body)
     kind = http.get("content-type", "text/html").lower()
-    fields = {"status": status, **{f"http-{k}": v for k, v in http.items()},
-              **{k: source[k] for k in ("warc-payload-digest", "warc-block-digest", "warc-ip-address") if k in source}}
+    fields = [("status", status), *((f"http-{k}", v) for k, v in header_lines(message)), *header_lines(record)]
     out = []
     if kind.startswith("text/") or "html" in kind:
         charset = CHARSET.search(kind)
@@ -99,11 +130,11 @@ def derive(record: bytes | None) -> list[dict]:
             page = body.decode("utf-8", "replace")
         if "html" in kind:
             if title := TITLE.search(page):
-                fields["title"] = " ".join(html.unescape(title[1]).split())
+                fields.append(("title", " ".join(html.unescape(title[1]).split())))
             page = page_text(page)
         out.append(_record("conversion", source, "text/plain; charset=utf-8", page.encode("utf-8", "replace")))
-        fields["conversion"] = out[0]["record_id"]
-    notes = "".join(f"{k}: {v}\r\n" for k, v in fields.items()).encode("utf-8", "replace")
+        fields.append(("conversion", out[0]["record_id"]))
+    notes = "".join(f"{k}: {v}\r\n" for k, v in fields).encode("utf-8", "replace")
     return [_record("metadata", source, "application/warc-fields", notes), *out]
 
 

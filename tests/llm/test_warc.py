@@ -36,6 +36,18 @@ def test_encodings_and_other_types():
     assert [r["warc_type"] for r in derive(response(b"\x89PNG", "Content-Type: image/png"))] == ["metadata"]
 
 
+def test_whole_bodies_and_all_headers():
+    # A made-up body of two gzip members, sent in chunks.
+    body = gzip.compress(b"<p>one") + gzip.compress(b"<p>two")
+    coded = b"".join(b"%x;a=b\r\n%s\r\n" % (len(x), x) for x in (body[:9], body[9:])) + b"0\r\n\r\n"
+    http = "Content-Type: text/html\r\nContent-Encoding: gzip\r\nTransfer-Encoding: chunked\r\nX-A: 1\r\nX-A: 2"
+    metadata, text = derive(response(coded, http))
+    assert text["record"].endswith(b"\r\n\r\none\ntwo\r\n\r\n")
+    for line in (b"http-x-a: 1\r\n", b"http-x-a: 2\r\n", b"warc-type: response\r\n"):
+        assert line in metadata["record"]
+    assert derive(response(b"plain", "Transfer-Encoding: chunked"))[1]["record"].endswith(b"\r\n\r\nplain\r\n\r\n")
+
+
 def test_text_of_odd_pages():
     assert page_text("") == "" and page_text("a < b <3") == "a < b <3"
     assert page_text("x<a title='>'>y</a><!-- <p> -->z<br/>\n\n w") == "xy z\nw"
