@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, languages, line_templates, mixing, repeats, simhash, tokens, urls
+from eventide.llm import (alignment, decontamination, languages, line_templates, mixing, pieces, repeats, simhash,
+                          spelling, tokens, urls)
 from eventide.session import read_table
 
 URL_RULES = (urls.Rule("allow", "org"), urls.Rule("block", "example.org", "/es/"),
@@ -70,3 +73,43 @@ def token_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document once passages seen earlier are removed."""
     return repeats.remove_repeats(read_table(spark, base_dir, "documents"))
+
+
+def _piece_model() -> bytes:
+    """The sentencepiece model in the folder ``TOKENIZER_DIR``."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are."""
+    spec = tokens.tokenizer_spec(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    aligned = alignment.align(read_table(spark, base_dir, "documents"), spec, _piece_model())
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
+
+
+def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Checksums of every document's piece ids and of the text that they decode to."""
+    model = _piece_model()
+    encoded = pieces.with_piece_ids(read_table(spark, base_dir, "documents"), model)
+    encoded = encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+                             F.sha2(F.array_join("piece_ids", ","), 256).alias("ids_sha256"), "piece_ids")
+    decoded = pieces.with_decoded_text(encoded, model, ["doc_id", "n_tokens", "ids_sha256"])
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def misspelt(word: Column, doc_id: Column) -> Column:
+    """The word with one letter left out, in one of 199 documents that hold it."""
+    h = F.crc32(F.concat_ws(":", doc_id.cast("string"), word))
+    at = (h % F.length(word)).cast("int")
+    cut = F.concat(F.substring(word, F.lit(1), at), F.substring(word, at + 2, F.length(word)))
+    return F.when(h % 199 == 0, cut).otherwise(word)
+
+
+def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every frequent word with the more frequent spelling it is a variant of."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    words = spelling.words(docs, keep=["doc_id"])
+    words = words.select(misspelt(F.col("word"), F.col("doc_id")).alias("word"))
+    return spelling.variants(spelling.frequent_words(words))
