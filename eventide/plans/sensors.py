@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventide.operators import readings as R
 from eventide.operators import timeouts as T
 from eventide.operators import topics
+from eventide.operators import outages
 from eventide.operators import watermarks as W
 from eventide.session import new_work_dir, read_table
 
@@ -46,6 +47,11 @@ def sensor_timeout_periodic(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.replay_timeout(load_readings(spark, base_dir), 100, advance_every=PERIODIC_ADVANCE)
 
 
+def concurrent_silences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per minute, the largest number of sensors silent at the same moment."""
+    return outages.concurrent_silences(load_readings(spark, base_dir))
+
+
 def sensor_silences(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.silences(load_readings(spark, base_dir))
 

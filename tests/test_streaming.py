@@ -2,15 +2,16 @@
 and survive restarts."""
 
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import timeouts as T
 from eventide.session import new_work_dir
 from eventide.sources.logs import read_log_directory, scan_log_directory
 from eventide.sources.tables import KeyedTable
-from eventide.streaming import jobs, loads, timeouts, words
-from pyspark.sql import functions as F
+from eventide.streaming import deadlines, jobs, loads, timeouts, words
 from tests.test_timeouts import F1, SCHEMA, marker_set
 
 # Far-future event time of the end-of-input heartbeat row.
@@ -50,16 +51,56 @@ def test_live_detector_does_not_depend_on_batching(spark):
     assert one.where("not is_timeout").count() == 9
 
 
-def test_replay_stream_equals_batch_rule(spark):
-    rows = shifted(F1)
-    for delay in (0, 100):
-        wd = new_work_dir(spark, "replay-test")
-        stage(spark, f"{wd}/in", [rows[:2], rows[2:4], rows[4:7], rows[7:]])
-        src = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{wd}/in")
-        run(timeouts.replay_timeout_stream(src, wd, delay))
-        streamed = timeouts.finish_replay_stream(spark, wd)
-        batch = T.replay_timeout(spark.createDataFrame(rows, SCHEMA), delay=delay)
-        assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+def detect(spark, wd, delay, stop=False, **options):
+    """Run both queries of the detector over what is staged, then end the input."""
+    src = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{wd}/in")
+    run(deadlines.start_readings(src, wd, delay, **options))
+
+    def catch_up():
+        run(deadlines.start_deadlines(spark, wd, delay))
+    catch_up()
+    return None if stop else deadlines.end_of_input(spark, wd, catch_up)
+
+
+def random_readings(n, seed):
+    """Made-up readings with disorder, ties, odd timestamps and values, in arrival order."""
+    rng, now, out = random.Random(seed), 5_000, []
+    for seq in range(n):
+        now += rng.choice([0, 5, 20, 60, 150])
+        ts = rng.choice([now, now, now - rng.randint(0, 300), None if seq % 9 == 4 else now, 0 if seq % 23 == 7 else now])
+        out.append((seq * 2, rng.choice("aab") + "0", ts, rng.choice([1.0, -1.0, None])))
+    return out
+
+
+@pytest.mark.parametrize("delay, rows, cuts", [
+    (0, shifted(F1), [2, 4, 7]), (100, shifted(F1), [2, 4, 7]), (100, random_readings(120, 3), [1, 30, 31, 90])])
+def test_deadline_detector_equals_replay_rule(spark, delay, rows, cuts):
+    wd = new_work_dir(spark, "deadline-test")
+    half = len(cuts) // 2
+    parts = [rows[a:b] for a, b in zip([0, *cuts], [*cuts, len(rows)])]
+    stage(spark, f"{wd}/in", parts[:half])
+    detect(spark, wd, delay, stop=True)
+    stage(spark, f"{wd}/in", parts[half:])
+    streamed = detect(spark, wd, delay)
+    batch = T.replay_timeout(spark.createDataFrame(rows, SCHEMA), delay=delay)
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
+
+
+def test_detector_remembers_last_readings(spark):
+    wd = new_work_dir(spark, "remember-test")
+    rows = random_readings(80, 8)
+    stage(spark, f"{wd}/in", [rows[:50], rows[50:]])
+    detect(spark, wd, 100, stop=True)
+    got = {r.id: tuple(r)[1:] for r in deadlines.remembered(spark, wd, 100).collect()}
+    top, want = None, {}
+    for seq, key, ts, measure in rows:
+        if ts is not None:
+            want[key] = (seq, ts, measure, ts + 100, top)
+            top = ts if top is None else max(top, ts)
+    for key, (*row, met) in want.items():
+        out = top - 101 >= row[3] and (met is None or top > met)
+        assert got.pop(key) == (*row, not out)
+    assert not got
 
 
 def write_log(root, rel, lines):
