@@ -61,10 +61,7 @@ def _state_per_commit(changes: DataFrame, prior: DataFrame | None = None) -> Dat
     """Per key and commit touching it: whether the key holds a row after the commit
     and its json then, with the state after the key's previous commit. ``prior``
     (id, json) is the table before the first of these commits."""
-    per_commit = (distinct_changes(changes).groupBy("id", "commit_id")
-                  .agg(F.max_by(F.struct("op", "json"), "change_seq").alias("last")))
-    per_commit = per_commit.select("id", "commit_id", holds("last.op").alias("held"),
-                                   F.col("last.json").alias("json"))
+    per_commit = deciding_changes(changes).select("id", "commit_id", holds("op").alias("held"), "json")
     if prior is not None:
         per_commit = per_commit.unionByName(prior.select(
             "id", F.lit(BEFORE_ALL).alias("commit_id"), F.lit(True).alias("held"), "json"))
@@ -106,9 +103,7 @@ def table_size_per_commit(changes: DataFrame) -> DataFrame:
     stops; the running sum over the per-commit totals (one row per commit) gives the
     size.
     """
-    # Copies of a change don't move the last one, so they need no removing here.
-    last = (changes.groupBy("id", "commit_id")
-            .agg(holds(F.max_by("op", "change_seq")).alias("held")))
+    last = deciding_changes(changes).select("id", "commit_id", holds("op").alias("held"))
     s = neighbour_in_key(last, ["id"], ["commit_id"], ["held"], "prev", prefix="before_")
     delta = (F.col("held").cast("int") - F.coalesce(F.col("before_held"), F.lit(False)).cast("int"))
     per_commit = s.groupBy("commit_id").agg(F.sum(delta).alias("delta"))
@@ -202,7 +197,7 @@ def repaired_changelog(changes: DataFrame) -> DataFrame:
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """The changes that decide what their id holds after some commit: the last of each id
     and commit, unless an earlier commit holds a later change."""
-    values = [c for c in CHANGE_COLUMNS if c not in ("id", "commit_id")]
+    values = [c for c in CHANGE_COLUMNS if c in changes.columns and c not in ("id", "commit_id")]
     last = (changes.groupBy("id", "commit_id")
             .agg(F.max_by(F.struct(*values), "change_seq").alias("c")).select("id", "commit_id", "c.*"))
     last = prefix_max_in_key(last, ["id"], ["commit_id"], "change_seq", "_newest")

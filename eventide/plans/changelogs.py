@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.operators import changelog as C
 from eventide.operators import topics
 from eventide.session import new_work_dir, read_table
+from eventide.sources.history import KeyedHistory
 from eventide.sources.tables import KeyedTable, create_append_table, replace_rows
 
 TABLE = "change_rows"
@@ -113,3 +115,17 @@ def keyed_table_expire(spark: SparkSession, base_dir: str,
                         "op STRING, id BIGINT, json STRING", f"{work}/all")
     load_changes(spark, base_dir).select(C.CHANGE_COLUMNS).write.insertInto(name)
     return replace_rows(name, C.unexpired_changes(spark.table(name), first_readable), f"{work}/kept")
+
+
+SNAPSHOT_COMMIT = 359
+COMMITS_PER_SNAPSHOT = 240
+
+
+def keyed_table_snapshot(spark: SparkSession, base_dir: str, commit: int = SNAPSHOT_COMMIT) -> DataFrame:
+    """Load all commits into a keyed table with regular snapshots, then read it as of one commit."""
+    changes = load_changes(spark, base_dir)
+    history = KeyedHistory(spark, new_work_dir(spark, "keyed-table-as-of"))
+    history.load(changes)
+    for upto in range(COMMITS_PER_SNAPSHOT - 1, (changes.agg(F.max("commit_id")).first()[0] or 0) + 1, COMMITS_PER_SNAPSHOT):
+        history.take_snapshot(upto)
+    return history.as_of(commit)

@@ -13,14 +13,17 @@ key -- a partially aggregated ``max_by``. Parquet tables have no ``PRIMARY KEY``
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.changelog import HOLDING_OPS
+from eventide.streaming.sinks import batch_partition_writer
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -73,6 +76,47 @@ def replace_rows(name: str, rows: DataFrame, location: str) -> DataFrame:
     return spark.table(name)
 
 
+def compact_table(spark: SparkSession, name: str, location: str, file_bytes: int = 256 << 20) -> DataFrame:
+    """Rewrite an append table's many small files into few of about ``file_bytes``.
+
+    The rows are copied to the new folder ``location``, and the table moves there in one step; until
+    then it is read and followed as before. Run it between two commits of the table's writer. The old
+    folder stays for readers that are still busy with it. :func:`follow_commits` goes on after the
+    move with the next commit.
+    """
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_location(spark, name))
+    size = path.getFileSystem(hadoop).getContentSummary(path).getLength()
+    return replace_rows(name, spark.table(name).coalesce(max(1, math.ceil(size / file_bytes))), location)
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds a table's files."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+    return details.where("col_name = 'Location'").first()["data_type"]
+
+
+def follow_commits(spark: SparkSession, name: str, out_path: str, checkpoint: str, commit: str = "commit_id",
+                   available_now: bool = True, interval: str = "1 second") -> StreamingQuery:
+    """Follow an append table across rewrites of its files; its rows go to ``out_path``.
+
+    Each folder that the table has lived in is followed with a checkpoint of its own, from the commit
+    after the last one read before. A commit's files must appear together, and a running follower must
+    be started again after a rewrite.
+    """
+    version = uuid.uuid5(uuid.NAMESPACE_URL, table_location(spark, name)).hex
+    rows = spark.readStream.table(name)
+    try:
+        read = spark.read.parquet(out_path).where(F.col("version") != version).agg(F.max(commit)).first()[0]
+    except AnalysisException:  # nothing read yet
+        read = None
+    if read is not None:
+        rows = rows.where(F.col(commit) > read)
+    writer = (rows.writeStream.foreachBatch(batch_partition_writer(f"{out_path}/version={version}"))
+              .option("checkpointLocation", f"{checkpoint}/{version}"))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
+
+
 def saved_start_position(spark: SparkSession, path: str, compute) -> object:
     """The start position stored at ``path``; on first launch ``compute()`` is called
     and its value saved, so restarts keep the first launch's position."""

@@ -1,0 +1,74 @@
+"""Following a keyed table that already holds rows.
+
+The follower begins with the table's rows and goes on with the net changes of each later commit. What
+each id holds is kept in Spark's state store, which starts from the table instead of from nothing, so
+the commits before the start are never read again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import groupby
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+
+from eventide.operators.changelog import HOLDING_OPS, holds
+from eventide.streaming.sinks import batch_partition_writer
+
+DIFF_SCHEMA = "commit_id long, id long, op string, json string"
+
+
+class NetChanges(StatefulProcessor):
+    """Turns an id's changes into what each commit did to its row.
+
+    The change with the largest ``change_seq`` decides, even if it came in an earlier commit. Changes
+    that were seen before therefore do nothing.
+    """
+
+    def init(self, handle) -> None:
+        self.last = handle.getValueState("last_change", "change_seq long, held boolean, json string")
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.last.update((initialState.change_seq, initialState.op in HOLDING_OPS, initialState.json))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        def row(op: str, json: str | None) -> Row:
+            return Row(commit_id=commit, id=key[0], op=op, json=json)
+
+        seq, held, json = self.last.get() or (None, False, None)
+        for commit, changes in groupby(sorted(rows, key=lambda r: (r.commit_id, r.change_seq)), lambda r: r.commit_id):
+            *_, newest = changes
+            if seq is not None and newest.change_seq <= seq:
+                continue
+            now = newest.op in HOLDING_OPS
+            if held and not now:
+                yield row("-D", json)
+            elif now and not held:
+                yield row("+I", newest.json)
+            elif now and newest.json != json:
+                yield row("-U", json)
+                yield row("+U", newest.json)
+            seq, held, json = newest.change_seq, now, newest.json
+        self.last.update((seq, held, json))
+
+    def close(self) -> None:
+        pass
+
+
+def start_late_follow(changes: DataFrame, last_changes: DataFrame, commit: int, work_dir: str,
+                      available_now: bool = True, interval: str = "1 second") -> StreamingQuery:
+    """Follow a stream of change rows from after ``commit``; net changes go to ``work_dir/out``.
+
+    ``last_changes`` (id, change_seq, op, json) are the changes that decide each id after ``commit``.
+    The rows held then are written as ``+I`` of that commit. A commit's changes must arrive together.
+    """
+    write = batch_partition_writer(f"{work_dir}/out")
+    rows = last_changes.where(holds("op")).select(F.lit(commit).cast("long").alias("commit_id"), "id", F.lit("+I").alias("op"), "json")
+    write(rows, -1)  # the same rows however often the follower starts
+    later = changes.where(F.col("commit_id") > commit).select("commit_id", "change_seq", "op", "id", "json")
+    diff = later.groupBy("id").transformWithState(
+        NetChanges(), DIFF_SCHEMA, "append", "none", initialState=last_changes.groupBy("id"))
+    writer = diff.writeStream.foreachBatch(write).option("checkpointLocation", f"{work_dir}/checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()

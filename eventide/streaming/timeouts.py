@@ -1,34 +1,22 @@
-"""Live silence detectors over a stream of sensor readings.
+"""Live silence markers by the gap rule, over a stream of sensor readings.
 
-Two detectors, for two needs:
-
-* :func:`live_inactivity_timeout` -- the gap rule, live. Readings pass through a
-  stateless branch; markers come from ``session_window(event_time, timeout)``, whose
-  sessions close when the watermark passes ``last reading + timeout``. Its markers do
-  not depend on how the input is cut into micro-batches.
-* :func:`replay_timeout_batch` with :func:`replay_timeout_stream` -- the replay rule
-  with a watermark raised after every reading, carried across micro-batches in a
-  per-sensor state table; the result does not depend on batching.
+Readings pass through a stateless branch. Markers come from ``session_window(event_time, timeout)``,
+whose sessions close when the watermark passes ``last reading + timeout``. They do not depend on how
+the input is cut into micro-batches.
 
 A row whose ``id`` is null is a heartbeat: it advances event time and is never
 emitted. To end a bounded input, send a heartbeat with a far-future timestamp and
 then one more micro-batch (a second heartbeat): the watermark the first one raises
-is applied in the next batch, which closes every remaining session or deadline.
+is applied in the next batch, which closes every remaining session.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import add_order_buckets, neighbour_in_key, parallel_buckets
 from eventide.operators.timeouts import MARKER_MEASURE, READING_COLUMNS, TIMEOUT_MS
-from eventide.operators.watermarks import with_max_before
-from eventide.streaming.sinks import batch_partition_writer, read_batch_before
-from eventide.streaming.state import KeyedBatchState
 
-READING_SCHEMA = "seq long, id string, timestamp long, measure double"
-OUTPUT_SCHEMA = f"{READING_SCHEMA}, is_timeout boolean"
 EVENT_TIME = "event_time"
 
 
@@ -63,141 +51,3 @@ def live_inactivity_timeout(readings: DataFrame, timeout_ms: int = TIMEOUT_MS,
         (F.col("last.timestamp") + F.lit(timeout_ms)).alias("timestamp"),
         F.lit(marker_measure).cast("double").alias("measure"), F.lit(True).alias("is_timeout"))
     return _passthrough(readings).unionByName(markers)
-
-
-def _carry_value(carry: DataFrame | None):
-    """The largest event time of earlier batches as a scalar subquery, or None."""
-    return None if carry is None else carry.agg(F.max("timestamp")).scalar()
-
-
-def watermark_trace_batch(batch: DataFrame, carry: DataFrame | None) -> DataFrame:
-    """Readings of one micro-batch that raise a zero-delay watermark: event time
-    above every earlier one, this batch's and all earlier batches'."""
-    timed = batch.where(F.col("timestamp").isNotNull() & F.col("id").isNotNull())
-    before = with_max_before(timed, "_mb")
-    top = _carry_value(carry)
-    if top is not None:
-        before = before.withColumn("_mb", F.greatest(F.col("_mb"), top))
-    raised = F.col("_mb").isNull() | (F.col("timestamp") > F.col("_mb"))
-    return before.where(raised).select("seq", "timestamp", (F.col("timestamp") - 1).alias("watermark"))
-
-
-PENDING_SCHEMA = "id string, seq long, timestamp long, wm long"
-
-
-def replay_scan(batch: DataFrame, pending: DataFrame | None, carry: DataFrame | None,
-                delay_ms: int, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
-    """Decide the deadlines one micro-batch settles under the replay rule.
-
-    ``pending`` holds, for the sensors of this batch, the last timed reading of
-    earlier batches with the watermark it met (``id, seq, timestamp, wm``); ``carry``
-    holds the largest event time of earlier batches in ``timestamp``. Returns those
-    readings and the batch's timed readings with ``wm``, ``next_exists`` and
-    ``fires`` (the deadline fired before the sensor's next reading arrived).
-    """
-    spark = batch.sparkSession
-    if pending is None:
-        pending = spark.createDataFrame([], PENDING_SCHEMA)
-    top = _carry_value(carry)
-    old = pending.select("seq", "id", "timestamp", "wm", F.lit(False).alias("_fresh"))
-    timed = batch.where(F.col("timestamp").isNotNull() & F.col("id").isNotNull())
-    fresh = timed.select("seq", "id", "timestamp", F.lit(None).cast("long").alias("wm"),
-                         F.lit(True).alias("_fresh"))
-    # Pending readings come from earlier batches, so their event times never exceed the
-    # carry; one set of seq buckets serves both the running maximum and the per-key scan.
-    cand = add_order_buckets(old.unionByName(fresh), "seq", "_seq_b",
-                             min_buckets=parallel_buckets(batch))
-    cand = with_max_before(cand, "_mb", bucket_col="_seq_b")
-    mb = F.col("_mb") if top is None else F.greatest(F.col("_mb"), top)
-    new_wm = mb - F.lit(delay_ms + 1)
-    cand = cand.withColumn("wm", F.when(F.col("_fresh"), new_wm).otherwise(F.col("wm")))
-    nxt = neighbour_in_key(cand, ["id"], ["seq"], ["wm"], "next", prefix="next_",
-                           bucket_col="_seq_b")
-    fires = ((F.col("next_wm") >= F.col("timestamp") + F.lit(timeout_ms))
-             & (F.col("wm").isNull() | (F.col("next_wm") > F.col("wm"))))
-    return nxt.select("seq", "id", "timestamp", "wm", "next_exists",
-                      F.coalesce(fires, F.lit(False)).alias("fires"))
-
-
-def replay_outputs(batch: DataFrame, scan: DataFrame, carry: DataFrame | None,
-                   timeout_ms: int = TIMEOUT_MS) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(readings and decided markers of the batch, the sensors' new pending readings,
-    the new carry) from the batch's scan."""
-    decided = scan.where(F.col("next_exists") & F.col("fires"))
-    markers = decided.select("seq", "id", (F.col("timestamp") + F.lit(timeout_ms)).alias("timestamp"),
-                             F.lit(MARKER_MEASURE).alias("measure"), F.lit(True).alias("is_timeout"))
-    out = _passthrough(batch).unionByName(markers)
-    top = _carry_value(carry)
-    b = batch.where(F.col("id").isNotNull()).agg(F.max("timestamp").alias("b"))
-    new_carry = b.select((F.col("b") if top is None else F.greatest(F.col("b"), top)).alias("timestamp"))
-    new_pending = scan.where(~F.col("next_exists")).select("id", "seq", "timestamp", "wm")
-    return out, new_pending, new_carry
-
-
-def replay_timeout_batch(batch: DataFrame, pending: DataFrame | None, carry: DataFrame | None,
-                         delay_ms: int, timeout_ms: int = TIMEOUT_MS
-                         ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """One micro-batch of the replay rule: (readings and decided markers, new pending
-    readings, new carry)."""
-    scan = replay_scan(batch, pending, carry, delay_ms, timeout_ms)
-    return replay_outputs(batch, scan, carry, timeout_ms)
-
-
-def final_markers(pending: DataFrame, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
-    """At end of input every remaining deadline fires: one marker per pending reading."""
-    return pending.select(
-        "seq", "id", (F.col("timestamp") + F.lit(timeout_ms)).alias("timestamp"),
-        F.lit(MARKER_MEASURE).alias("measure"), F.lit(True).alias("is_timeout"))
-
-
-def replay_timeout_stream(readings: DataFrame, work_dir: str, delay_ms: int,
-                          timeout_ms: int = TIMEOUT_MS, available_now: bool = True,
-                          trigger_interval: str = "1 second", trace: bool = False):
-    """Start the replay-rule detector; output goes to ``work_dir/out``.
-
-    Each micro-batch reads the pending readings of just its sensors from an
-    incrementally stored state (:mod:`eventide.streaming.state`) and the running
-    maximum its predecessor left, writes its readings and decided markers to its own
-    output partition, and stores its sensors' new pending readings. A retried batch
-    rewrites exactly those partitions, so nothing is written twice. Call
-    :func:`finish_replay_stream` after the input ends to fire the remaining deadlines.
-    With ``trace`` every reading that raises the zero-delay watermark is also written
-    to ``work_dir/trace``. Readings must arrive in ``seq`` order across batches.
-    """
-    spark = readings.sparkSession
-    state = KeyedBatchState(spark, f"{work_dir}/pending", ["id"])
-    carry_path, out_path, scan_path = f"{work_dir}/carry", f"{work_dir}/out", f"{work_dir}/scan"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.where(F.col("id").isNotNull()).select("id").distinct()
-        pending = state.read(batch_id, keys=touched)
-        carry = read_batch_before(spark, carry_path, batch_id)
-        # The scan is written once; output and new state are read from it.
-        _write_partition(replay_scan(batch, pending, carry, delay_ms, timeout_ms), scan_path, batch_id)
-        scan = spark.read.parquet(f"{scan_path}/batch_id={batch_id}")
-        out, new_pending, new_carry = replay_outputs(batch, scan, carry, timeout_ms)
-        _write_partition(out, out_path, batch_id)
-        if trace:
-            _write_partition(watermark_trace_batch(batch, carry), f"{work_dir}/trace", batch_id)
-        state.write(batch_id, new_pending)
-        _write_partition(new_carry, carry_path, batch_id)
-
-    writer = (readings.writeStream.foreachBatch(process)
-              .option("checkpointLocation", f"{work_dir}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=trigger_interval)
-    return writer.start()
-
-
-def finish_replay_stream(spark: SparkSession, work_dir: str,
-                         timeout_ms: int = TIMEOUT_MS) -> DataFrame:
-    """Fire the deadlines left at end of input and return all output rows."""
-    out_path = f"{work_dir}/out"
-    pending = KeyedBatchState(spark, f"{work_dir}/pending", ["id"]).read(None)
-    if pending is not None:
-        _write_partition(final_markers(pending, timeout_ms), out_path, -1)
-    return spark.read.parquet(out_path).drop("batch_id")
-
-
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    batch_partition_writer(path)(df, batch_id)
