@@ -28,7 +28,7 @@ def file_path_of_metadata() -> F.Column:
 
 
 def _reader(spark: SparkSession, streaming: bool, name_glob: str | None,
-            max_files_per_trigger: int | None):
+            max_files_per_trigger: int | None, max_bytes_per_trigger: int | None):
     reader = spark.readStream if streaming else spark.read
     reader = (reader.format("text").option("lineSep", "\n")
               .option("recursiveFileLookup", "true"))
@@ -36,21 +36,25 @@ def _reader(spark: SparkSession, streaming: bool, name_glob: str | None,
         reader = reader.option("pathGlobFilter", name_glob)
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif streaming and max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader
 
 
 def scan_log_directory(spark: SparkSession, directory: str, pattern: str = LOG_PATH_PATTERN,
                        streaming: bool = False, name_glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       max_bytes_per_trigger: int | None = 1 << 30) -> DataFrame:
     """Raw lines of the matching files under ``directory``.
 
     Columns: ``record``, ``file_path``, ``file_time`` (modification time, the moment
     the file appeared) and two position columns that :func:`with_line_numbers` turns
-    into line numbers. With ``streaming`` each file is read once, as it appears.
+    into line numbers. With ``streaming`` each file is read once, as it appears, in batches of
+    about ``max_bytes_per_trigger``, or of a number of files if that is given.
     ``name_glob`` skips files by name before they are opened; use it only if no wanted
     path fails it.
     """
-    df = _reader(spark, streaming, name_glob, max_files_per_trigger).load(directory)
+    df = _reader(spark, streaming, name_glob, max_files_per_trigger, max_bytes_per_trigger).load(directory)
     df = df.select(F.col("value").alias("record"), file_path_of_metadata().alias("file_path"),
                    F.col("_metadata.file_modification_time").alias("file_time"),
                    F.col("_metadata.file_block_start").alias("_split_start"))

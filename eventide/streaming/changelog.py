@@ -1,38 +1,61 @@
-"""Following a keyed table as a stream of per-commit changes.
-
-The follower reads the keyed table's change rows as they are committed. Each
-micro-batch compares the table after each of its commits with the table before,
-starting from the table the previous batch left behind, and emits the net changes
-(``+I``, ``-U``/``+U``, ``-D``). Each id's last change is stored incrementally
-(:mod:`eventide.streaming.state`), and only the ids a batch touches are read and written.
-A retried batch therefore recomputes the same output, and changes that were loaded into
-the table again are told by their ``change_seq`` and add nothing.
+"""Following a keyed table as a stream of net changes per commit.
+
+The follower reads the table's change rows as they are committed and keeps what each id holds in
+Spark's state store. It may start with the table's creation, or late, when the table already holds
+rows: then it begins with those rows, the state store starts from them instead of from nothing, and
+older commits are never read again.
+
+The change with the largest ``change_seq`` decides, even if it came in an earlier commit. Changes that
+are loaded again therefore add nothing. A commit's changes must arrive together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import groupby
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from eventide.functions.records import json_bytes, long_key_bytes
-from eventide.operators.changelog import holds, table_diff_per_commit
+from eventide.operators.changelog import HOLDING_OPS, holds
 from eventide.streaming.sinks import batch_partition_writer, topic_sink
-from eventide.streaming.state import KeyedBatchState
 
+DIFF_SCHEMA = "commit_id long, id long, op string, json string"
 
-def follow_batch(changes: DataFrame, seen: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """(net changes per commit of this batch, the last change of each id that it changed).
 
-    ``seen`` (id, change_seq, op, json) is the last change of each id before the batch.
-    """
-    prior = None
-    if seen is not None:
-        newest = seen.select("id", F.col("change_seq").alias("_seen"))
-        changes = (changes.join(newest, "id", "left")
-                   .where(F.col("_seen").isNull() | (F.col("change_seq") > F.col("_seen"))).drop("_seen"))
-        prior = seen.where(holds("op")).select("id", "json")
-    last = changes.groupBy("id").agg(F.max_by(F.struct("change_seq", "op", "json"), "change_seq").alias("c"))
-    return table_diff_per_commit(changes, prior), last.select("id", "c.*")
+class NetChanges(StatefulProcessor):
+    """Turns an id's changes into what each commit did to its row."""
+
+    def init(self, handle) -> None:
+        self.last = handle.getValueState("last_change", "change_seq long, held boolean, json string")
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.last.update((initialState.change_seq, initialState.op in HOLDING_OPS, initialState.json))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        def row(op: str, json: str | None) -> Row:
+            return Row(commit_id=commit, id=key[0], op=op, json=json)
+
+        seq, held, json = self.last.get() or (None, False, None)
+        for commit, changes in groupby(sorted(rows, key=lambda r: (r.commit_id, r.change_seq)), lambda r: r.commit_id):
+            *_, newest = changes
+            if seq is not None and newest.change_seq <= seq:
+                continue
+            now = newest.op in HOLDING_OPS
+            if held and not now:
+                yield row("-D", json)
+            elif now and not held:
+                yield row("+I", newest.json)
+            elif now and newest.json != json:
+                yield row("-U", json)
+                yield row("+U", newest.json)
+            seq, held, json = newest.change_seq, now, newest.json
+        self.last.update((seq, held, json))
+
+    def close(self) -> None:
+        pass
 
 
 def constant_key_records(diff: DataFrame, key: int = 1) -> DataFrame:
@@ -44,32 +67,36 @@ def constant_key_records(diff: DataFrame, key: int = 1) -> DataFrame:
     return rows.select("commit_id", long_key_bytes("id").alias("key"), value.alias("value"))
 
 
-def start_follow_keyed_table(changes: DataFrame, work_dir: str, records_key: int | None = None,
-                             available_now: bool = True, interval: str = "1 second",
-                             topic: str = "test_p1", kafka_options: dict | None = None):
+def start_follow_keyed_table(changes: DataFrame, work_dir: str, start: tuple[int, DataFrame] | None = None,
+                             records_key: int | None = None, available_now: bool = True,
+                             interval: str = "1 second", topic: str = "test_p1",
+                             kafka_options: dict | None = None) -> StreamingQuery:
     """Follow a stream of keyed-table change rows; net changes go to ``work_dir/out``.
 
+    ``start`` is the commit to start after and the changes (id, change_seq, op, json) that decide each id
+    then. The rows held at that time are written first, as ``+I`` of that commit.
+
     With ``records_key`` the output is instead upsert-topic records with that constant
     key (``work_dir/out`` then acts as the topic's record log); with ``kafka_options``
     they are also published to ``topic``, each batch reduced to its last record per key.
     """
-    spark = changes.sparkSession
-    state = KeyedBatchState(spark, f"{work_dir}/table", ["id"])
-    out_path = f"{work_dir}/out"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            diff, last = follow_batch(batch, state.read(batch_id, keys=batch.select("id").distinct()))
-            out = diff if records_key is None else constant_key_records(diff, records_key)
-            batch_partition_writer(out_path)(out, batch_id)
-            state.write(batch_id, last)
-            if records_key is not None and kafka_options:
-                topic_sink(topic, kafka_options=kafka_options, order="commit_id")(out, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = changes.writeStream.foreachBatch(process).option("checkpointLocation",
-                                                              f"{work_dir}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    write = batch_partition_writer(f"{work_dir}/out")
+    changes = changes.select("commit_id", "change_seq", "op", "id", "json")
+    initial = None
+
+    def put(diff: DataFrame, batch_id: int) -> None:
+        if records_key is None:
+            return write(diff, batch_id)
+        records = constant_key_records(diff, records_key)
+        write(records, batch_id)
+        if kafka_options:
+            topic_sink(topic, kafka_options=kafka_options, order="commit_id")(records, batch_id)
+
+    if start is not None:
+        commit, last = start
+        put(last.where(holds("op")).select(F.lit(commit).cast("long").alias("commit_id"), "id",
+                                           F.lit("+I").alias("op"), "json"), -1)  # the same rows at every start
+        changes, initial = changes.where(F.col("commit_id") > commit), last.groupBy("id")
+    diff = changes.groupBy("id").transformWithState(NetChanges(), DIFF_SCHEMA, "append", "none", initialState=initial)
+    writer = diff.writeStream.foreachBatch(put).option("checkpointLocation", f"{work_dir}/checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()

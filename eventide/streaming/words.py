@@ -4,26 +4,26 @@
   aggregation before the shuffle, checkpointed state, update output mode). The
   updates go to a batch-partitioned table; the current totals are each word's latest
   update (:func:`latest_totals`).
-* :func:`start_running_word_count` emits, for every token, the count of its word so
-  far. Each micro-batch numbers its lines, computes a running count per word over
-  (word, line-range) segments, adds the earlier totals of just the words it holds
-  and stores their new totals incrementally (:mod:`eventide.streaming.state`); both
-  outputs live in per-batch partitions, so a retried batch rewrites rather than
-  repeats.
+* :func:`start_numbered_lines` and :func:`start_running_word_count` emit, for every token, the count
+  of its word so far. The first stores each new line once, with its number. The second keeps totals per
+  word in Spark's state store. When these rise, it numbers the occurrences of each word among the new
+  lines, over ranges of lines so that no word ends up in one task, and counts on from the total before.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.ordered import running_count_in_key
 from eventide.operators.words import tokens
 from eventide.sources.logs import with_line_numbers
-from eventide.streaming.sinks import batch_partition_writer
-from eventide.streaming.state import KeyedBatchState
+from eventide.streaming.sinks import batch_partition_writer, read_batch_before
 
-LINE_BITS = 32
+# A line's key: its batch, its file's rank in the batch, and its number in the file.
+LINE_BITS, BATCH_SHIFT = 28, 44
+LINE_SCHEMA = "file_path string, file_time timestamp, line_no int, record string, line_key long, batch_id long"
 
 
 def word_totals(lines: DataFrame) -> DataFrame:
@@ -61,42 +61,54 @@ def ordered_lines(lines: DataFrame) -> DataFrame:
                           + F.col("line_no")).drop("_file_rank")
 
 
-def running_word_count_batch(lines: DataFrame, state: KeyedBatchState | None,
-                             batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """(token rows with the running count of their word, new totals of the words in
-    this batch), reading earlier totals of only those words from ``state``."""
-    t = tokens(ordered_lines(lines), ("file_path", "file_time", "line_no", "line_key"),
-               with_pos=True)
-    rc = running_count_in_key(t, ["word"], ["line_key", "pos"], "_in_batch")
-    batch_totals = t.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
-    prior = None if state is None else state.read(batch_id, keys=batch_totals)
-    if prior is None:
-        rows = rc.withColumn("count", F.col("_in_batch"))
-        totals = batch_totals.select("word", F.col("_n").alias("count"))
-    else:
-        prior = prior.withColumnRenamed("count", "_prior")
-        rows = (rc.join(prior, "word", "left")
-                .withColumn("count", F.coalesce("_prior", F.lit(0)) + F.col("_in_batch")))
-        totals = (batch_totals.join(prior, "word", "left")
-                  .select("word", (F.coalesce("_prior", F.lit(0)) + F.col("_n")).alias("count")))
-    rows = rows.select("file_path", "file_time", "line_no", F.col("pos").cast("int").alias("pos"),
-                       "word", F.col("count").cast("long").alias("count"))
-    return rows, totals.select("word", F.col("count").cast("long").alias("count"))
-
-
-def start_running_word_count(lines: DataFrame, work_dir: str, available_now: bool = True,
-                             poll: str = "5 seconds"):
-    """Run the per-occurrence running word count; rows go to ``work_dir/out``."""
-    spark = lines.sparkSession
-    state = KeyedBatchState(spark, f"{work_dir}/totals", ["word"])
-    out_path = f"{work_dir}/out"
+def _stored_lines(spark: SparkSession, work_dir: str, batch_id: int | None = None) -> DataFrame | None:
+    """The lines of one batch, or of all; None if there are none yet."""
+    part = "" if batch_id is None else f"/batch_id={batch_id}"
+    try:
+        return spark.read.parquet(f"{work_dir}/lines{part}")
+    except AnalysisException:
+        return None
+
+
+def start_numbered_lines(lines: DataFrame, work_dir: str, available_now: bool = True, poll: str = "5 seconds"):
+    """Store each new line with its position in arrival order under ``work_dir/lines``."""
+    spark, write = lines.sparkSession, batch_partition_writer(f"{work_dir}/lines")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows, totals = running_word_count_batch(batch, state, batch_id)
-        batch_partition_writer(out_path)(rows, batch_id)
-        state.write(batch_id, totals)
+        # A stored batch is whole. It stays as it is if the stream tries it again, so that none of its
+        # files is counted twice.
+        if _stored_lines(spark, work_dir, batch_id) is None:
+            write(ordered_lines(batch), batch_id)
 
-    writer = lines.writeStream.foreachBatch(process).option("checkpointLocation",
-                                                            f"{work_dir}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=poll)
-    return writer.start()
+    return _start(lines.writeStream.foreachBatch(process), f"{work_dir}/lines-checkpoint", available_now, poll)
+
+
+def _start(writer, checkpoint: str, available_now: bool, poll: str):
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=poll)).start()
+
+
+def start_running_word_count(spark: SparkSession, work_dir: str, available_now: bool = True, poll: str = "5 seconds"):
+    """Run the per-occurrence running word count over the stored lines; rows go to ``work_dir/out``."""
+    write, totals_path = batch_partition_writer(f"{work_dir}/out"), f"{work_dir}/totals"
+    lines = spark.readStream.schema(LINE_SCHEMA).parquet(f"{work_dir}/lines")
+    totals = tokens(lines, ("batch_id",)).groupBy("word").agg(F.count(F.lit(1)).alias("total"), F.max("batch_id").alias("newest"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch_partition_writer(totals_path)(batch.withColumnRenamed("newest", "lines_upto"), batch_id)
+        now = spark.read.parquet(f"{totals_path}/batch_id={batch_id}")
+        before = read_batch_before(spark, totals_path, batch_id)
+        counted = -1 if before is None else before.agg(F.max("lines_upto")).first()[0]
+        upto = now.agg(F.max("lines_upto")).first()[0]
+        new = _stored_lines(spark, work_dir).where((F.col("batch_id") > counted) & (F.col("batch_id") <= upto))
+        # Lines are in order within their batch, and batches follow each other.
+        new = new.withColumn("line_key", F.shiftleft("batch_id", BATCH_SHIFT) + F.col("line_key"))
+        found = tokens(new, ("file_path", "file_time", "line_no", "line_key"), with_pos=True)
+        ranked = running_count_in_key(found, ["word"], ["line_key", "pos"], "_rank")
+        start = (found.groupBy("word").agg(F.count(F.lit(1)).alias("_n")).join(now, "word")
+                 .select("word", (F.col("total") - F.col("_n")).alias("_before")))
+        write(ranked.join(start, "word").select(
+            "file_path", "file_time", "line_no", F.col("pos").cast("int").alias("pos"), "word",
+            (F.col("_before") + F.col("_rank")).alias("count")), batch_id)
+
+    return _start(totals.writeStream.outputMode("update").foreachBatch(process), f"{work_dir}/checkpoint", available_now, poll)

@@ -1,12 +1,9 @@
 """Late window repair, reading validation and keyed-table following on small made-up rows."""
 
-from pyspark.sql import functions as F
-
-from eventide.operators.changelog import CHANGE_COLUMNS
 from eventide.operators.readings import late_window_repairs, window_stats, with_repairs
 from eventide.plans.sensors import validate_into_tables
 from eventide.session import new_work_dir
-from eventide.streaming.changelog import follow_batch
+from eventide.streaming.changelog import start_follow_keyed_table
 
 READINGS = "seq long, id string, timestamp long, measure double"
 
@@ -33,13 +30,12 @@ def test_clean_and_quarantined_readings_are_stored_apart(spark):
 
 def test_changes_seen_before_add_nothing(spark):
     schema = "change_seq long, commit_id long, committed_at timestamp, op string, id long, json string"
-    rows = spark.createDataFrame([(1, 1, None, "+I", 7, "x"), (2, 2, None, "-D", 7, "x"), (3, 2, None, "+I", 8, None)],
-                                 schema).select(CHANGE_COLUMNS)
-    diff, last = follow_batch(rows, None)
-    assert sorted((r.commit_id, r.id, r.op) for r in diff.collect()) == [(1, 7, "+I"), (2, 7, "-D"), (2, 8, "+I")]
-    again, _ = follow_batch(rows, last)
-    assert again.isEmpty()
-    later = rows.where("change_seq = 3").withColumns({"change_seq": F.lit(4).cast("long"), "json": F.lit("y"),
-                                                     "commit_id": F.lit(3).cast("long")})
-    diff, _ = follow_batch(later, last)
-    assert sorted((r.op, r.json) for r in diff.collect()) == [("+U", "y"), ("-U", None)]
+    rows = [(1, 1, None, "+I", 7, "x"), (2, 2, None, "-D", 7, "x"), (3, 2, None, "+I", 8, None)]
+    wd = new_work_dir(spark, "follow-test")
+    for part in (rows, rows, [(4, 3, None, "+I", 8, "y")]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{wd}/in")
+        query = start_follow_keyed_table(spark.readStream.schema(schema).parquet(f"{wd}/in"), wd)
+        query.awaitTermination()
+    diff = spark.read.parquet(f"{wd}/out").collect()
+    assert sorted((r.commit_id, r.id, r.op, r.json or "") for r in diff) == [
+        (1, 7, "+I", "x"), (2, 7, "-D", "x"), (2, 8, "+I", ""), (3, 8, "+U", "y"), (3, 8, "-U", "")]

@@ -136,10 +136,12 @@ def test_running_word_count_stream_matches_batch(spark):
     root = f"{wd}/logs"
     write_log(root, "d/logs_1.json", ["a b a", "the the"])
     src = scan_log_directory(spark, root, streaming=True, max_files_per_trigger=1)
-    run(words.start_running_word_count(src, wd))
+    run(words.start_numbered_lines(src, wd))
+    run(words.start_running_word_count(spark, wd))
     write_log(root, "d/logs_2.json", ["a  the", ""])
     src = scan_log_directory(spark, root, streaming=True, max_files_per_trigger=1)
-    run(words.start_running_word_count(src, wd))
+    run(words.start_numbered_lines(src, wd))
+    run(words.start_running_word_count(spark, wd))
     out = spark.read.parquet(f"{wd}/out").orderBy("batch_id", "line_no", "pos").collect()
     assert [(r.word, r["count"]) for r in out] == [
         ("a", 1), ("b", 1), ("a", 2), ("the", 1), ("the", 2), ("a", 3), ("", 1), ("the", 3), ("", 2)]
@@ -259,26 +261,3 @@ def test_live_tumbling_word_count_by_file_time(spark):
     got = sorted((r.window_start.second, r.word, r["count"]) for r in spark.read.parquet(f"{wd}/out").collect())
     # The last window stays open: nothing later has passed its end.
     assert got == [(0, "a", 2), (0, "b", 1), (5, "b", 1)]
-
-
-def test_incremental_state_with_compaction_and_deletes(spark):
-    from eventide.streaming.state import KeyedBatchState
-
-    wd = new_work_dir(spark, "state-test")
-    st_ = KeyedBatchState(spark, f"{wd}/s", ["k"], compact_every=2)
-
-    def df(rows):
-        return spark.createDataFrame(rows, "k string, v long")
-
-    def keys(ks):
-        return spark.createDataFrame([(k,) for k in ks], "k string")
-
-    st_.write(0, df([("a", 1), ("b", 1)]))
-    st_.write(1, df([("a", 2)]), deleted=keys(["b"]))
-    st_.write(2, df([("c", 3)]))
-    st_.write(2, df([("c", 3)]))  # a retried batch
-    st_.write(3, df([("b", 4)]))
-    assert sorted(map(tuple, st_.read(None).collect())) == [("a", 2), ("b", 4), ("c", 3)]
-    assert sorted(map(tuple, st_.read(2).collect())) == [("a", 2)]
-    assert sorted(map(tuple, st_.read(4, keys=keys(["b", "z"])).collect())) == [("b", 4)]
-    assert st_.read(0) is None or st_.read(0).count() == 0
