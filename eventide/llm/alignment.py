@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from eventide.llm.texts import mix, text_chunks
+from eventide.llm.texts import byte_letters, mix, text_chunks
 from eventide.session import ROW_KEY, new_work_dir, with_row_keys
 
 SHARDS = 128
@@ -62,7 +62,7 @@ class Tokenizers:
         import tiktoken
 
         spec = json.loads(byte_spec)
-        letters = _byte_letters()
+        letters = byte_letters()
         special = {t["content"] for t in spec.get("added_tokens", [])}
         ranks = {bytes(letters[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
         merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in spec["model"]["merges"]]
@@ -91,14 +91,6 @@ def _tokenizers(byte_spec: str, piece_model: bytes) -> Tokenizers:
     return Tokenizers(byte_spec, piece_model)
 
 
-def _byte_letters() -> dict[str, int]:
-    """The byte that each letter of a byte-level vocabulary stands for: printable bytes are
-    written as themselves, the others as the letters from 256 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """All positions of ranges, one range after the other."""
     before = np.cumsum(size) - size

@@ -29,8 +29,8 @@ from eventide.llm.texts import text_chunks
 
 SPACE = "▁"
 CHUNK_BYTES = 1 << 22
-KEPT_FITS = 1 << 20
-KEPT_WORDS = 300_000
+KEPT_FITS = 1 << 19
+KEPT_WORDS = 150_000
 UNKNOWN = -1
 EACH_BYTE = "mark-each-byte"
 NORMAL, BYTE = 1, 6  # kinds of pieces in a model file

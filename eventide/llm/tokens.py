@@ -11,6 +11,7 @@ Null text has no tokens but its end id. An empty table gives an empty dataset.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
@@ -25,12 +26,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm import coder
-from eventide.llm.texts import text_chunks
+from eventide.llm.texts import byte_letters, text_chunks
 from eventide.session import new_work_dir
 
 SEGMENT_IDS = coder.BLOCK_IDS * coder.LANES
 TOKENIZER_FILE = "word_bpe_49k.json"
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Lower-case Latin letters, then any ASCII punctuation but the apostrophe, which can start a suffix.
 PLAIN_WORD = re.compile(r"([a-z\xdf-\xf6\xf8-\xff]+)([!-&(-/:-@\[-`{-~]*)")
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -40,46 +42,69 @@ SEGMENT = ("first_id long, part int, doc_ids array<long>, n_tokens array<int>, n
 
 class WordEncoder:
     """Encodes texts word by word, for a lower-casing byte-level tokenizer that drops white space
-    and keeps runs of letters and of punctuation apart.
+    and keeps runs of letters and of punctuation apart; others are refused.
 
     Such a tokenizer gives the same ids for a text as for its words one after the other.
     Words are therefore looked up instead of being encoded again. Lower-case words of Latin
-    letters need no normalising, so they go straight to the tokenizer's model.
+    letters need no normalising, so they are merged many at a time, with a zero byte for the
+    mark that ends a word.
     """
 
     def __init__(self, spec: str):
+        import tiktoken
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(spec)
-        self.model = self.tokenizer.model
-        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.letters = {c: as_bytes(chr(c))[0][0] for c in range(0xDF, 0x100)}
+        rules = json.loads(spec)
+        model, end = rules["model"], rules["model"].get("end_of_word_suffix")
+        steps = [(rules["normalizer"] or {}).get("normalizers", []), (rules["pre_tokenizer"] or {}).get("pretokenizers", [])]
+        kinds = [step["type"] for part in steps for step in part]
+        special = {t["content"] for t in rules["added_tokens"]}
+        letters = byte_letters()
+
+        def as_bytes(token: str) -> bytes:
+            return bytes(letters[c] for c in token.removesuffix(end)) + (b"\0" if token.endswith(end) else b"")
+
+        if kinds != ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"] or not end or \
+                steps[-1][0]["pattern"] != {"Regex": SPLIT}:
+            raise ValueError("needs a lower-casing byte-level tokenizer that drops white space")
+        ranks = {as_bytes(t): i for t, i in model["vocab"].items() if t not in special}
+        merged = [ranks[as_bytes("".join(m) if isinstance(m, list) else m.replace(" ", ""))] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("needs a tokenizer with ids in merge order")
+        self.merger = tiktoken.Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
+        self.ends_word = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends_word[[i for t, i in ranks.items() if t[-1:] == b"\0" and len(t) > 1]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the words met so far."""
         self.known: dict[str, bytes] = {"": b""}
-        self.older: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {"": b""}
 
-    def _plain(self, word: str) -> bytes:
-        return _packed([t.id for t in self.model.tokenize(word.translate(self.letters))])
+    def _plain(self, words: Sequence[str]) -> list[bytes]:
+        ids = self.merger.encode_to_numpy("".join([w + "\0" for w in words]), disallowed_special=())
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        data = ids.astype("<u4").tobytes()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
 
     def _learn(self, words: Iterable[str]) -> None:
-        known, older, marks, rest = self.known, self.older, self.marks, []
+        known, marks = self.known, self.marks
+        plain, rest = [], []
         for word in words:
-            ids = older.get(word)
-            if ids is None:
-                found = PLAIN_WORD.fullmatch(word)
-                if not found:
-                    rest.append(word)
-                    continue
-                letters, tail = found.groups()
-                ids = known.get(letters) or older.get(letters) or self._plain(letters)
-                if tail:
-                    known[letters] = ids
-                    if tail not in marks:
-                        marks[tail] = _packed(self.tokenizer.encode(tail, add_special_tokens=False).ids)
-                    ids += marks[tail]
-            known[word] = ids
+            found = PLAIN_WORD.fullmatch(word)
+            if found:
+                plain.append((word, *found.groups()))
+            else:
+                rest.append(word)
+        new = list({letters for _, letters, _ in plain}.difference(known))
+        known.update(zip(new, self._plain(new)))
+        for word, letters, tail in plain:
+            if tail:
+                if tail not in marks:
+                    marks[tail] = _packed(self.tokenizer.encode(tail, add_special_tokens=False).ids)
+                known[word] = known[letters] + marks[tail]
         for word, got in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             known[word] = _packed(got.ids)
 
@@ -88,8 +113,8 @@ class WordEncoder:
         # Special tokens are written in one case, so texts that may hold one stay as they are.
         words = [(t if b"<|" in t else t.translate(LOWER)).replace(b"\n", b" ").decode().split(" ")
                  for t in texts]
-        if len(self.known) > KEPT_WORDS:  # what is still in use moves on from the older words
-            self.known, self.older, self.marks = {"": b""}, self.known, {"": b""}
+        if len(self.known) > KEPT_WORDS:
+            self.forget()
         self._learn(set(chain.from_iterable(words)).difference(self.known))
         last, find = _packed([end]), self.known.__getitem__
         return [b"".join(map(find, w)) + last for w in words]
@@ -143,6 +168,7 @@ def write_tokens(docs: DataFrame, path: str, spec: str, end: int = 1, text: str
                     doc_ids.append(names[chunk.row + k])
                     ids.append(got)
                     held += len(got) // 4
+        encoder.forget()  # Spark keeps its Python workers for other jobs
         if ids:
             yield _row(part, doc_ids, ids)
 

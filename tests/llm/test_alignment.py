@@ -7,6 +7,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from eventide.llm import alignment
+from eventide.llm.texts import byte_letters
 from tests.llm.samples import by_id, documents, texts
 
 SPACED = ["a  b", " a", "a ", "a \n b", "\n a\t \nb", "x  y", "a\n\n  b", "  ", "it's  'tis", "under▁score",
@@ -25,7 +26,7 @@ def plain(values, byte_spec, model):
     first = Tokenizer.from_str(byte_spec)
     first.encode_special_tokens = True
     second = sentencepiece.SentencePieceProcessor(model_proto=model)
-    letters = alignment._byte_letters()
+    letters = byte_letters()
     out = []
     for text in values:
         groups = []

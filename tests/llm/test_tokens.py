@@ -1,3 +1,4 @@
+import os
 import zlib
 
 import numpy as np
@@ -54,3 +55,8 @@ def test_copies_of_a_long_document(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert tokens.tokenise(documents(spark, []), tokens.tokenizer_spec()).collect() == []
+
+
+def test_other_tokenizers_are_refused():
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as f, pytest.raises(ValueError):
+        tokens.WordEncoder(f.read())
