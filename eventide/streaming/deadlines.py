@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
@@ -42,19 +42,34 @@ def _marker(seq, id, timestamp):
                     F.lit(MARKER_MEASURE).alias("measure"), F.lit(True).alias("is_timeout"))
 
 
-def settle_batch(batch: DataFrame, top: int | None, delay_ms: int, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
+def clock_tick(arrived: str | Column | None = None, every_ms: int = 100) -> Column:
+    """The stretch of the clock in which a reading arrived, by its arrival time or else by now."""
+    at = F.current_timestamp() if arrived is None else arrived
+    return F.floor(F.unix_millis(at) / every_ms)
+
+
+def settle_batch(batch: DataFrame, top: int | None, delay_ms: int, timeout_ms: int = TIMEOUT_MS,
+                 tick: Column | None = None) -> DataFrame:
     """The timed readings of one micro-batch with what is known of them.
 
     ``top`` is the largest event time of earlier batches. Adds ``met``, the watermark each reading met;
     ``top``, the largest event time up to and with it; ``raised``, whether it raised the watermark;
     ``is_first``, whether it is its sensor's first of the batch; and ``marker``, the marker of the
     sensor's previous reading if that one's deadline had passed.
+
+    With ``tick`` the watermark rises by the clock: the readings of a tick all meet what it was when
+    the tick began. A new batch begins a new tick.
     """
-    timed = batch.where(F.col("timestamp").isNotNull() & F.col("id").isNotNull()).select(READING_COLUMNS)
+    timed = batch.where(F.col("timestamp").isNotNull() & F.col("id").isNotNull()).select(
+        *READING_COLUMNS, F.lit(None).alias("_tick") if tick is None else tick.alias("_tick"))
     timed = add_order_buckets(timed, "seq", "_range", min_buckets=parallel_buckets(batch))
     timed = with_max_before(timed, "_before", bucket_col="_range")
     before = F.greatest("_before", F.lit(top).cast("long"))
-    timed = (timed.withColumn("_before", before).withColumn("met", F.col("_before") - F.lit(delay_ms + 1))
+    timed = timed.withColumn("_before", before)
+    risen = F.col("_before")
+    if tick is not None:
+        risen = F.first("_before").over(Window.partitionBy("_tick").orderBy("seq"))
+    timed = (timed.withColumn("met", risen - F.lit(delay_ms + 1))
              .withColumn("top", F.greatest("_before", "timestamp"))
              .withColumn("raised", F.col("_before").isNull() | (F.col("timestamp") > F.col("_before"))))
     known = neighbour_in_key(timed, ["id"], ["seq"], ["seq", "timestamp", "met"], "prev", prefix="prev_",
@@ -71,9 +86,11 @@ def _passed(watermark, deadline, met):
 
 
 def start_readings(readings: DataFrame, work_dir: str, delay_ms: int, timeout_ms: int = TIMEOUT_MS,
-                   available_now: bool = True, interval: str = "1 second", trace: bool = False) -> StreamingQuery:
+                   available_now: bool = True, interval: str = "1 second", trace: bool = False,
+                   tick: Column | None = None) -> StreamingQuery:
     """Pass readings on to ``work_dir/out`` with the markers that their own batch settles.
 
+    Every reading raises the watermark, or with ``tick`` (see :func:`clock_tick`) the clock does.
     With ``trace`` the readings that raised the watermark are written to ``work_dir/trace``.
     """
     spark = readings.sparkSession
@@ -82,7 +99,7 @@ def start_readings(readings: DataFrame, work_dir: str, delay_ms: int, timeout_ms
     def process(batch: DataFrame, batch_id: int) -> None:
         before = read_batch_before(spark, ends_path, batch_id)
         top = None if before is None else before.agg(F.max("top")).first()[0]
-        known = settle_batch(batch, top, delay_ms, timeout_ms).persist()
+        known = settle_batch(batch, top, delay_ms, timeout_ms, tick).persist()
         try:
             passed_on = batch.where(F.col("id").isNotNull()).select(*READING_COLUMNS, F.lit(False).alias("is_timeout"))
             markers = known.where(F.col("marker").isNotNull()).select("marker.*")

@@ -86,6 +86,19 @@ def test_deadline_detector_equals_replay_rule(spark, delay, rows, cuts):
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
 
 
+def test_watermark_raised_by_the_clock(spark):
+    # The clock is set by the rows: twenty places in the arrival order take 100 ms.
+    rows = random_readings(120, 6)
+    wd = new_work_dir(spark, "clock-test")
+    stage(spark, f"{wd}/in", [rows[:50], rows[50:]])
+    tick = deadlines.clock_tick(F.timestamp_millis(F.col("seq") * 5))
+    streamed = detect(spark, wd, 100, tick=tick)
+    batch = T.replay_timeout(spark.createDataFrame(rows, SCHEMA), delay=100, advance_every=20)
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
+    every = T.replay_timeout(spark.createDataFrame(rows, SCHEMA), delay=100)
+    assert marker_set(every) != marker_set(batch)
+
+
 def test_detector_remembers_last_readings(spark):
     wd = new_work_dir(spark, "remember-test")
     rows = random_readings(80, 8)
