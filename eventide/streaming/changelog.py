@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from eventide.functions.records import json_bytes, long_key_bytes
 from eventide.operators.changelog import HOLDING_OPS, holds
+from eventide.session import rocksdb_state
 from eventide.streaming.sinks import batch_partition_writer, topic_sink
 
 DIFF_SCHEMA = "commit_id long, id long, op string, json string"
@@ -99,4 +100,5 @@ def start_follow_keyed_table(changes: DataFrame, work_dir: str, start: tuple[int
         changes, initial = changes.where(F.col("commit_id") > commit), last.groupBy("id")
     diff = changes.groupBy("id").transformWithState(NetChanges(), DIFF_SCHEMA, "append", "none", initialState=initial)
     writer = diff.writeStream.foreachBatch(put).option("checkpointLocation", f"{work_dir}/checkpoint")
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
+    with rocksdb_state(changes.sparkSession):
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()

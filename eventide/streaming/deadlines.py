@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 from eventide.operators.ordered import add_order_buckets, neighbour_in_key, parallel_buckets
 from eventide.operators.timeouts import MARKER_MEASURE, READING_COLUMNS, TIMEOUT_MS
 from eventide.operators.watermarks import with_max_before
+from eventide.session import rocksdb_state
 from eventide.streaming.sinks import batch_partition_writer, read_batch_before
 
 ENDS_SCHEMA = ("seq long, id string, timestamp long, measure double, met long, top long, "
@@ -188,7 +189,8 @@ def start_deadlines(spark: SparkSession, work_dir: str, delay_ms: int, timeout_m
     write = batch_partition_writer(f"{work_dir}/out")
     # Partitions from -1 down, beside those of the readings.
     writer = markers.writeStream.foreachBatch(lambda batch, batch_id: write(batch, -1 - batch_id))
-    return _start(writer, f"{work_dir}/deadlines-checkpoint", available_now, interval)
+    with rocksdb_state(spark):
+        return _start(writer, f"{work_dir}/deadlines-checkpoint", available_now, interval)
 
 
 def end_of_input(spark: SparkSession, work_dir: str, run) -> DataFrame:
