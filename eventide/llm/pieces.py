@@ -30,7 +30,7 @@ from eventide.llm.texts import text_chunks
 SPACE = "▁"
 CHUNK_BYTES = 1 << 22
 KEPT_FITS = 1 << 19
-KEPT_WORDS = 150_000
+KEPT_WORDS = 200_000
 UNKNOWN = -1
 EACH_BYTE = "mark-each-byte"
 NORMAL, BYTE = 1, 6  # kinds of pieces in a model file
@@ -66,8 +66,9 @@ class PieceTable:
         self.right_end: dict[int, list] = {}
         self.left_end: dict[int, list] = {}
         for i, piece in enumerate(self.text):
-            if piece and self._learn(i, piece):
+            if piece and self._learn(i, piece) and len(piece) > 1:
                 self.matches.add_word(piece, (i, len(piece)))
+        self.single = {t: i for i, t in enumerate(self.text) if len(t) == 1}
         self.matches.make_automaton()
         self.known_fits: dict[int, bool] = {}
         self.known_words: dict[str, list[int]] = {}
@@ -109,10 +110,12 @@ class PieceTable:
     def encode(self, word: str) -> list[int]:
         """The ids of a word, with the marks of the white space before it."""
         known, n = self.known_fits, len(self.text)
-        last, size = [UNKNOWN] * (len(word) + 1), [1] * (len(word) + 1)
+        # Where no longer piece fits, the last piece is a single character.
+        single = self.single.get
+        last, size = [UNKNOWN, *[single(c, UNKNOWN) for c in word]], [1] * (len(word) + 1)
         for at, (piece, length) in self.matches.iter(word):
             end = at + 1
-            if last[end] != UNKNOWN:
+            if size[end] > 1:
                 continue
             before = last[end - length]
             if end > length and before != UNKNOWN:
