@@ -199,6 +199,23 @@ def running_count_in_key(df: DataFrame, keys: Sequence[str], order_cols: Sequenc
     return out.drop(bucket) if added else out
 
 
+def running_xor_in_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
+                       cols: Sequence[str], bucket_col: str | None = None,
+                       rows_per_bucket: int | None = None) -> DataFrame:
+    """Replace each of the whole-number columns ``cols`` by the xor of its values over the key's
+    rows up to this one."""
+    df, bucket, added = _ensure_bucket(df, order_cols, bucket_col, rows_per_bucket, keys)
+    w = _seg_window(keys, bucket, order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = df.withColumns({c: F.bit_xor(c).over(w) for c in cols})
+    before = _bucket_window(keys, bucket).rowsBetween(Window.unboundedPreceding, -1)
+    seg = df.groupBy(*keys, bucket).agg(*[F.bit_xor(c).alias(f"_rx_{c}") for c in cols])
+    seg = seg.select(*keys, bucket, *[F.bit_xor(f"_rx_{c}").over(before).alias(f"_rx_{c}") for c in cols])
+    out = _join_back(inner, seg, keys, bucket)
+    out = out.withColumns({c: F.col(c).bitwiseXOR(F.coalesce(F.col(f"_rx_{c}"), F.lit(0))) for c in cols})
+    out = out.drop(*[f"_rx_{c}" for c in cols])
+    return out.drop(bucket) if added else out
+
+
 def prefix_sum(df: DataFrame, order_cols: Sequence[str], value: str, out_col: str,
                descending: bool = False, inclusive: bool = True,
                rows_per_bucket: int | None = None) -> DataFrame:

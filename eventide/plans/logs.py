@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import words as Wd
+from eventide.operators.copies import file_copies
 from eventide.operators.events import with_events
 from eventide.operators.outages import sensors_at
 from eventide.session import new_work_dir, read_table
@@ -50,6 +51,11 @@ def log_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     return Wd.file_inventory(load_lines(spark, base_dir))
 
 
+def log_file_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The files whose lines another file begins with, so that they aren't counted twice."""
+    return file_copies(load_lines(spark, base_dir))
+
+
 def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return Wd.running_word_count(load_lines(spark, base_dir))
 

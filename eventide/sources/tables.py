@@ -7,7 +7,9 @@ A **keyed table** keeps its changes, not its rows: every load appends a partitio
 ``batch_id=N`` of change rows (a retried load overwrites its own partition, so
 retries write nothing twice), and the table's current rows are the last change per
 key -- a partially aggregated ``max_by``. Parquet tables have no ``PRIMARY KEY`` or
-``MERGE``; the key columns are kept in the table properties.
+``MERGE``; the key columns are kept in the table properties. Changes that later ones
+replaced are removed by rewriting the table once they outnumber its keys, so a long
+stream of changes costs storage for its keys only.
 """
 
 from __future__ import annotations
@@ -174,12 +176,48 @@ class KeyedTable:
     def changes(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def current(self) -> DataFrame:
-        """The table's rows: per key, the last change (by batch, then order) if it
-        leaves the key holding a row."""
+    def _last_changes(self) -> DataFrame:
+        """Each key's last change (by order, then batch), removals too."""
         ch = self.changes()
-        values = [c for c in ch.columns if c not in (*self.key, "op", self.order, "batch_id")]
-        last = ch.groupBy(*self.key).agg(F.max_by(
-            F.struct("op", *values), F.struct(self.order, "batch_id")).alias("_last"))
-        return last.where(F.col("_last.op").isin(*HOLDING_OPS)).select(
-            *self.key, *[F.col(f"_last.{v}").alias(v) for v in values])
+        values = [c for c in ch.columns if c not in (*self.key, "batch_id")]
+        last = F.max_by(F.struct(*values), F.struct(self.order, "batch_id")).alias("_last")
+        return ch.groupBy(*self.key).agg(last).select(*self.key, "_last.*")
+
+    def current(self) -> DataFrame:
+        """The table's rows: per key, the last change if it leaves the key holding a row."""
+        return self._last_changes().where(F.col("op").isin(*HOLDING_OPS)).drop("op", self.order)
+
+    def sizes(self) -> DataFrame:
+        """One row: ``keys`` ever changed, ``rows_held`` now, and ``stored_rows``, outdated ones included."""
+        stored = self.changes().groupBy(*self.key).agg(
+            F.count("*").alias("n"), F.max_by("op", F.struct(self.order, "batch_id")).alias("op"))
+        return stored.agg(F.count("*").alias("keys"), F.count_if(F.col("op").isin(*HOLDING_OPS)).alias("rows_held"),
+                          F.coalesce(F.sum("n"), F.lit(0)).alias("stored_rows"))
+
+    def remove_outdated(self, batch_id: int) -> bool:
+        """Rewrite the table without outdated changes if it holds many; returns whether it did.
+
+        It does once the changes stored before ``batch_id`` outnumber those kept by the last rewrite. The
+        table then never stores more than two changes per key beside that batch, and a change is
+        rewritten few times however long the stream is. A key's last removal is kept, as a change that
+        precedes it may still arrive.
+
+        The kept changes are added before the old partitions are dropped, and a change stored twice counts
+        once. So the table is whole at every moment, also after a failure midway. A query that is
+        still reading dropped files must be run again, and streams that follow the table's files would
+        see kept changes again: follow a :class:`~eventide.sources.history.KeyedHistory` instead. Dropping
+        partitions frees storage only if the table was created without a location.
+        """
+        self.spark.catalog.refreshTable(self.name)
+        stored = {r["batch_id"]: r["count"] for r in self.changes().groupBy("batch_id").count().collect()}
+        newest_rewrite = min([0, *stored])  # rewrites are numbered -1, -2, ...
+        kept = stored[newest_rewrite] if newest_rewrite < 0 else 0
+        if sum(stored.values()) - kept - stored.get(batch_id, 0) <= kept:
+            return False
+        columns = self.spark.table(self.name).columns
+        (self._last_changes().withColumn("batch_id", F.lit(newest_rewrite - 1).cast("long"))
+         .select(*columns).write.insertInto(self.name))
+        drop = ", ".join(f"PARTITION (batch_id = {b})" for b in stored)
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {drop}")
+        self.spark.catalog.refreshTable(self.name)
+        return True

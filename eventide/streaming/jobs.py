@@ -46,13 +46,15 @@ def start_keyed_upsert(generated: DataFrame, table: KeyedTable, key: str, order:
                        commit_interval: str = "10 seconds") -> StreamingQuery:
     """Upsert a stream into a keyed table (last row per key wins) while printing it.
 
-    Rows with a null key cannot be keyed and go to ``rejects_path`` instead.
+    Rows with a null key cannot be keyed and go to ``rejects_path`` instead. Outdated rows are
+    removed from the table as it grows.
     """
     table.create()
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch.where(F.col(key).isNotNull())
                      .select(key, F.col(order).alias(table.order)), batch_id)
+        table.remove_outdated(batch_id)
 
     def reject(batch: DataFrame, batch_id: int) -> None:
         batch_partition_writer(rejects_path)(batch.where(F.col(key).isNull()), batch_id)
@@ -62,6 +64,29 @@ def start_keyed_upsert(generated: DataFrame, table: KeyedTable, key: str, order:
     return _trigger(writer, available_now, commit_interval).start()
 
 
+def start_changelog_load(changes: DataFrame, table: KeyedTable, report_path: str, checkpoint: str,
+                         available_now: bool = False, commit_interval: str = "10 seconds") -> StreamingQuery:
+    """Load a stream of changes into a keyed table whose storage stays in proportion to its keys.
+
+    A key's change with the largest order decides, even if it came in an earlier batch. Of each
+    batch only the last change per key is stored, and outdated changes are removed as the table grows.
+    ``report_path`` gets a row per batch: its ``last_commit`` and the table's sizes after it.
+    """
+    table.create()
+    values = [c for c in changes.columns if c not in table.key]
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        last = batch.groupBy(*table.key).agg(F.max_by(F.struct(*values), table.order).alias("_last"))
+        table.write_changes(last.select(*table.key, "_last.*"), batch_id)
+        table.remove_outdated(batch_id)
+        commit = batch.agg(F.max("commit_id")).first()[0]
+        batch_partition_writer(report_path)(
+            table.sizes().withColumn("last_commit", F.lit(commit).cast("long")), batch_id)
+
+    writer = changes.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, commit_interval).start()
+
+
 def start_append_load(generated: DataFrame, table: str, checkpoint: str,
                       available_now: bool = False,
                       commit_interval: str = "5 seconds") -> StreamingQuery:

@@ -11,6 +11,7 @@ from eventide.sources import tables as Tb
 from eventide.sources.generator import generated_rows, stop_after
 from eventide.sources.history import KeyedHistory
 from eventide.streaming.changelog import start_follow_keyed_table
+from eventide.streaming.jobs import start_changelog_load
 from eventide.streaming.loads import start_load
 from tests.test_streaming import run
 
@@ -143,3 +144,27 @@ def test_live_generator_stops_at_its_last_row(spark):
     stop_after(query, 12)
     assert time.time() * 1000 >= start + 11 * 200
     assert sorted(r.row_no for r in spark.table("live_rows").collect()) == list(range(12))
+
+
+def test_storage_of_a_long_load_stays_bounded(spark):
+    rows = made_up_changes(160, 4)
+    wd = new_work_dir(spark, "bounded-load-test")
+    db = "bounded_" + os.path.basename(wd).replace("-", "_")
+    Tb.create_database(spark, db, f"{wd}/warehouse")
+    table = Tb.KeyedTable(spark, f"{db}.keyed", ["id"], "id BIGINT, json STRING")
+    for batch, lo in enumerate(range(0, 45, 5)):
+        part = [r for r in rows if lo <= r[1] < lo + 5]
+        spark.createDataFrame(part, CHANGES).drop("committed_at").coalesce(1).write.mode("append").parquet(f"{wd}/in")
+        source = spark.readStream.schema(CHANGES).parquet(f"{wd}/in").drop("committed_at")
+        run(start_changelog_load(source, table, f"{wd}/sizes", f"{wd}/checkpoint", available_now=True))
+        want = table_after(rows, lo + 4)
+        assert {r.id: r.json for r in table.current().collect()} == want
+        size = spark.read.parquet(f"{wd}/sizes").where(f"batch_id = {batch}").first()
+        keys = len({r[4] for r in rows if r[1] < lo + 5})
+        assert (size.keys, size.rows_held) == (keys, len(want))
+        assert len(want) <= size.stored_rows <= 2 * keys + len({r[0] for r in part})
+        assert size.stored_rows == sum(spark.read.parquet(f).count() for f in table.changes().inputFiles())
+        # A batch that is tried again after the rewrite changes nothing.
+        table.write_changes(spark.createDataFrame(part, CHANGES), batch)
+        table.remove_outdated(batch)
+        assert {r.id: r.json for r in table.current().collect()} == want
