@@ -19,6 +19,7 @@ once two have it word for word, so whole copies of documents should be removed b
 A short line (under ``min_tokens`` tokens) needs ``short_docs`` documents. In scripts that put
 no spaces between words, each letter is a token.
 
+Ids play no part: rows with null or repeated ids are documents like any other.
 Null text stays null with no lines. Repeats of a line inside one document count once.
 Blank lines are never dropped. An empty table gives an empty
 result. Extra columns are kept except those that the result defines.
@@ -29,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.session import checkpoint_root
+from eventide.session import ROW_KEY, checkpoint_root, with_row_keys
 
 FIELD = "<*>"
 DEPTH = 2
@@ -45,13 +46,17 @@ def _plain(line: Column) -> Column:
     return F.trim(F.replace(F.replace(line, F.lit("\t"), blank), F.lit("\r"), blank))
 
 
-def _masked(line: Column) -> Column:
-    """The line's tokens, one space apart, with tokens that hold a digit made variable."""
-    plain = _plain(line)
+def _spaced(plain: Column) -> Column:
+    """The line's tokens, one space apart."""
     unspaced = (F.octet_length(plain) > F.char_length(plain)) & plain.rlike(UNSPACED)
-    plain = F.when(unspaced, F.regexp_replace(
+    return F.when(unspaced, F.regexp_replace(
         plain, f"(?<=[^ ])(?={UNSPACED})|(?<={UNSPACED})(?=[^ ])", " ")).otherwise(plain)
-    return F.when(plain.rlike(r"\d"), F.regexp_replace(plain, r"(?<![^ ])(?=[^ ]*\d)[^ ]+", FIELD)).otherwise(plain)
+
+
+def _masked(spaced: Column) -> Column:
+    """The tokens with those that hold a digit made variable."""
+    return F.when(spaced.rlike(r"\d"), F.regexp_replace(
+        spaced, r"(?<![^ ])(?=[^ ]*\d)[^ ]+", FIELD)).otherwise(spaced)
 
 
 def _count(line: Column, part: str) -> Column:
@@ -70,30 +75,44 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def repeated_lines(docs: DataFrame, min_docs: int, min_tokens: int, short_docs: int,
-                   long_bytes: int, text: str) -> DataFrame:
-    """Hashes (``line``) of the lines that recur word for word in enough documents."""
-    def counted(plain: Column) -> Column:
-        least = (F.when(F.octet_length(plain) >= long_bytes, 2)
-                 .when(_count(plain, " ") + 1 >= min_tokens, min_docs).otherwise(short_docs))
-        return F.struct(F.xxhash64(plain).alias("line"), least.alias("least"))
+def with_lines(docs: DataFrame, min_docs: int, min_tokens: int, short_docs: int, long_bytes: int,
+               text: str) -> DataFrame:
+    """Each row (``doc``) with what the later steps need of its lines, worked out once and stored.
+
+    ``line`` and ``template`` hold a hash of each plain and each masked line, ``least`` the number of documents
+    from which a line is boilerplate (0 for blank lines), ``masks`` the distinct masked lines with their leaves.
+    """
+    def least(plain: Column) -> Column:
+        return (F.when(plain == "", 0).when(F.octet_length(plain) >= long_bytes, 2)
+                .when(_count(plain, " ") + 1 >= min_tokens, min_docs).otherwise(short_docs))
+
+    # Each step is a column of its own, so that no line is worked out twice.
+    rows = docs.select(F.struct("*").alias("doc"), F.transform(F.split(F.col(text), "\n"), _plain).alias("plain"))
+    rows = rows.withColumn("masked", F.transform(F.transform("plain", _spaced), _masked))
+    masks = F.transform(F.array_distinct(F.filter("masked", lambda m: m != "")),
+                        lambda m: F.struct(_leaf(m).alias("leaf"), m.alias("masked")))
+    return with_row_keys(rows.select(
+        "doc", F.transform("plain", lambda p: F.xxhash64(p)).alias("line"), F.transform("plain", least).alias("least"),
+        F.transform("masked", lambda m: F.xxhash64(m)).alias("template"), masks.alias("masks")))
 
-    lines = F.filter(F.transform(F.split(F.col(text), "\n"), _plain), lambda p: p != "")
-    return (docs.select(F.inline(F.array_distinct(F.transform(lines, counted))))
+
+def repeated_lines(rows: DataFrame) -> DataFrame:
+    """Hashes (``line``) of the lines that recur word for word in enough documents."""
+    return (rows.select(F.inline(F.array_distinct(F.arrays_zip("line", "least")))).where("least > 0")
             .groupBy("line", "least").count().where(F.col("count") >= F.col("least")).select("line"))
 
 
-def recurring_lines(docs: DataFrame, min_docs: int, min_tokens: int, short_docs: int,
-                    common: float, fixed: float, text: str) -> DataFrame:
+def recurring_lines(rows: DataFrame, min_docs: int, min_tokens: int, short_docs: int,
+                    common: float, fixed: float) -> DataFrame:
     """Hashes (``line``) of the masked lines that recur themselves or whose template does.
 
     ``fixed``: share of a template's tokens that must be fixed. ``common``: share that a
     template must have of the documents with its rarest fixed token at that place.
     """
-    lines = F.array_distinct(F.filter(F.transform(F.split(F.col(text), "\n"), _masked), lambda m: m != ""))
-    found = docs.select(F.explode(lines).alias("masked")).withColumn("leaf", _leaf(F.col("masked")))
-    busy = found.groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf").checkpoint()
-    merged = (found.join(_small(busy), "leaf").groupBy("leaf", "masked").agg(F.count("*").alias("docs"))
+    busy = (rows.select(F.explode("masks.leaf").alias("leaf")).groupBy("leaf").count()
+            .where(F.col("count") >= min_docs).select("leaf").checkpoint())
+    merged = (rows.select(F.inline("masks")).join(_small(busy), "leaf")
+              .groupBy("leaf", "masked").agg(F.count("*").alias("docs"))
               .withColumn("tokens", _count(F.col("masked"), " ") + 1).checkpoint())
     least = F.when(F.col("tokens") >= min_tokens, min_docs).otherwise(short_docs)
     own = merged.where((F.col("docs") >= least) & (
@@ -125,24 +144,23 @@ def recurring_lines(docs: DataFrame, min_docs: int, min_tokens: int, short_docs:
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int = 4,
                          common: float = 0.1, fixed: float = 0.6, text: str = "text",
-                         id_col: str = "doc_id", short_docs: int = 50, long_bytes: int = 200) -> DataFrame:
+                         short_docs: int = 50, long_bytes: int = 200) -> DataFrame:
     """Documents without their boilerplate lines, with n_lines and n_dropped."""
     checkpoint_root(docs.sparkSession)
-    docs = docs.select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped", "_drop")])
-    drop = (recurring_lines(docs, min_docs, min_tokens, short_docs, common, fixed, text)
-            .unionByName(repeated_lines(docs, min_docs, min_tokens, short_docs, long_bytes, text))
-            .distinct().checkpoint())
-    split = F.split(F.col(text), "\n")
-    hits = (docs.select(id_col, F.explode(F.array_distinct(F.flatten(F.transform(
-                split, lambda x: F.array(F.xxhash64(_plain(x)), F.xxhash64(_masked(x))))))).alias("line"))
-            .join(_small(drop), "line").groupBy(id_col).agg(F.collect_set("line").alias("_drop")))
-    hits = hits.withColumnRenamed(id_col, "_id")
-    kept = F.filter(split, lambda x: ~(F.array_contains(F.col("_drop"), F.xxhash64(_plain(x)))
-                                       | F.array_contains(F.col("_drop"), F.xxhash64(_masked(x)))))
-    cut = F.col("_drop").isNotNull()
-    return (docs.join(hits, docs[id_col] == hits["_id"], "left")
-            .withColumn("n_lines", F.coalesce(F.size(split), F.lit(0)))
-            .withColumn("_kept", F.when(cut, kept))
-            .withColumn("n_dropped", F.when(cut, F.col("n_lines") - F.size("_kept")).otherwise(0))
-            .withColumn(text, F.when(cut, F.array_join("_kept", "\n")).otherwise(F.col(text)))
-            .drop("_id", "_drop", "_kept"))
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    rows = with_lines(docs.select(*columns), min_docs, min_tokens, short_docs, long_bytes, text)
+    drop = (recurring_lines(rows, min_docs, min_tokens, short_docs, common, fixed)
+            .unionByName(repeated_lines(rows)).distinct().checkpoint())
+    hits = (rows.select(ROW_KEY, F.explode(F.array_distinct(F.concat("line", "template"))).alias("hash"))
+            .join(_small(drop.withColumnRenamed("line", "hash")), "hash")
+            .groupBy(ROW_KEY).agg(F.collect_set("hash").alias("drop")))
+    value = F.col("doc")[text]
+    kept = F.filter(F.split(value, "\n"), lambda x, i: ~(
+        F.array_contains("drop", F.get("line", i)) | F.array_contains("drop", F.get("template", i))))
+    cut = F.col("drop").isNotNull()
+    n_lines = F.coalesce(F.size("line"), F.lit(0))
+    return (rows.select(ROW_KEY, "doc", "line", "template").join(hits, ROW_KEY, "left")
+            .select("doc", n_lines.alias("n_lines"), F.when(cut, kept).alias("kept"))
+            .select(*[F.coalesce(F.array_join("kept", "\n"), value).alias(c) if c == text else F.col("doc")[c].alias(c)
+                      for c in columns],
+                    "n_lines", F.coalesce(F.col("n_lines") - F.size("kept"), F.lit(0)).alias("n_dropped")))

@@ -1,3 +1,9 @@
+import random
+from collections import Counter
+from itertools import product
+
+from pyspark.sql import functions as F
+
 from eventide.llm.line_templates import drop_recurring_lines
 from tests.llm.samples import by_id, documents, texts
 
@@ -56,3 +62,24 @@ def test_lines_recur_by_length(spark):
 
 def test_empty_table(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
+
+
+def test_rows_count_whatever_their_ids_and_columns(spark):
+    # Made-up footers in rows without ids, with one id for all, and with columns named like the job's own.
+    rows = [(None if i % 2 else 5, f"text {c}\nPlease read the rules first", i, "x") for i, c in enumerate("abcdefghijkl")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, line long, drop string")
+    found = drop_recurring_lines(docs.withColumns({"_row": F.lit(1), "doc": F.lit(2), "n_lines": F.lit(9)})).collect()
+    assert sorted((r.line, r.doc_id, r.text, r.n_lines, r.n_dropped, r["drop"], r["_row"], r.doc) for r in found) == [
+        (i, d, t.split("\n")[0], 2, 1, "x", 1, 2) for d, t, i, _ in rows]
+
+
+def test_word_for_word_repeats_equal_a_plain_count(spark):
+    rng = random.Random(3)
+    # Made-up lines; each begins with a word of its own, so that none shares a template.
+    pool = [f"{a}{b} {'zyxwv'[i % 5] * 3} {b}{a} {a * 3}{b}" for i, (a, b) in enumerate(product("abcdefgh", "ijklmn"))]
+    values = ["\n".join(rng.choices(pool[:rng.choice([6, 20, 48])], k=rng.randint(1, 9))) for _ in range(80)]
+    seen = Counter(line for v in values for line in set(v.split("\n")))
+    rows = by_id(drop_recurring_lines(documents(spark, values)))
+    assert 0 < sum(n >= 10 for n in seen.values()) < len(seen)
+    for i, v in enumerate(values):
+        assert rows[i * 3 + 7].text == "\n".join(x for x in v.split("\n") if seen[x] < 10)
