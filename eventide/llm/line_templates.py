@@ -75,25 +75,29 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def _masked_lines(plain: Column) -> Column:
+    """The masked lines of a document's plain lines. Nested steps work out each line once."""
+    return F.transform(F.transform(plain, _spaced), _masked)
+
+
 def with_lines(docs: DataFrame, min_docs: int, min_tokens: int, short_docs: int, long_bytes: int,
                text: str) -> DataFrame:
     """Each row (``doc``) with what the later steps need of its lines, worked out once and stored.
 
-    ``line`` and ``template`` hold a hash of each plain and each masked line, ``least`` the number of documents
-    from which a line is boilerplate (0 for blank lines), ``masks`` the distinct masked lines with their leaves.
+    ``line`` holds a hash of each plain line, ``template`` one of each masked line that differs, ``least`` the number
+    of documents from which a line is boilerplate (0 for blank lines), and ``leaf`` the leaf of each distinct
+    masked line.
     """
     def least(plain: Column) -> Column:
         return (F.when(plain == "", 0).when(F.octet_length(plain) >= long_bytes, 2)
                 .when(_count(plain, " ") + 1 >= min_tokens, min_docs).otherwise(short_docs))
 
-    # Each step is a column of its own, so that no line is worked out twice.
     rows = docs.select(F.struct("*").alias("doc"), F.transform(F.split(F.col(text), "\n"), _plain).alias("plain"))
-    rows = rows.withColumn("masked", F.transform(F.transform("plain", _spaced), _masked))
-    masks = F.transform(F.array_distinct(F.filter("masked", lambda m: m != "")),
-                        lambda m: F.struct(_leaf(m).alias("leaf"), m.alias("masked")))
+    rows = rows.withColumn("masked", _masked_lines(F.col("plain")))
     return with_row_keys(rows.select(
         "doc", F.transform("plain", lambda p: F.xxhash64(p)).alias("line"), F.transform("plain", least).alias("least"),
-        F.transform("masked", lambda m: F.xxhash64(m)).alias("template"), masks.alias("masks")))
+        F.zip_with("plain", "masked", lambda p, m: F.when(p != m, F.xxhash64(m))).alias("template"),
+        F.transform(F.array_distinct(F.filter("masked", lambda m: m != "")), _leaf).alias("leaf")))
 
 
 def repeated_lines(rows: DataFrame) -> DataFrame:
@@ -103,15 +107,17 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
 
 
 def recurring_lines(rows: DataFrame, min_docs: int, min_tokens: int, short_docs: int,
-                    common: float, fixed: float) -> DataFrame:
+                    common: float, fixed: float, text: str) -> DataFrame:
     """Hashes (``line``) of the masked lines that recur themselves or whose template does.
 
     ``fixed``: share of a template's tokens that must be fixed. ``common``: share that a
     template must have of the documents with its rarest fixed token at that place.
     """
-    busy = (rows.select(F.explode("masks.leaf").alias("leaf")).groupBy("leaf").count()
+    busy = (rows.select(F.explode("leaf").alias("leaf")).groupBy("leaf").count()
             .where(F.col("count") >= min_docs).select("leaf").checkpoint())
-    merged = (rows.select(F.inline("masks")).join(_small(busy), "leaf")
+    masked = _masked_lines(F.transform(F.split(F.col("doc")[text], "\n"), _plain))
+    merged = (rows.select(F.explode(F.array_distinct(F.filter(masked, lambda m: m != ""))).alias("masked"))
+              .withColumn("leaf", _leaf(F.col("masked"))).join(_small(busy), "leaf")
               .groupBy("leaf", "masked").agg(F.count("*").alias("docs"))
               .withColumn("tokens", _count(F.col("masked"), " ") + 1).checkpoint())
     least = F.when(F.col("tokens") >= min_tokens, min_docs).otherwise(short_docs)
@@ -149,17 +155,16 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int =
     checkpoint_root(docs.sparkSession)
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     rows = with_lines(docs.select(*columns), min_docs, min_tokens, short_docs, long_bytes, text)
-    drop = (recurring_lines(rows, min_docs, min_tokens, short_docs, common, fixed)
+    drop = (recurring_lines(rows, min_docs, min_tokens, short_docs, common, fixed, text)
             .unionByName(repeated_lines(rows)).distinct().checkpoint())
-    hits = (rows.select(ROW_KEY, F.explode(F.array_distinct(F.concat("line", "template"))).alias("hash"))
-            .join(_small(drop.withColumnRenamed("line", "hash")), "hash")
-            .groupBy(ROW_KEY).agg(F.collect_set("hash").alias("drop")))
+    hashes = rows.select(ROW_KEY, F.posexplode(F.arrays_zip("line", "template")).alias("place", "of"))
+    hits = (hashes.select(ROW_KEY, "place", F.explode(F.array_compact(F.array("of.line", "of.template"))).alias("line"))
+            .join(_small(drop), "line").groupBy(ROW_KEY).agg(F.collect_set("place").alias("drop")))
     value = F.col("doc")[text]
-    kept = F.filter(F.split(value, "\n"), lambda x, i: ~(
-        F.array_contains("drop", F.get("line", i)) | F.array_contains("drop", F.get("template", i))))
+    kept = F.filter(F.split(value, "\n"), lambda x, i: ~F.array_contains("drop", i))
     cut = F.col("drop").isNotNull()
-    n_lines = F.coalesce(F.size("line"), F.lit(0))
-    return (rows.select(ROW_KEY, "doc", "line", "template").join(hits, ROW_KEY, "left")
+    n_lines = F.coalesce(F.size(F.split(value, "\n")), F.lit(0))
+    return (rows.select(ROW_KEY, "doc").join(hits, ROW_KEY, "left")
             .select("doc", n_lines.alias("n_lines"), F.when(cut, kept).alias("kept"))
             .select(*[F.coalesce(F.array_join("kept", "\n"), value).alias(c) if c == text else F.col("doc")[c].alias(c)
                       for c in columns],
