@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from eventide.llm.texts import with_arrays
 
-HIDDEN = re.compile(r"<(script|style|head|template|noscript)\b.*?</\1\s*>|<!--.*?-->", re.S | re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
+# Elements and comments that are never closed end with the page, so each is read once.
+HIDDEN = re.compile(r"<(script|style|title|template|noscript)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)", re.S | re.I)
+TITLE = re.compile(r"<title\b[^<>]*>(.*?)(?:</title\s*>|\Z)", re.S | re.I)
 LINE_END = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li"
                       r"|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
 TAG = re.compile(r"<[a-zA-Z/!?](?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>|<[a-zA-Z/!?][^>]*>")
@@ -38,7 +39,9 @@ CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
 
 def page_text(page: str) -> str:
     """Readable text of an HTML page, one line per block."""
-    page = TAG.sub("", LINE_END.sub("\n", HIDDEN.sub(" ", page)))
+    page = HIDDEN.sub(" ", page)
+    end = page.rfind(">") + 1  # no tag ends after it
+    page = TAG.sub("", LINE_END.sub("\n", page[:end])) + page[end:]
     return LINES.sub("\n", SPACES.sub(" ", html.unescape(page))).strip()
 
 

@@ -1,4 +1,5 @@
 import gzip
+import time
 
 from eventide.llm.warc import derivatives, derive, page_text, parse_headers
 
@@ -59,3 +60,12 @@ def test_rows_without_a_response_give_nothing(spark):
     found = derivatives(spark.createDataFrame(rows, "page_id long, record binary"), keep=["page_id", "record"]).collect()
     assert [(r.page_id, r.warc_type) for r in found] == [(5, "metadata"), (5, "conversion")]
     assert derivatives(spark.createDataFrame([], "page_id long, record binary")).collect() == []
+
+
+def test_unclosed_tags_end_with_the_page_in_linear_time():
+    assert page_text("a<script>b") == page_text("a<!-- b <p>") == "a"
+    assert page_text("<head><title>t</title><meta x><p>text") == "text"  # the end of a head may be left out
+    for tag in ("<script>", "<!--", "<title>", "<title ", "<p ", "<a \"", "<a '\">", "</script", "<script></style>"):
+        start = time.process_time()
+        derive(response(f"text{tag * 100_000}".encode()))
+        assert time.process_time() - start < 2, tag
