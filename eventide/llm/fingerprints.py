@@ -1,50 +1,58 @@
 """Merkle fingerprints of documents.
 
 A text is cut into sections (at blank lines), sections into paragraphs (at line ends), and
-each paragraph's digest is a leaf. A section's digest is taken over its paragraphs'
-digests, and the root over the sections'. Joining the parts gives the text back, so equal
-roots mean equal texts. Where roots differ, comparing digests from the top finds the sections and
-paragraphs that were edited without reading the texts again.
-
-To say how alike two texts are when a paragraph changed only in part, there are also
-short hashes of the sentences, or of ``PIECE`` characters where a text has none.
+paragraphs into sentences, or into ``PIECE`` characters where there are none. A sentence's digest is a
+leaf. A paragraph's digest is taken over its leaves, a section's over its paragraphs' digests, and the
+root over the sections'. Joining the parts gives the text back, so equal roots mean equal texts. Where
+roots differ, comparing digests from the top finds the sections and paragraphs that were edited
+without reading the texts again, and the share of leaves that both trees hold says how alike they are.
 
 All of it is built-in column functions. Null text is treated as empty.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PIECE = 160
-PIECE_END = r"[.!?] |\n|(?<=\G(?s:.{%d}))" % PIECE
+# Cuts fall between characters, so that none is lost.
+PIECE_END = r"(?<=[.!?] )|(?<=\G(?s:.{%d}))" % PIECE
+NOTHING = hashlib.sha256(b"").hexdigest()
+
+
+def _over(digests: Column) -> Column:
+    return F.sha2(F.array_join(digests, ""), 256)
 
 
 def sections(text: Column) -> Column:
-    """The two lower levels of the tree: each section's digest and its paragraphs'."""
-    cut = F.split(F.coalesce(text, F.lit("")), "\n\n")
-    paragraphs = F.transform(cut, lambda s: F.transform(F.split(s, "\n"), lambda p: F.sha2(p, 256)))
-    return F.transform(paragraphs, lambda p: F.struct(
-        F.sha2(F.array_join(p, ""), 256).alias("digest"), p.alias("paragraphs")))
+    """The levels of the tree below the root: sections with their paragraphs and those with their leaves."""
+    leaves = F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n"), lambda s: F.transform(
+        F.split(s, "\n"), lambda p: F.transform(F.split(p, PIECE_END), lambda x: F.sha2(x, 256))))
+    paragraphs = F.transform(leaves, lambda s: F.transform(
+        s, lambda x: F.struct(_over(x).alias("digest"), x.alias("leaves"))))
+    return F.transform(paragraphs, lambda p: F.struct(_over(p["digest"]).alias("digest"), p.alias("paragraphs")))
 
 
 def root(sections: Column) -> Column:
     """The fingerprint: the digest over the sections' digests, in hex."""
-    return F.sha2(F.array_join(sections["digest"], ""), 256)
+    return _over(sections["digest"])
 
 
-def pieces(text: Column) -> Column:
-    """Distinct hashes of the text's sentences."""
-    return F.array_distinct(F.transform(F.split(F.coalesce(text, F.lit("")), PIECE_END),
-                                        lambda x: F.xxhash64(x)))
+def leaves(sections: Column) -> Column:
+    """The tree's distinct leaves, without those of empty lines."""
+    found = F.flatten(F.transform(sections, lambda s: F.flatten(s["paragraphs"]["leaves"])))
+    return F.array_remove(F.array_distinct(found), NOTHING)
 
 
-def likeness(root_a: Column, pieces_a: Column, root_b: Column, pieces_b: Column) -> Column:
-    """How much of two texts agrees, from 0 to 1; 1 only if the roots are equal."""
-    total = F.size(pieces_a) + F.size(pieces_b)
-    shared = 2.0 * F.size(F.array_intersect(pieces_a, pieces_b)) / total
-    return F.when(root_a == root_b, 1.0).otherwise(F.least(shared, 1 - 1.0 / (total + 1)))
+def likeness(a: Column, b: Column) -> Column:
+    """How much of the trees with sections ``a`` and ``b`` agrees, from 0 to 1; 1 only if their roots are equal."""
+    own, other = leaves(a), leaves(b)
+    total = F.greatest(F.size(own) + F.size(other), F.lit(1))
+    shared = 2.0 * F.size(F.array_intersect(own, other)) / total
+    return F.when(root(a) == root(b), 1.0).otherwise(F.least(shared, 1 - 1.0 / (total + 1)))
 
 
 def edited_paragraphs(a: Column, b: Column) -> Column:
@@ -63,7 +71,7 @@ def edited_paragraphs(a: Column, b: Column) -> Column:
 
     def inside(i: Column) -> Column:
         x, y = at(a, i)["paragraphs"], at(b, i)["paragraphs"]
-        return F.transform(differing(x, y, lambda p, q: p.eqNullSafe(q)),
+        return F.transform(differing(x, y, lambda p, q: p["digest"].eqNullSafe(q["digest"])),
                            lambda j: F.struct(i.alias("section"), j.alias("paragraph")))
 
     return F.flatten(F.transform(differing(
