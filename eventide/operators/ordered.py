@@ -44,6 +44,11 @@ def parallel_buckets(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
+def bounded_partitions(df: DataFrame) -> int:
+    """Number of partitions that hold about as many rows each as a bucket, however large ``df`` is."""
+    return _bucket_count(df, df.count(), None, parallel_buckets(df))
+
+
 def order_splits(df: DataFrame, order_col: str, rows_per_bucket: int | None = None,
                  min_buckets: int = 1) -> list[float]:
     """Cut points that split ``order_col`` into contiguous ranges of similar row counts.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import MS_PER_MINUTE, floor_ms, window_start_ts
 from eventide.functions.values import usable_measure
-from eventide.operators.ordered import neighbour_in_key, prefix_max_in_key
+from eventide.operators.ordered import bounded_partitions, neighbour_in_key, prefix_max_in_key
 from eventide.operators.timeouts import TIMEOUT_MS, timed, with_gap_flags
 
 READING_COLUMNS = ["seq", "id", "timestamp", "measure"]
@@ -29,22 +29,37 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
                         F.col("f.m").alias("measure"))
 
 
-def with_issues(readings: DataFrame) -> DataFrame:
-    """Every reading with ``issues``, the (possibly empty) list of problems found.
+def _with_first_arrivals(readings: DataFrame) -> DataFrame:
+    """Add ``first_seq``, the smallest seq of the readings with the same id, timestamp and measure
+    (may be null for a reading that came only once).
 
-    Issues: null_timestamp, zero_timestamp, null_measure, nan_measure, marker_value
-    (a real ``-1.0`` that looks like a marker) and redelivered (an earlier reading
-    has the same id, timestamp and measure).
+    Nearly all readings differ, so merging them before the shuffle saves nothing and would hold
+    every reading of an input split in memory. Timed readings are dealt out into partitions of
+    bounded size instead; a sensor's readings of one millisecond are few. Those without a set clock
+    may repeat without end and are merged.
     """
-    # Only readings that came more than once, about one in a hundred, need their first arrival.
-    firsts = (readings.groupBy(F.col("id").alias("f_id"), F.col("timestamp").alias("f_ts"),
-                               F.col("measure").alias("f_m"))
+    timed = F.coalesce(F.col("timestamp") != 0, F.lit(False))
+    same = Window.partitionBy("id", "timestamp", "measure")
+    dealt = (readings.where(timed).repartition(bounded_partitions(readings), "id", "timestamp")
+             .withColumn("first_seq", F.min("seq").over(same)))
+    untimed = readings.where(~timed)
+    firsts = (untimed.groupBy(F.col("id").alias("f_id"), F.col("timestamp").alias("f_ts"),
+                              F.col("measure").alias("f_m"))
               .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("_n"))
               .where("_n > 1").drop("_n"))
     # Null-safe equi-join on the reading's identity; a skewed group is split by AQE.
     cond = (F.col("id").eqNullSafe(F.col("f_id")) & F.col("timestamp").eqNullSafe(F.col("f_ts"))
             & F.col("measure").eqNullSafe(F.col("f_m")))
-    joined = readings.join(firsts, cond, "left")
+    return dealt.unionByName(untimed.join(firsts, cond, "left").drop("f_id", "f_ts", "f_m"))
+
+
+def with_issues(readings: DataFrame) -> DataFrame:
+    """Every reading with ``issues``, the (possibly empty) list of problems found.
+
+    Issues: null_timestamp, zero_timestamp, null_measure, nan_measure, marker_value
+    (a real ``-1.0`` that looks like a marker) and redelivered (an earlier reading
+    has the same id, timestamp and measure).
+    """
     m = F.col("measure")
     checks = [
         ("null_timestamp", F.col("timestamp").isNull()),
@@ -56,7 +71,7 @@ def with_issues(readings: DataFrame) -> DataFrame:
     ]
     issues = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(name))
                                        for name, c in checks]))
-    return joined.select(*readings.columns, issues.alias("issues"))
+    return _with_first_arrivals(readings).select(*readings.columns, issues.alias("issues"))
 
 
 def validate_readings(readings: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Late window repair, reading validation and keyed-table following on small made-up rows."""
 
-from eventide.operators.readings import late_window_repairs, window_stats, with_repairs
+from pyspark.sql import functions as F
+
+from eventide.operators.readings import late_window_repairs, window_stats, with_issues, with_repairs
 from eventide.plans.sensors import validate_into_tables
 from eventide.session import new_work_dir
 from eventide.streaming.changelog import start_follow_keyed_table
@@ -28,6 +30,25 @@ def test_clean_and_quarantined_readings_are_stored_apart(spark):
         2: ["redelivered"], 3: ["null_timestamp"], 4: ["zero_timestamp", "null_measure"]}
 
 
+def test_checked_readings_lie_in_partitions_of_bounded_size(spark):
+    rows = spark.range(2000).select(F.col("id").alias("seq"), F.lit("a").alias("id"),
+                                    (F.col("id") + 1).alias("timestamp"), F.lit(1.5).alias("measure"))
+    spark.conf.set("eventide.scan.rowsPerBucket", "50")
+    try:
+        sizes = with_issues(rows).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("eventide.scan.rowsPerBucket")
+    assert sum(r["count"] for r in sizes) == 2000
+    assert max(r["count"] for r in sizes) <= 100
+
+
+def test_repeated_readings_are_flagged_with_and_without_a_set_clock(spark):
+    rows = [(4, "a", 10, float("nan")), (2, "a", 10, float("nan")), (3, "a", None, None), (1, "a", None, None),
+            (6, None, 0, -0.0), (5, None, 0, 0.0), (8, "b", 7, 0.0), (7, "b", 7, -0.0), (9, "b", 7, None)]
+    found = with_issues(spark.createDataFrame(rows, READINGS)).where(F.array_contains("issues", "redelivered"))
+    assert sorted(r.seq for r in found.collect()) == [3, 4, 6, 8]
+
+
 def test_changes_seen_before_add_nothing(spark):
     schema = "change_seq long, commit_id long, committed_at timestamp, op string, id long, json string"
     rows = [(1, 1, None, "+I", 7, "x"), (2, 2, None, "-D", 7, "x"), (3, 2, None, "+I", 8, None)]
