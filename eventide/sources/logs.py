@@ -80,7 +80,8 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     before = Window.partitionBy("file_path").orderBy("_split_start").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = lines.join(splits.drop("_n"), ["file_path", "_split_start"])
+    # Spark has listed the files already, so a row for each split can go to every task; the lines stay in place.
+    out = lines.join(F.broadcast(splits.drop("_n")), ["file_path", "_split_start"])
     line_no = (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int")
     return out.select("file_path", "file_time", line_no.alias("line_no"), "record")
 

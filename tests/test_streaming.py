@@ -160,6 +160,37 @@ def test_running_word_count_stream_matches_batch(spark):
         ("a", 1), ("b", 1), ("a", 2), ("the", 1), ("the", 2), ("a", 3), ("", 1), ("the", 3), ("", 2)]
 
 
+def test_running_word_count_goes_on_from_range_to_range(spark, monkeypatch):
+    # Made-up log files whose words are spread over many ranges of lines.
+    monkeypatch.setattr(words, "LINES_PER_RANGE", 3)
+    wd = new_work_dir(spark, "word-ranges-test")
+    seen, expected = {}, []
+    for k in (1, 2):
+        lines = [f"a {'b' * (i % 3)} a{i % 5}" for i in range(60)]
+        write_log(f"{wd}/logs", f"d/logs_{k}.json", lines)
+        run(words.start_numbered_lines(scan_log_directory(spark, f"{wd}/logs", streaming=True), wd))
+        run(words.start_running_word_count(spark, wd))
+        for word in " ".join(lines).split(" "):
+            seen[word] = seen.get(word, 0) + 1
+            expected.append((word, seen[word]))
+    out = spark.read.parquet(f"{wd}/out").orderBy("batch_id", "line_no", "pos").collect()
+    assert [(r.word, r["count"]) for r in out] == expected
+
+
+def test_numbering_lines_leaves_them_in_place(spark):
+    # Made-up log file. Without broadcasts by size, as on large folders.
+    wd = new_work_dir(spark, "numbering-test")
+    write_log(f"{wd}/logs", "d/logs_1.json", ["a b", "c"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = words.ordered_lines(scan_log_directory(spark, f"{wd}/logs"))
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert [r.record for r in lines.orderBy("line_key").collect()] == ["a b", "c"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_keyed_table_reload_is_idempotent(spark):
     wd = new_work_dir(spark, "keyed-test")
     table = KeyedTable(spark, "keyed_" + os.path.basename(wd).replace("-", "_"), ["id"],
