@@ -29,6 +29,11 @@ CERTAIN = 3
 ID_BITS = 24
 WORD = np.uint64(32)
 LOW_WORD = np.uint64(0xFFFFFFFF)
+# The odds of the three cases are counts in the fields of one integer, which is read and written at once.
+FIELD = np.uint64(16)
+COUNT = np.uint64(0xFFFF)
+UP_TO = np.uint64(1 + (1 << 16) + (1 << 32))  # times this, each field holds the sum up to it
+START_ODDS = np.uint64(1 + (1 << 16) + (2 << 32))
 
 
 class Segment(NamedTuple):
@@ -54,28 +59,51 @@ def _shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return symbols, slots
 
 
+def _places(symbols: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """For each id its first slot, in the upper word, and how many it has."""
+    slots = slots.astype(np.uint64)
+    places = np.zeros(int(symbols[-1]) + 1, np.uint64)
+    places[symbols] = ((np.cumsum(slots) - slots) << WORD) | slots
+    return places
+
+
 class _Model:
-    """What the blocks of a segment have learnt so far."""
+    """What the blocks of a segment have learnt so far.
+
+    The blocks' entries for one context lie side by side, so those of frequent ones stay in the cache.
+    """
 
     def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
+        self.lanes, self.lane = np.uint32(lanes), np.arange(lanes, dtype=np.uint32)
         self.seen = [np.zeros(lanes << bits, np.uint32) for bits in CONTEXT_BITS]
-        self.odds = np.tile(np.array([1, 1, 2], np.uint64), (lanes * 32, 1))
+        self.odds = np.full(lanes * 32, START_ODDS)
         self.last = np.zeros(lanes, np.uint32), np.zeros(lanes, np.uint32)
 
+    def _entry(self, context: np.ndarray) -> np.ndarray:
+        return (context * self.lanes + self.lane).astype(np.intp)
+
     def predict(self) -> None:
-        """Sets the ids that both orders expect and the odds of each case."""
+        """Sets the ids that both orders expect, the odds of each case and their sums."""
         one, two = self.last
         mixed = one * np.uint32(0x9E3779B1), (two * np.uint32(0x85EBCA6B) + one) * np.uint32(0xC2B2AE35)
-        self.at = [(h >> np.uint32(32 - bits)) + (self.lane << bits) for h, bits in zip(mixed, CONTEXT_BITS)]
+        self.at = [self._entry(h >> np.uint32(32 - bits)) for h, bits in zip(mixed, CONTEXT_BITS)]
         self.found = [t[i] for t, i in zip(self.seen, self.at)]
         self.guess = [f & np.uint32((1 << ID_BITS) - 1) for f in self.found]
-        trust = [f >> np.uint32(ID_BITS) for f in self.found]
-        self.row = self.lane * 32 + (trust[0] + 4 * trust[1] + 16 * (self.guess[0] == self.guess[1]))
-        self.second, self.first, self.other = self.odds[self.row].T
-
-    def learn(self, ids: np.ndarray, case: np.ndarray) -> None:
-        self.odds[self.row, case] += np.uint64(1)
+        first, second = (f >> np.uint32(ID_BITS) for f in self.found)
+        agree = (self.guess[0] == self.guess[1]).astype(np.uint32)
+        self.row = self._entry(first + (second << np.uint32(2)) + (agree << np.uint32(4)))
+        self.counts = self.odds[self.row]
+        self.sums = self.counts * UP_TO
+        self.total = (self.sums >> (FIELD + FIELD)) & COUNT
+
+    def share(self, case: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each block's case starts among its odds, and its part of them; counts the case."""
+        field = case * FIELD
+        part = (self.counts >> field) & COUNT
+        self.odds[self.row] = self.counts + (np.uint64(1) << field)
+        return ((self.sums >> field) & COUNT) - part, part
+
+    def learn(self, ids: np.ndarray) -> None:
         for table, at, found, guess in zip(self.seen, self.at, self.found, self.guess):
             surer = np.minimum(found + np.uint32(1 << ID_BITS), guess | np.uint32(CERTAIN << ID_BITS))
             table[at] = np.where(guess == ids, surer, ids)
@@ -94,41 +122,44 @@ def encode(ids: np.ndarray) -> Segment:
     block = min(BLOCK_IDS, max(64, -(-n // LANES)))
     lanes = -(-n // block)
     symbols, slots = _shares(ids)
-    width_of = np.zeros(symbols[-1] + 1, np.uint64)
-    width_of[symbols] = slots
-    start_of = np.cumsum(width_of) - width_of
+    place_of = _places(symbols, slots)
     padded = np.full(lanes * block, symbols[0], np.uint32)
     padded[:n] = ids
     steps = np.ascontiguousarray(padded.reshape(lanes, block).T)
     model, shift = _Model(lanes), np.uint64(SLOT_BITS)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    out, used = np.zeros((lanes, block + 2), ">u4"), np.zeros(lanes, np.int64)
+    out = np.zeros(lanes * (block + 2), np.uint32)
+    first = np.arange(lanes) * (block + 2)
+    free = first.copy()  # where each block's next word goes
     for now in steps:
         model.predict()
-        case = np.where(now == model.guess[1], 0, np.where(now == model.guess[0], 1, 2))
-        unit = width // (model.second + model.first + model.other)
-        low += unit * np.where(case == 0, np.uint64(0), np.where(case == 1, model.second, model.second + model.first))
-        width = unit * np.where(case == 0, model.second, np.where(case == 1, model.first, model.other))
+        missed = now != model.guess[1]
+        other = missed & (now != model.guess[0])
+        before, part = model.share(missed.astype(np.uint64) + other)
+        unit = width // model.total
+        low += unit * before
+        width = unit * part
         slot = width >> shift
-        other = case == 2
-        low += np.where(other, slot * start_of[now], np.uint64(0))
-        width = np.where(other, slot * width_of[now], width)
-        model.learn(now, case)
+        place = place_of[now]
+        low += slot * (place >> WORD) * other
+        width = np.where(other, slot * (place & LOW_WORD), width)
+        model.learn(now)
         full = np.flatnonzero(width <= LOW_WORD)
         if len(full):
             a, w = low[full], width[full]
             w = np.where(_straddles(a, w), (np.uint64(0) - a) & LOW_WORD, w)
-            out[full, used[full]] = a >> WORD
-            used[full] += 1
+            out[free[full]] = a >> WORD
+            free[full] += 1
             low[full], width[full] = a << WORD, w << WORD
     for _ in range(2):
-        out[model.lane, used] = low >> WORD
-        used += 1
+        out[free] = low >> WORD
+        free += 1
         low <<= WORD
+    out = out.astype(">u4")
     parts = [padded[k * block:min((k + 1) * block, n)] for k in range(lanes)]
     return Segment(n, block, symbols.astype("<u4").tobytes(), slots.astype("<u4").tobytes(),
                    [zlib.crc32(p.astype("<u4").tobytes()) for p in parts],
-                   [out[k, :used[k]].tobytes() for k in range(lanes)])
+                   [out[a:b].tobytes() for a, b in zip(first, free)])
 
 
 def decode(segment: Segment) -> np.ndarray:
@@ -138,9 +169,7 @@ def decode(segment: Segment) -> np.ndarray:
         return np.zeros(0, np.uint32)
     symbols, slots = np.frombuffer(segment.symbols, "<u4"), np.frombuffer(segment.slots, "<u4")
     id_at = np.repeat(symbols, slots)
-    width_of = np.zeros(int(symbols[-1]) + 1, np.uint64)
-    width_of[symbols] = slots
-    start_of = np.cumsum(width_of) - width_of
+    place_of = _places(symbols, slots)
     longest = max(map(len, segment.blocks)) // 4 + 1
     words = np.zeros((lanes, longest), np.uint64)
     for k, data in enumerate(segment.blocks):
@@ -152,19 +181,21 @@ def decode(segment: Segment) -> np.ndarray:
     steps = np.empty((block, lanes), np.uint32)
     for t in range(block):
         model.predict()
-        both = model.second + model.first
-        unit = width // (both + model.other)
-        case = (ahead >= unit * model.second).astype(np.int64) + (ahead >= unit * both)
-        skip = unit * np.where(case == 0, np.uint64(0), np.where(case == 1, model.second, both))
-        width = unit * np.where(case == 0, model.second, np.where(case == 1, model.first, model.other))
-        other, slot = case == 2, np.maximum(width >> shift, np.uint64(1))
+        unit = width // model.total
+        missed = ahead >= unit * (model.sums & COUNT)
+        other = ahead >= unit * ((model.sums >> FIELD) & COUNT)
+        before, part = model.share(missed.astype(np.uint64) + other)
+        skip = unit * before
+        width = unit * part
+        slot = np.maximum(width >> shift, np.uint64(1))
         drawn = id_at[np.minimum((ahead - skip) // slot, last_slot)]
-        now = np.where(case == 0, model.guess[1], np.where(case == 1, model.guess[0], drawn))
-        skip += np.where(other, slot * start_of[drawn], np.uint64(0))
-        width = np.where(other, slot * width_of[drawn], width)
+        now = np.where(other, drawn, np.where(missed, model.guess[0], model.guess[1]))
+        place = place_of[drawn]
+        skip += slot * (place >> WORD) * other
+        width = np.where(other, slot * (place & LOW_WORD), width)
         low += skip
         ahead -= skip
-        model.learn(now, case)
+        model.learn(now)
         steps[t] = now
         full = np.flatnonzero(width <= LOW_WORD)
         if len(full):

@@ -13,29 +13,35 @@ from __future__ import annotations
 
 import json
 import os
-import re
-import struct
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm import coder
-from eventide.llm.texts import byte_letters, text_chunks
+from eventide.llm.texts import Texts, byte_letters, text_chunks
 from eventide.session import new_work_dir
 
 SEGMENT_IDS = coder.BLOCK_IDS * coder.LANES
 TOKENIZER_FILE = "word_bpe_49k.json"
-KEPT_WORDS = 200_000
+CHUNK_BYTES = 1 << 23
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Lower-case Latin letters, then any ASCII punctuation but the apostrophe, which can start a suffix.
-PLAIN_WORD = re.compile(r"([a-z\xdf-\xf6\xf8-\xff]+)([!-&(-/:-@\[-`{-~]*)")
-LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+PLAIN_WORD = "^ ?[a-zß-öø-ÿ]+$"
+LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\n", b"abcdefghijklmnopqrstuvwxyz ")
+SPACES = bytes.maketrans(b"\n", b" ")
+# Kinds of bytes: the second byte of an accented letter follows its first. The apostrophe is no
+# mark, since it can start a suffix.
+OTHER, SPACE, LETTER, MARK, ACCENT, ACCENTED = range(6)
+KINDS = bytes(SPACE if b == 0x20 else LETTER if chr(b) in "abcdefghijklmnopqrstuvwxyz" else
+              MARK if chr(b) in "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~" else ACCENT if b == 0xC3 else
+              ACCENTED if 0x9F <= b < 0xC0 and b != 0xB7 else OTHER for b in range(256))
+ONLY_SPACES = bytes(SPACE if b == 0x20 else OTHER for b in range(256))
 SEGMENT = ("first_id long, part int, doc_ids array<long>, n_tokens array<int>, n long, block_ids int, symbols binary, "
            "slots binary, checksums array<long>, blocks array<binary>")
 
@@ -45,9 +51,9 @@ class WordEncoder:
     and keeps runs of letters and of punctuation apart; others are refused.
 
     Such a tokenizer gives the same ids for a text as for its words one after the other.
-    Words are therefore looked up instead of being encoded again. Lower-case words of Latin
-    letters need no normalising, so they are merged many at a time, with a zero byte for the
-    mark that ends a word.
+    Each distinct word of a chunk is therefore encoded once, without the punctuation around
+    it. Lower-case words of Latin letters need no normalising, so they are merged all at a
+    time, with a zero byte for the mark that ends a word.
     """
 
     def __init__(self, spec: str):
@@ -73,55 +79,63 @@ class WordEncoder:
         merged = [ranks[as_bytes("".join(m) if isinstance(m, list) else m.replace(" ", ""))] for m in model["merges"]]
         if merged != sorted(merged):
             raise ValueError("needs a tokenizer with ids in merge order")
-        self.merger = tiktoken.Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
+        self.merger = tiktoken.Encoding("words", pat_str=r"[^ \x00]*\x00", mergeable_ranks=ranks, special_tokens={})
         self.ends_word = np.zeros(max(ranks.values()) + 1, bool)
         self.ends_word[[i for t, i in ranks.items() if t[-1:] == b"\0" and len(t) > 1]] = True
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop the words met so far."""
-        self.known: dict[str, bytes] = {"": b""}
-        self.marks: dict[str, bytes] = {"": b""}
-
-    def _plain(self, words: Sequence[str]) -> list[bytes]:
-        ids = self.merger.encode_to_numpy("".join([w + "\0" for w in words]), disallowed_special=())
-        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
-        data = ids.astype("<u4").tobytes()
-        return [data[a:b] for a, b in zip([0, *ends], ends)]
-
-    def _learn(self, words: Iterable[str]) -> None:
-        known, marks = self.known, self.marks
-        plain, rest = [], []
-        for word in words:
-            found = PLAIN_WORD.fullmatch(word)
-            if found:
-                plain.append((word, *found.groups()))
-            else:
-                rest.append(word)
-        new = list({letters for _, letters, _ in plain}.difference(known))
-        known.update(zip(new, self._plain(new)))
-        for word, letters, tail in plain:
-            if tail:
-                if tail not in marks:
-                    marks[tail] = _packed(self.tokenizer.encode(tail, add_special_tokens=False).ids)
-                known[word] = known[letters] + marks[tail]
-        for word, got in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            known[word] = _packed(got.ids)
-
-    def encode(self, texts: Sequence[bytes], end: int) -> list[bytes]:
-        """Each text's ids and the end id, as little-endian 32-bit integers."""
-        # Special tokens are written in one case, so texts that may hold one stay as they are.
-        words = [(t if b"<|" in t else t.translate(LOWER)).replace(b"\n", b" ").decode().split(" ")
-                 for t in texts]
-        if len(self.known) > KEPT_WORDS:
-            self.forget()
-        self._learn(set(chain.from_iterable(words)).difference(self.known))
-        last, find = _packed([end]), self.known.__getitem__
-        return [b"".join(map(find, w)) + last for w in words]
-
-
-def _packed(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words, and where each word's ids start and how many it has."""
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD)
+        plain, rest = words.filter(is_plain), words.filter(pc.invert(is_plain)).to_pylist()
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(plain)], plain), pa.scalar("\0", plain.type))
+        ids = self.merger.encode_to_numpy(joined[0].as_py() + "\0" if len(plain) else "", disallowed_special=())
+        others = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        sizes = np.concatenate([np.diff(ends, prepend=0), np.array([len(x) for x in others], np.int64)])
+        order = np.argsort(~is_plain.to_numpy(zero_copy_only=False), kind="stable")
+        start, size = np.empty_like(sizes), np.empty_like(sizes)
+        start[order], size[order] = np.cumsum(sizes) - sizes, sizes
+        return np.concatenate([ids, np.fromiter(chain.from_iterable(others), np.uint32)]), start, size
+
+    def encode(self, texts: Texts, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with the end id, and how many each text has."""
+        words, ends = _words(texts)
+        words = words.dictionary_encode()
+        ids, start, size = self._encode_words(words.dictionary)
+        # The end id counts as one more word, which follows each text's last.
+        ids, start, size = np.append(ids, np.uint32(end)), np.append(start, len(ids)), np.append(size, 1)
+        used = np.insert(words.indices.to_numpy(), ends, len(size) - 1)
+        n = size[used]
+        after = np.cumsum(n)
+        found = ids[np.repeat(start[used] - (after - n), n) + np.arange(after[-1])]
+        return found, np.diff(after[ends + np.arange(len(ends))], prepend=0)
+
+
+def _words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in lower case, with the space before them, and each text's end among them.
+
+    Words are cut at white space and between letters and punctuation. Special tokens are
+    written in one case, so texts that may hold one keep theirs and are cut at white space only.
+    """
+    data, offsets = texts.data.tobytes(), texts.offsets
+    lower = data.translate(LOWER)
+    kind = lower.translate(KINDS)
+    if b"<|" in data:
+        lower, kind = bytearray(lower), bytearray(kind)
+        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+            if data.find(b"<|", a, b) >= 0:
+                lower[a:b] = data[a:b].translate(SPACES)
+                kind[a:b] = lower[a:b].translate(ONLY_SPACES)
+    kind = np.frombuffer(kind, np.uint8)
+    letter, mark = kind == LETTER, kind == MARK
+    ends_letter = letter[:-1].copy()
+    ends_letter[1:] |= (kind[1:-1] == ACCENTED) & (kind[:-2] == ACCENT)
+    starts = np.zeros(len(kind) + 1, bool)
+    starts[1:-1] = (kind[1:] == SPACE) | (mark[1:] & ends_letter) | (letter[1:] & mark[:-1])
+    starts[offsets] = True
+    at = np.flatnonzero(starts)
+    words = pa.Array.from_buffers(pa.large_string(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(lower)])
+    return words, np.searchsorted(at, offsets[1:])
 
 
 @lru_cache(2)
@@ -129,10 +143,10 @@ def _encoder(spec: str) -> WordEncoder:
     return WordEncoder(spec)
 
 
-def _row(part: int, doc_ids: list, ids: list[bytes]) -> pa.RecordBatch:
-    coded = coder.encode(np.frombuffer(b"".join(ids), "<u4"))
+def _row(part: int, doc_ids: list, ids: list[np.ndarray]) -> pa.RecordBatch:
+    coded = coder.encode(np.concatenate(ids))
     names = ["first_id", "part", "doc_ids", "n_tokens", *coded._fields]
-    values = [doc_ids[0], part, doc_ids, [len(x) // 4 for x in ids], *coded]
+    values = [doc_ids[0], part, doc_ids, [len(x) for x in ids], *coded]
     kinds = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int64(), pa.int32(), pa.binary(),
              pa.binary(), pa.list_(pa.int64()), pa.list_(pa.binary())]
     return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names)
@@ -156,19 +170,19 @@ def write_tokens(docs: DataFrame, path: str, spec: str, end: int = 1, text: str
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         doc_ids: list = []
-        ids: list[bytes] = []
+        ids: list[np.ndarray] = []
         held = part = 0
         for batch in batches:
             names = batch.column("id").to_pylist()
-            for chunk in text_chunks(batch.column("text")):
-                for k, got in enumerate(encoder.encode([chunk.text(i) for i in range(len(chunk))], end)):
-                    if held and held + len(got) // 4 > SEGMENT_IDS:
+            for chunk in text_chunks(batch.column("text"), CHUNK_BYTES, batch.num_rows):
+                found, sizes = encoder.encode(chunk, end)
+                for k, got in enumerate(np.split(found, np.cumsum(sizes)[:-1])):
+                    if held and held + len(got) > SEGMENT_IDS:
                         yield _row(part, doc_ids, ids)
                         doc_ids, ids, held, part = [], [], 0, part + 1
                     doc_ids.append(names[chunk.row + k])
                     ids.append(got)
-                    held += len(got) // 4
-        encoder.forget()  # Spark keeps its Python workers for other jobs
+                    held += len(got)
         if ids:
             yield _row(part, doc_ids, ids)
 
