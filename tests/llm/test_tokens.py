@@ -21,6 +21,23 @@ def test_predictable_ids_take_few_bits():
     assert sum(map(len, coder.encode(ids).blocks)) < len(ids)  # under 8 of 16 bits
 
 
+def test_blocks_learn_from_each_other():
+    ids = np.tile(np.random.default_rng(2).permutation(5000), 100).astype(np.uint32)
+    coded = coder.encode(ids)
+    assert coded.block_ids < 5000  # no block holds an id twice
+    assert sum(map(len, coded.blocks)) < len(ids)  # under 8 of 16 bits
+    assert (coder.decode(coded) == ids).all()
+
+
+def test_damage_is_noticed_up_to_the_last_byte():
+    coded = coder.encode(np.arange(640, dtype=np.uint32) % 77)
+    for at in range(len(coded.blocks[2])):
+        bad = bytearray(coded.blocks[2])
+        bad[at] ^= 1  # damaged on purpose
+        with pytest.raises(ValueError, match="block"):
+            coder.decode(coded._replace(blocks=[*coded.blocks[:2], bytes(bad), *coded.blocks[3:]]))
+
+
 def test_damage_is_noticed():
     coded = coder.encode(np.arange(5000, dtype=np.uint32) % 77)
     bad = bytearray(coded.blocks[3])
